@@ -172,3 +172,19 @@ INCREMENTAL_CUSTOMER_EXTRACT_SQL = """
 SELECT CustomerID, Title, FirstName, LastName, EmailAddress, CompanyName, Phone, ModifiedDate
 FROM db_customer WHERE ModifiedDate > TIMESTAMPTZ '2025-01-01 00:00:00+00'
 """
+
+CONTACT_MASTER_UPSERT_SQL = """
+WITH g AS (SELECT fetch_id, body FROM contact_pages
+  WHERE status_code = 200 AND json_valid(body)
+    AND regexp_matches(body, '^[ \\t\\r\\n]*\\{[\\s\\S]*\\}[ \\t\\r\\n]*$')
+    AND json_type(CASE WHEN json_valid(body) THEN body END, '$.value') = 'ARRAY'),
+f AS (SELECT j.value->>'contactid' AS contactid, CAST(j.value->>'versionnumber' AS BIGINT) AS versionnumber,
+        CAST(j.value->>'modifiedon' AS TIMESTAMPTZ) AS modifiedon, CAST(j.value->>'donotphone' AS BOOLEAN) AS donotphone,
+        j.value->>'emailaddress1' AS emailaddress1, j.value->>'telephone1' AS telephone1
+      FROM g, json_each(g.body, '$.value') AS j),
+r AS (SELECT contactid, versionnumber, modifiedon, donotphone, emailaddress1, telephone1, 'snapshot' AS source, 0 AS rk FROM contacts
+      UNION ALL SELECT *, 'feed', 1 FROM f)
+SELECT contactid, versionnumber, modifiedon, donotphone, emailaddress1, telephone1, source FROM r
+WHERE contactid IS NOT NULL AND versionnumber IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY contactid ORDER BY versionnumber DESC, rk DESC) = 1
+"""

@@ -13,6 +13,7 @@ CASES = [
     (history.do_not_call_list, history.DO_NOT_CALL_LIST_SQL),
     (history.suppressed_customers, history.SUPPRESSED_CUSTOMERS_SQL),
     (history.incremental_customer_extract, history.INCREMENTAL_CUSTOMER_EXTRACT_SQL),
+    (history.contact_master_upsert, history.CONTACT_MASTER_UPSERT_SQL),
 ]
 
 
