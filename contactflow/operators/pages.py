@@ -19,13 +19,15 @@ HTTP_STATUS = "http_status"
 MALFORMED_JSON = "malformed_json"
 MISSING_VALUE = "missing_value"
 
-_OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# JSON's insignificant white space.
+_JSON_SPACE = " \t\r\n"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``records`` (the value array, or NULL) and ``reason`` (NULL when good)."""
     v = F.try_parse_json("body")
-    is_object = v.isNotNull() & F.col("body").rlike(_OBJECT_TEXT)
+    text = F.trim(F.col("body"), F.lit(_JSON_SPACE))
+    is_object = v.isNotNull() & text.startswith("{") & text.endswith("}")
     records = F.try_variant_get(v, "$.value", "array<variant>")
     parsed = pages.select("*", F.when(is_object, records).alias("records"), is_object.alias("__obj"))
     reason = (
@@ -67,11 +69,21 @@ def record_fields(record: Column) -> list[Column]:
     return cols
 
 
+def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per element of ``records`` (column ``__r``); fetches without records give none.
+
+    ``posexplode_outer`` plus a filter on the position is used instead of ``explode``: the
+    optimizer derives a ``size(records) > 0`` filter from a plain ``explode`` and pushes it
+    below the projection, which would parse every body a second time.
+    """
+    return (
+        parsed.select(*keep, F.posexplode_outer("records").alias("__pos", "__r"))
+        .where(F.col("__pos").isNotNull())
+        .drop("__pos")
+    )
+
+
 def unwrap_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of the value array of every good fetch, with ``keep`` columns."""
     keep = keep or ["fetch_id"]
-    return (
-        good_pages(pages)
-        .select(*keep, F.explode("records").alias("__r"))
-        .select(*keep, *record_fields(F.col("__r")))
-    )
+    return explode_records(parse_pages(pages), keep).select(*keep, *record_fields(F.col("__r")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.operators.pages import good_pages, quarantined_pages, record_fields, unwrap_records
+from contactflow.operators.pages import explode_records, good_pages, quarantined_pages, unwrap_records
 from contactflow.schemas import RAW_TABLES
 from contactflow.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def dedup_landed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min(F.struct("fetched_at", "fetch_id")).getField("fetch_id").alias("fetch_id")
     )
     chosen = pages.join(winners, ["request_path", "fetch_id"], "left_semi")
-    return chosen.select("fetch_id", "request_path", F.explode("records").alias("__r")).select(
+    return explode_records(chosen, ["fetch_id", "request_path"]).select(
         "fetch_id",
         "request_path",
         F.try_variant_get("__r", "$.contactid", "string").alias("contactid"),
@@ -104,5 +104,3 @@ DEDUP_LANDED_PAGES_SQL = (
 LANDING_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES
 )
-
-__all__ = ["record_fields"]
