@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contactflow.functions.text import concat_address, first_usable
 from contactflow.schemas import (
@@ -40,7 +41,13 @@ def may_phone(flag: str | Column = "donotphone") -> Column:
 
 
 def consent_filter(df: DataFrame, flag: str = "donotphone") -> DataFrame:
-    """Keep contact records that may be phoned."""
+    """Keep contact records that may be phoned.
+
+    On a boolean column the test is written as ``flag = false``, which means the same and
+    reaches the Parquet scan as a pushed filter.
+    """
+    if isinstance(df.schema[flag].dataType, T.BooleanType):
+        return df.where(F.col(flag) == F.lit(False))
     return df.where(may_phone(flag))
 
 

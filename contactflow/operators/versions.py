@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str = "contactid", version: str = "versionnumber") -> DataFrame:
+def latest_versions(
+    df: DataFrame, columns: list[str] | None = None, key: str = "contactid", version: str = "versionnumber"
+) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version`` (copies are interchangeable).
 
     Rows with a NULL key are dropped. ``modifiedon`` plays no part, so a late-landed older
-    version never replaces a newer one.
+    version never replaces a newer one. Pass the ``columns`` the caller needs: fields
+    packed into the ``max_by`` struct cannot be pruned from the scan afterwards.
     """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([key, version, *columns]))
     cols = df.columns
     best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(version)).alias("__best")
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(

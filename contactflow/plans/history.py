@@ -22,8 +22,9 @@ from contactflow.sources.versioned import latest_version, read_version, write_ve
 
 def latest_contact_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest landed version of each contact."""
-    return version_ops.latest_versions(read_table(spark, source_dir, "contacts")).select(
-        "contactid", "versionnumber", "modifiedon", "statecode", "donotphone", "emailaddress1", "telephone1", "lastname"
+    cols = ["modifiedon", "statecode", "donotphone", "emailaddress1", "telephone1", "lastname"]
+    return version_ops.latest_versions(read_table(spark, source_dir, "contacts"), cols).select(
+        "contactid", "versionnumber", *cols
     )
 
 
@@ -43,7 +44,8 @@ def contact_changes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _refusing(spark: SparkSession, source_dir: str) -> DataFrame:
-    newest = version_ops.latest_versions(read_table(spark, source_dir, "contacts"))
+    cols = ["donotphone", *EMAIL_SLOTS, *PHONE_SLOTS]
+    newest = version_ops.latest_versions(read_table(spark, source_dir, "contacts"), cols)
     return newest.where(F.col("donotphone") == F.lit(True))
 
 

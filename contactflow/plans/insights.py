@@ -146,7 +146,7 @@ def phone_digit_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def name_postal_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contact-customer pairs whose name keys and postal codes agree."""
-    newest = latest_versions(read_table(spark, source_dir, "contacts"))
+    newest = latest_versions(read_table(spark, source_dir, "contacts"), ["lastname", "firstname", *RANKED_ATTRIBUTES["zip"]])
     c = (
         newest.select(
             "contactid",

@@ -21,7 +21,7 @@ from contactflow.plans.sqltext import (
     NORMALIZED_CONTACTS_SQL,
     staged_lists_sql,
 )
-from contactflow.schemas import MERGED_LEAD_COLUMNS
+from contactflow.schemas import CONTACT_FIELDS, MERGED_LEAD_COLUMNS
 from contactflow.sources.tables import read_table
 
 
@@ -73,7 +73,7 @@ def normalized_email_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def leads_from_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lead merge over only the newest version of each contact."""
-    newest = latest_versions(read_table(spark, source_dir, "contacts"))
+    newest = latest_versions(read_table(spark, source_dir, "contacts"), CONTACT_FIELDS)
     return lead_ops.merge_leads(contact_ops.normalize_contacts(newest), flattened_customers(spark, source_dir))
 
 

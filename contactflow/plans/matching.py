@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contactflow.operators import matching as m
 from contactflow.operators.versions import latest_versions
 from contactflow.plans.leads import flattened_customers
+from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS, RANKED_ATTRIBUTES
 from contactflow.sources.tables import read_table
 
 HOLDOUT_MODULUS = 5
@@ -16,8 +17,16 @@ SHARED_KEY_CONTACTS = 5
 MATCH_THRESHOLD = 0.5
 
 
+# Contact fields the match features and candidate rules read.
+PROFILE_FIELDS = ["firstname", "lastname", "company", *EMAIL_SLOTS, *PHONE_SLOTS, *RANKED_ATTRIBUTES["zip"], *RANKED_ATTRIBUTES["city"]]
+
+
+def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latest_versions(read_table(spark, source_dir, "contacts"), PROFILE_FIELDS)
+
+
 def _profiles(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    latest = latest_versions(read_table(spark, source_dir, "contacts"))
+    latest = _latest(spark, source_dir)
     customers = read_table(spark, source_dir, "db_customer")
     flat = flattened_customers(spark, source_dir)
     return m.contact_profile(latest), m.customer_profile(customers, flat)
@@ -39,7 +48,7 @@ def lead_match_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     contacts, customers = _profiles(spark, source_dir)
     labels = read_table(spark, source_dir, "match_labels").select("contactid", "CustomerID", "is_match")
     model = m.train_match_model(m.pair_features(labels, contacts, customers))
-    latest = latest_versions(read_table(spark, source_dir, "contacts"))
+    latest = _latest(spark, source_dir)
     candidates = (
         m.exact_key_candidates(contacts, customers, SHARED_KEY_CONTACTS)
         .unionByName(m.name_postal_pairs(latest, flattened_customers(spark, source_dir)))
@@ -51,5 +60,5 @@ def lead_match_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def similar_name_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contact-customer pairs whose folded names are within edit distance 1 but not identical."""
-    latest = latest_versions(read_table(spark, source_dir, "contacts"))
+    latest = latest_versions(read_table(spark, source_dir, "contacts"), ["firstname", "lastname"])
     return m.similar_name_pairs(latest, read_table(spark, source_dir, "db_customer"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contactflow.operators import profiles
 from contactflow.operators.versions import latest_versions
 from contactflow.plans.sqltext import trimmed
-from contactflow.schemas import CONTACT_FIELDS
+from contactflow.schemas import CONTACT_FIELDS, EMAIL_SLOTS, PHONE_SLOTS
 from contactflow.sources.tables import read_table
 
 
@@ -33,7 +33,8 @@ def contact_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
 
 def unreachable_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contacts whose newest record has no usable e-mail and no usable phone."""
-    return profiles.unreachable(latest_versions(read_table(spark, source_dir, "contacts")))
+    cols = ["donotphone", *EMAIL_SLOTS, *PHONE_SLOTS]
+    return profiles.unreachable(latest_versions(read_table(spark, source_dir, "contacts"), cols))
 
 
 def duplicate_landed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
