@@ -125,3 +125,12 @@ def preview_order(df: DataFrame, first: list[str], limit: int = 20) -> DataFrame
     """
     rest = [c for c in df.columns if c not in first]
     return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in first + rest]).limit(limit)
+
+
+def matched_filter(merged: DataFrame) -> DataFrame:
+    """Merged rows that pair a contact with a customer (both e-mails present).
+
+    Over the merge this filter turns the full outer join into an inner join, which
+    Catalyst applies by itself.
+    """
+    return merged.where(F.col(CONTACT_PREFIX + "emailaddress").isNotNull() & F.col(SALES_PREFIX + "EmailAddress").isNotNull())

@@ -3,9 +3,8 @@
 Features are built-in column expressions over one contact version and one customer (with
 its main-office addresses); the model is Spark ML's logistic regression, trained and
 applied on executors. Candidate pairs come from equi-joins on exact keys (e-mail, phone
-digits, name and postal code), with keys shared by many contacts left out, so the
-number of candidates grows with the number of real matches rather than with the square
-of any group.
+digits, name and postal code) between distinct (record, key) rows, so no key is compared
+more than once per record and nothing outside a shared key is ever paired.
 """
 
 from __future__ import annotations
@@ -122,16 +121,19 @@ def score_pairs(model: PipelineModel, featured: DataFrame, keep: list[str]) -> D
     return scored.select(*keep, vector_to_array("probability").getItem(1).alias("score"))
 
 
-def exact_key_candidates(contacts: DataFrame, customers: DataFrame, shared: int) -> DataFrame:
-    """Pairs sharing an e-mail key or phone digits, skipping keys used by ``shared`` or more contacts."""
+def exact_key_candidates(contacts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every contact-customer pair sharing an e-mail key or phone digits.
 
-    def keyed(kind, c_col, s_col):
+    Each side is reduced to distinct (id, key) first; a key shared by many contacts and
+    few customers is an inner-join skew that adaptive execution splits at run time.
+    """
+
+    def keyed(c_col, s_col):
         c = contacts.select("contactid", F.explode(c_col).alias("k")).distinct()
-        common = c.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < shared).select("k")
-        s = customers.select("CustomerID", F.col(s_col).alias("k")).where(F.col("k").isNotNull())
-        return c.join(common, "k", "left_semi").join(s, "k").select("contactid", "CustomerID")
+        s = customers.select("CustomerID", F.col(s_col).alias("k")).where(F.col("k").isNotNull()).distinct()
+        return c.join(s, "k").select("contactid", "CustomerID")
 
-    return keyed("email", "c_emails", "s_email").unionByName(keyed("phone", "c_phones", "s_phone"))
+    return keyed("c_emails", "s_email").unionByName(keyed("c_phones", "s_phone"))
 
 
 def name_postal_pairs(latest: DataFrame, flat: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from contactflow.functions.text import stage
 from contactflow.operators import contacts as contact_ops
 from contactflow.operators import customers as customer_ops
 from contactflow.operators import leads as lead_ops
+from contactflow.operators.customers import stage_strings
 from contactflow.operators.versions import latest_versions
 from contactflow.plans.sqltext import (
     FLAT_CUSTOMERS_SQL,
@@ -44,6 +45,14 @@ def merged_leads(spark: SparkSession, source_dir: str) -> DataFrame:
     return lead_ops.merge_leads(normalized_contacts(spark, source_dir), flattened_customers(spark, source_dir))
 
 
+def matched_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The merged rows that pair a contact with a customer: the overlap itself, row by row."""
+    contacts = lead_ops.prefixed(stage_strings(normalized_contacts(spark, source_dir)), "contact_")
+    customers = lead_ops.prefixed(stage_strings(flattened_customers(spark, source_dir)), "sales_")
+    pairs = contacts.join(customers, F.col("contact_emailaddress") == F.col("sales_EmailAddress"))
+    return lead_ops.matched_filter(pairs.select(*MERGED_LEAD_COLUMNS))
+
+
 def lead_overlap_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sizes of both lists and of the merged list, and the number of matched pairs."""
     return lead_ops.overlap_counts(normalized_contacts(spark, source_dir), flattened_customers(spark, source_dir))
@@ -156,6 +165,10 @@ WHERE n.contactid IS NOT NULL
 GROUP BY n.country
 """
 
+MATCHED_LEADS_SQL = (
+    staged_lists_sql() + f"SELECT {MERGED_COLUMNS_SQL} FROM n JOIN f ON n.emailaddress = f.EmailAddress"
+)
+
 MISSED_CASE_MATCHES_SQL = staged_lists_sql() + """
 SELECT DISTINCT n.contactid, f.CustomerID, n.emailaddress AS contact_email, f.EmailAddress AS customer_email
 FROM n JOIN f ON lower(n.emailaddress) = lower(f.EmailAddress)

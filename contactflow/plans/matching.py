@@ -12,8 +12,6 @@ from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS, RANKED_ATTRIBUTES
 from contactflow.sources.tables import read_table
 
 HOLDOUT_MODULUS = 5
-# E-mails and phones shared by this many contacts do not make candidate pairs.
-SHARED_KEY_CONTACTS = 5
 MATCH_THRESHOLD = 0.5
 
 
@@ -50,7 +48,7 @@ def lead_match_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     model = m.train_match_model(m.pair_features(labels, contacts, customers))
     latest = _latest(spark, source_dir)
     candidates = (
-        m.exact_key_candidates(contacts, customers, SHARED_KEY_CONTACTS)
+        m.exact_key_candidates(contacts, customers)
         .unionByName(m.name_postal_pairs(latest, flattened_customers(spark, source_dir)))
         .distinct()
     )

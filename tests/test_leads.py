@@ -14,6 +14,7 @@ CASES = [
     (leads.normalized_email_merge, leads.NORMALIZED_EMAIL_MERGE_SQL),
     (leads.leads_from_latest_versions, leads.LEADS_FROM_LATEST_VERSIONS_SQL),
     (leads.missed_case_matches, leads.MISSED_CASE_MATCHES_SQL),
+    (leads.matched_leads, leads.MATCHED_LEADS_SQL),
 ]
 
 

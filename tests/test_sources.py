@@ -69,3 +69,16 @@ def test_jdbc_reads_null_split_values_once(spark):
     for slices in (1, 2, 5):
         got = sorted((r.k if r.k is not None else -1, r.v) for r in jdbc_scan(spark, url, "T", dict(props, pushDownPredicate="false"), "k", slices).collect())
         assert got == sorted((k if k is not None else -1, v) for k, v in rows)
+
+
+def test_jdbc_snapshot_copies_tables_with_counts(spark, scratch_dir):
+    from contactflow.sources.jdbc import jdbc_snapshot
+
+    url = "jdbc:derby:memory:cfsnap;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
+    spark.createDataFrame([(i, f"n{i}") for i in range(50)], "id long, name string").write.jdbc(url, "A", mode="overwrite", properties=props)
+    spark.createDataFrame([(i,) for i in range(7)], "k long").write.jdbc(url, "B", mode="overwrite", properties=props)
+    for _ in range(2):
+        counts = jdbc_snapshot(spark, url, {"Alpha": ("A", "id"), "Beta": ("B", None)}, props, scratch_dir, "r1", 3)
+    assert counts == [("Alpha", 50), ("Beta", 7)]
+    assert read_csv(spark, os.path.join(scratch_dir, "r1-Alpha")).count() == 50
