@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.operators.pages import explode_records, good_pages, quarantined_pages, unwrap_records
+from contactflow.operators.pages import explode_records, good_pages, parse_pages, quarantined_pages, record_fields
 from contactflow.schemas import RAW_TABLES
+from contactflow.session import work_dir
 from contactflow.sources.tables import read_table
 
 
+LANDING_BATCH = "landing_batch"
+
+
+def land_pages(spark: SparkSession, pages: DataFrame, landing: str, quarantine: str) -> DataFrame:
+    """Append the records of good fetches to ``landing`` and failed fetches to ``quarantine``.
+
+    Each call adds a new ``landing_batch=<id>`` partition to both folders (append mode), so
+    a rerun adds a batch and never rewrites an earlier one. Returns the landed batch read
+    back. The parsed responses are kept for the two writes so bodies are parsed once.
+    """
+    batch = uuid.uuid4().hex
+    parsed = parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = explode_records(parsed, ["fetch_id"]).select("fetch_id", *record_fields(F.col("__r")))
+        records.withColumn(LANDING_BATCH, F.lit(batch)).write.mode("append").partitionBy(LANDING_BATCH).parquet(landing)
+        bad = parsed.where(F.col("reason").isNotNull()).select(
+            "fetch_id", "request_path", "page_no", "status_code", "fetched_at", "reason"
+        )
+        bad.withColumn(LANDING_BATCH, F.lit(batch)).write.mode("append").partitionBy(LANDING_BATCH).parquet(quarantine)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(landing).where(F.col(LANDING_BATCH) == batch).drop(LANDING_BATCH)
+
+
 def land_contact_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw contact records unwrapped from every good fetch (a page fetched twice lands twice)."""
-    return unwrap_records(read_table(spark, source_dir, "contact_pages"))
+    """Raw contact records of every good fetch, landed as a new batch (a page fetched twice lands twice)."""
+    root = work_dir(spark, "landing")
+    return land_pages(spark, read_table(spark, source_dir, "contact_pages"), f"{root}/raw", f"{root}/quarantine")
 
 
 def api_response_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,3 +28,15 @@ def test_landed_and_quarantined_cover_all_fetches(spark):
     empty_good = pages.count() - covered
     # fetches with an empty value array land no record and are not quarantined
     assert empty_good >= 0
+
+
+def test_rerun_adds_a_batch_and_keeps_the_first(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    pages = spark.read.parquet(f"{d}/contact_pages.parquet")
+    landing_dir, quarantine_dir = f"{scratch_dir}/raw", f"{scratch_dir}/quarantine"
+    first = landing.land_pages(spark, pages, landing_dir, quarantine_dir).count()
+    second = landing.land_pages(spark, pages, landing_dir, quarantine_dir).count()
+    assert first == second > 0
+    everything = spark.read.parquet(landing_dir)
+    assert everything.count() == 2 * first
+    assert everything.select("landing_batch").distinct().count() == 2
