@@ -23,7 +23,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from contactflow.session import cut_lineage
 
 # A key is hot once one side holds this many rows for it.
 HOT_KEY_ROWS = 10_000
@@ -49,11 +50,12 @@ def hot_keys(
     hot_rows: int = HOT_KEY_ROWS,
     bucket_rows: int = BUCKET_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
-) -> list[tuple[str, int, int]]:
-    """Hot keys with the number of grid buckets on each side, heaviest first.
+) -> tuple[DataFrame, int]:
+    """Hot keys with their number of grid buckets per side, and how many there are.
 
-    Returns at most ``max_hot_keys`` entries (key, left buckets, right buckets); the number
-    of buckets is 0 for a side without rows of that key.
+    The table (``__jk``, ``lb``, ``rb``; 0 buckets for a side without rows of the key) holds
+    at most ``max_hot_keys`` rows, the heaviest keys. It is checkpointed to the shared
+    checkpoint folder, so it is computed once and later read by the JVM alone.
     """
     lc = left.select(left_key.cast("string").alias(_K)).where(F.col(_K).isNotNull()).groupBy(_K).agg(
         F.count(F.lit(1)).alias("lc")
@@ -74,7 +76,8 @@ def hot_keys(
             F.ceil(F.col("rc") / F.lit(bucket_rows)).cast("int").alias("rb"),
         )
     )
-    return [(r[_K], r["lb"], r["rb"]) for r in hot.collect()]
+    table = cut_lineage(hot)
+    return table, table.count()
 
 
 def full_outer_join_spread(
@@ -95,8 +98,8 @@ def full_outer_join_spread(
     overlap = {c.lower() for c in left.columns} & {c.lower() for c in right.columns}
     if overlap:
         raise ValueError(f"column names occur on both sides: {sorted(overlap)}")
-    spark = left.sparkSession
-    hot = hot_keys(left, right, left_key, right_key, hot_rows, bucket_rows, max_hot_keys)
+    table, n_hot = hot_keys(left, right, left_key, right_key, hot_rows, bucket_rows, max_hot_keys)
+    hot = n_hot > 0
 
     lcols, rcols = left.columns, right.columns
     lk = left_key.cast("string")
@@ -107,16 +110,6 @@ def full_outer_join_spread(
     right = right.select("*", rk.alias(_K), rhash.alias("__jh"))
 
     if hot:
-        table = spark.createDataFrame(
-            hot,
-            T.StructType(
-                [
-                    T.StructField(_K, T.StringType(), False),
-                    T.StructField("lb", T.IntegerType(), False),
-                    T.StructField("rb", T.IntegerType(), False),
-                ]
-            ),
-        )
         left = left.join(F.broadcast(table), _K, "left")
         right = right.join(F.broadcast(table), _K, "left")
         lb, rb = F.coalesce("lb", F.lit(1)), F.coalesce("rb", F.lit(1))
