@@ -2,8 +2,8 @@
 
 Records are linked through shared attributes (an e-mail, a phone number, an address).
 Instead of pairing every two records that share an attribute, which is quadratic in the
-size of the group, each record gets an edge to a vertex standing for the attribute: a
-group of n records costs n edges. Components of that bipartite graph are the clusters.
+size of the group, each record gets an edge to the smallest record of the group: a group
+of n records costs n-1 edges. Components of that graph are the clusters.
 
 Components are found with the alternating Large-Star / Small-Star algorithm (Kiveris et
 al., "Connected Components in MapReduce and Beyond", SoCC 2014). Each step is one
@@ -13,8 +13,7 @@ round is checkpointed to the shared checkpoint folder so the lineage stays short
 lost executor only costs the current round.
 
 Vertex labels may be of any orderable Spark type; a component's label is the smallest
-label in it. Give attribute vertices labels greater than every record label so that the
-smallest label of a component is always a record.
+label in it.
 """
 
 from __future__ import annotations
@@ -82,12 +81,18 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
 
 def cluster_records(records: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Cluster ``records`` (column ``node``) linked through ``links`` (``node``, ``attr``).
+    """Cluster ``records`` (column ``node``) linked through shared ``links`` (``node``, ``attr``).
 
-    ``attr`` labels must compare greater than every ``node`` label. Returns ``(node,
-    cluster)`` for every record, singletons being their own cluster.
+    Each attribute's records are first tied to the smallest of them (a star of n-1 edges
+    for n records, found with one aggregation and one join), so the graph has no
+    attribute vertices and no pairs. Returns ``(node, cluster)`` for every record,
+    ``cluster`` being the smallest node of its component; singletons are their own cluster.
     """
-    comps = connected_components(links.select(F.col("node").alias("u"), F.col("attr").alias("v")), max_rounds)
+    roots = links.groupBy("attr").agg(F.min("node").alias("root"))
+    edges = links.join(roots, "attr").where(F.col("node") != F.col("root")).select(
+        F.col("node").alias("u"), F.col("root").alias("v")
+    )
+    comps = connected_components(edges, max_rounds)
     return (
         records.select("node")
         .distinct()

@@ -23,10 +23,10 @@ def _identity_links(spark: SparkSession, source_dir: str, threshold: int) -> tup
     nodes = contacts.select(contact_node.alias("node")).unionByName(customers.select(customer_node.alias("node")))
 
     emails = contact_slot_values(contacts, EMAIL_SLOTS, ["contactid"], "raw").select(
-        "contactid", F.concat(F.lit("~e:"), email_key("raw")).alias("attr")
+        "contactid", F.concat(F.lit("e:"), email_key("raw")).alias("attr")
     )
     phones = contact_slot_values(contacts, PHONE_SLOTS, ["contactid"], "raw").select(
-        "contactid", F.concat(F.lit("~p:"), phone_digits("raw")).alias("attr")
+        "contactid", F.concat(F.lit("p:"), phone_digits("raw")).alias("attr")
     )
     contact_links = (
         emails.unionByName(phones)
@@ -37,15 +37,15 @@ def _identity_links(spark: SparkSession, source_dir: str, threshold: int) -> tup
     customer_links = customers.select(
         customer_node.alias("node"),
         F.explode(
-            F.array(F.concat(F.lit("~e:"), email_key("EmailAddress")), F.concat(F.lit("~p:"), phone_digits("Phone")))
+            F.array(F.concat(F.lit("e:"), email_key("EmailAddress")), F.concat(F.lit("p:"), phone_digits("Phone")))
         ).alias("attr"),
         F.lit(None).cast("string").alias("contactid"),
     ).where(F.col("attr").isNotNull())
     links = contact_links.unionByName(customer_links).distinct()
     usable = (
         links.groupBy("attr")
-        .agg(F.countDistinct("contactid").alias("contacts"), F.countDistinct("node").alias("nodes"))
-        .where((F.col("contacts") < threshold) & (F.col("nodes") >= 2))
+        .agg(F.countDistinct("contactid").alias("contacts"))
+        .where(F.col("contacts") < threshold)
         .select("attr")
     )
     return nodes, links.join(usable, "attr", "left_semi").select("node", "attr")
@@ -78,8 +78,7 @@ def household_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct(F.lit(2).alias("kind"), F.lit(0).cast("bigint").alias("id"), phone_digits("Phone").alias("key")).alias("attr"),
     ).where(F.col("attr.key").isNotNull())
     links = address_links.unionByName(phone_links).distinct()
-    multi = links.groupBy("attr").agg(F.countDistinct("node").alias("n")).where(F.col("n") >= 2).select("attr")
-    clusters = cluster_records(nodes, links.join(multi, "attr", "left_semi"))
+    clusters = cluster_records(nodes, links)
     households = clusters.select(F.col("node.id").alias("CustomerID"), F.col("cluster.id").alias("household_id"))
     sizes = households.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
     return households.join(sizes, "household_id").select("CustomerID", "household_id", "household_size")
