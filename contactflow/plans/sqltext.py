@@ -1,4 +1,4 @@
-"""Small helpers for writing the reference SQL (DuckDB dialect) that tests run as oracles."""
+"""Helpers for the DuckDB SQL statements that state each job's expected result; tests run them."""
 
 from __future__ import annotations
 
