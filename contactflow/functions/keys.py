@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from contactflow.functions.text import _col, trim_control
+from contactflow.functions.text import as_column, trim_control
 
 # Fewest digits a phone number must keep to be used for matching.
 MIN_PHONE_DIGITS = 7
@@ -13,12 +13,12 @@ MIN_PHONE_DIGITS = 7
 
 def email_key(c: str | Column) -> Column:
     """E-mail compared loosely: trimmed of code points 0-32, lower-cased, NULL when empty."""
-    return F.nullif(F.lower(trim_control(_col(c))), F.lit(""))
+    return F.nullif(F.lower(trim_control(as_column(c))), F.lit(""))
 
 
 def email_domain(c: str | Column) -> Column:
     """Text after the last '@', trimmed and lower-cased; NULL without '@' or when empty."""
-    c = _col(c)
+    c = as_column(c)
     domain = F.lower(trim_control(F.substring_index(c, "@", -1)))
     return F.when(F.instr(c, "@") > 0, F.nullif(domain, F.lit("")))
 
@@ -28,7 +28,7 @@ def phone_digits(c: str | Column, min_digits: int = MIN_PHONE_DIGITS) -> Column:
 
     NULL when fewer than ``min_digits`` digits remain, so such numbers never match.
     """
-    digits = F.regexp_replace(_col(c), "[^0-9]", "")
+    digits = F.regexp_replace(as_column(c), "[^0-9]", "")
     national = F.when(
         (F.length(digits) == 11) & digits.startswith("1"), F.substring(digits, 2, 10)
     ).otherwise(digits)
@@ -37,6 +37,6 @@ def phone_digits(c: str | Column, min_digits: int = MIN_PHONE_DIGITS) -> Column:
 
 def name_key(last: str | Column, first: str | Column) -> Column:
     """Trimmed, lower-cased last name plus the lower-cased first letter of the first name."""
-    last_norm = F.lower(trim_control(_col(last)))
-    first_norm = F.lower(trim_control(_col(first)))
+    last_norm = F.lower(trim_control(as_column(last)))
+    first_norm = F.lower(trim_control(as_column(first)))
     return F.concat(last_norm, F.substring(first_norm, 1, 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from contactflow.functions.text import _col, trim_control
+from contactflow.functions.text import as_column, trim_control
 
 # Latin letters with diacritics and the plain letter each folds to, pairwise in order.
 ACCENTED = "àáâãäåāăąçćčďđèéêëēėęěìíîïīįıĺľłñńňòóôõöøōőŕřśšşťţùúûüūůűųýÿźżž"
@@ -16,7 +16,7 @@ LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe", "þ": "th"}
 
 def fold(c: str | Column) -> Column:
     """Lower-case, strip diacritics, trim, and collapse inner white space to one space."""
-    s = F.translate(F.lower(trim_control(_col(c))), ACCENTED, PLAIN)
+    s = F.translate(F.lower(trim_control(as_column(c))), ACCENTED, PLAIN)
     for letter, plain in LIGATURES.items():
         s = F.replace(s, F.lit(letter), F.lit(plain))
     return F.regexp_replace(s, r"\s+", " ")
@@ -42,7 +42,7 @@ def deletion_keys(name: str | Column, depth: int = 1) -> Column:
     neighbourhoods), so an equi-join on these keys finds all candidate pairs without
     comparing every name with every other.
     """
-    keys = F.array_distinct(_one_deletion(_col(name)))
+    keys = F.array_distinct(_one_deletion(as_column(name)))
     for _ in range(depth - 1):
         keys = F.array_distinct(F.flatten(F.transform(keys, _one_deletion)))
     return keys

@@ -16,35 +16,36 @@ from contactflow.schemas import MISSING_VALUE
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(33))
 
 
-def _col(c: str | Column) -> Column:
+def as_column(c: str | Column) -> Column:
+    """A column given by name or as an expression."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def trim_control(c: str | Column) -> Column:
     """Remove characters of code point 0-32 from both ends of a string."""
-    return F.trim(_col(c), F.lit(CONTROL_AND_SPACE))
+    return F.trim(as_column(c), F.lit(CONTROL_AND_SPACE))
 
 
 def stage(c: str | Column) -> Column:
     """Stage a value as a CSV round trip would: text, trimmed of code points 0-32, '' as NULL."""
-    return F.nullif(trim_control(_col(c).cast("string")), F.lit(""))
+    return F.nullif(trim_control(as_column(c).cast("string")), F.lit(""))
 
 
 def is_usable(c: str | Column) -> Column:
     """True when the value is neither NULL nor the empty string (a lone space is usable)."""
-    c = _col(c)
+    c = as_column(c)
     return c.isNotNull() & (c != F.lit(""))
 
 
 def is_blank(c: str | Column) -> Column:
     """True for a non-empty value made only of characters of code point 0-32."""
-    c = _col(c)
+    c = as_column(c)
     return (F.length(c) > 0) & (trim_control(c) == F.lit(""))
 
 
 def is_substantive(c: str | Column) -> Column:
     """True when the value is neither NULL, '' nor made only of code points 0-32."""
-    c = _col(c)
+    c = as_column(c)
     return c.isNotNull() & (trim_control(c) != F.lit(""))
 
 
@@ -55,7 +56,7 @@ def first_usable(slots: list[str | Column], default: str | None = MISSING_VALUE)
     while ' ' and '0' are kept. Slots are cast to text first so that a numeric slot
     cannot make the whole expression fail under ANSI mode.
     """
-    parts = [F.nullif(_col(s).cast("string"), F.lit("")) for s in slots]
+    parts = [F.nullif(as_column(s).cast("string"), F.lit("")) for s in slots]
     if default is not None:
         parts.append(F.lit(default))
     return F.coalesce(*parts)
@@ -71,4 +72,4 @@ def chosen_slot(slots: list[str | Column]) -> Column:
 
 def concat_address(line1: str | Column, line2: str | Column) -> Column:
     """Join two address lines with a bare comma, skipping NULL lines."""
-    return F.concat_ws(",", _col(line1), _col(line2))
+    return F.concat_ws(",", as_column(line1), as_column(line2))
