@@ -1,9 +1,16 @@
-"""Contact master table: newest version per contact, fed by snapshots and the change feed."""
+"""Contact master table: newest version per contact, fed by snapshots and the change feed.
+
+The master is kept as numbered versions (:mod:`contactflow.sources.versioned`) plus an
+optional change log of feed rows written by the streaming upsert, one partition per
+micro-batch. The current master is the newest row per contact over the latest version
+and the log; :func:`compact` folds the log into a new version.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from contactflow.sources.versioned import latest_version, read_version, write_version
 
@@ -39,3 +46,32 @@ def upsert(spark: SparkSession, master_root: str, updates: DataFrame, batch_id:
     rows = updates if base is None else read_version(spark, master_root, base).unionByName(updates)
     write_version(newest_per_contact(rows), master_root, batch_id)
     return read_version(spark, master_root, batch_id)
+
+
+def current(spark: SparkSession, master_root: str, log_root: str | None = None) -> DataFrame:
+    """The current master: newest row per contact over the latest version and the change log."""
+    base = read_version(spark, master_root, latest_version(spark, master_root))
+    if log_root is None:
+        return base
+    log = read_log(spark, log_root)
+    if log is None:
+        return base
+    return newest_per_contact(base.unionByName(log))
+
+
+def read_log(spark: SparkSession, log_root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(log_root).select(*MASTER_COLUMNS)
+    except AnalysisException:
+        return None
+
+
+def compact(spark: SparkSession, master_root: str, log_root: str) -> int:
+    """Write the current master (version + log) as the next version; returns its number.
+
+    The log is left in place: it holds only rows the new version already contains, so
+    reading version + log still gives the same master and a repeated compaction is harmless.
+    """
+    version = (latest_version(spark, master_root) or 0) + 1
+    write_version(current(spark, master_root, log_root), master_root, version)
+    return version

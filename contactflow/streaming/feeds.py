@@ -88,12 +88,18 @@ def _feed_records(pages: DataFrame, keep: list[str]) -> DataFrame:
     return explode_records(parse_pages(pages), keep).select(*keep, *record_fields(F.col("__r")))
 
 
-def upsert_stream(spark: SparkSession, pages: DataFrame, master_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert arriving feed records into the versioned master table (version = batch id + 1)."""
+def upsert_stream(pages: DataFrame, log_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert arriving feed records into the master's change log, one partition per batch.
+
+    Each micro-batch writes only its newest row per contact, so its cost follows the size
+    of the batch, not of the master; :func:`contactflow.operators.master.current` merges the
+    log with the master at read time and :func:`contactflow.operators.master.compact` folds
+    it in. Rewriting a replayed batch's partition makes restarts idempotent.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         feed = master_ops.as_master_rows(_feed_records(batch, ["fetch_id"]), "feed")
-        master_ops.upsert(spark, master_root, master_ops.newest_per_contact(feed), batch_id + 1)
+        master_ops.newest_per_contact(feed).write.mode("overwrite").parquet(f"{log_root}/{BATCH}={batch_id}")
 
     return _start(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
 

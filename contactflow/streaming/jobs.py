@@ -17,7 +17,6 @@ from contactflow.plans.leads import flattened_customers
 from contactflow.plans.sqltext import FLAT_CUSTOMERS_SQL, staged
 from contactflow.session import work_dir
 from contactflow.sources.tables import read_table
-from contactflow.sources.versioned import latest_version, read_version
 from contactflow.streaming import feeds
 
 PAGES_FILE = "contact_pages.parquet"
@@ -46,11 +45,11 @@ def stream_contact_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_contact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contact master after upserting every streamed feed record into the landed snapshot."""
     root = work_dir(spark, "stream_upsert")
-    master = f"{root}/master"
+    master, log = f"{root}/master", f"{root}/log"
     snapshot = master_ops.as_master_rows(read_table(spark, source_dir, "contacts"), "snapshot")
     master_ops.upsert(spark, master, snapshot, 0)
-    _finish(feeds.upsert_stream(spark, _pages(spark, source_dir), master, f"{root}/_checkpoint", UNTIL_DONE))
-    return read_version(spark, master, latest_version(spark, master))
+    _finish(feeds.upsert_stream(_pages(spark, source_dir), log, f"{root}/_checkpoint", UNTIL_DONE))
+    return master_ops.current(spark, master, log)
 
 
 def stream_dedup_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:

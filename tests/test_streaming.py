@@ -68,3 +68,24 @@ def test_replayed_batch_replaces_its_output(spark, scratch_dir):
     write(pages, 0)
     write(pages, 0)
     assert spark.read.parquet(os.path.join(scratch_dir, "out")).count() == pages.count()
+
+
+def test_upsert_log_compacts_to_the_same_master(spark, scratch_dir):
+    from contactflow.operators import master as master_ops
+
+    d = data_dir("sf0.01")
+    master, log, ckpt = (os.path.join(scratch_dir, x) for x in ("master", "log", "ckpt"))
+    snapshot = master_ops.as_master_rows(spark.read.parquet(f"{d}/contacts.parquet"), "snapshot")
+    master_ops.upsert(spark, master, snapshot, 0)
+    files = _split_pages(spark, d, scratch_dir, 3)
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    for i, (k, f) in enumerate(files):
+        os.link(f, os.path.join(incoming, f"part{k}-{i}.parquet"))
+        q = feeds.upsert_stream(feeds.read_pages_stream(spark, incoming), log, ckpt, {"availableNow": True})
+        q.awaitTermination()
+    before = master_ops.current(spark, master, log)
+    assert_same_rows(before, CONTACT_MASTER_UPSERT_SQL, d)
+    master_ops.compact(spark, master, log)
+    master_ops.compact(spark, master, log)
+    assert_same_rows(master_ops.current(spark, master), CONTACT_MASTER_UPSERT_SQL, d)
