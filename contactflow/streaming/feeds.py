@@ -147,15 +147,38 @@ def late_record_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dic
     return _start(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
 
 
-def consent_alert_stream(spark: SparkSession, pages: DataFrame, history: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+HISTORY_BUCKETS = 256
+
+
+def contact_bucket(buckets: int = HISTORY_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("contactid"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def bucket_history(history: DataFrame, path: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Store (contactid, versionnumber, donotphone) of the history, partitioned by contact bucket.
+
+    A micro-batch then reads only the buckets of the contacts it touches.
+    """
+    versions = history.where(F.col("contactid").isNotNull() & F.col("versionnumber").isNotNull()).select(
+        "contactid", "versionnumber", "donotphone"
+    )
+    versions.select("*", contact_bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def consent_alert_stream(
+    spark: SparkSession, pages: DataFrame, history_path: str, root: str, checkpoint: str, trigger: dict | None = None,
+    buckets: int = HISTORY_BUCKETS,
+) -> StreamingQuery:
     """Alerts for feed versions that change a contact's phone consent.
 
-    Each micro-batch logs its feed versions, then recomputes the alerts of the contacts it
-    touched from their full version list (history plus every feed version so far), so a
-    version arriving out of order corrects its neighbours' alerts.
+    ``history_path`` holds the history as written by :func:`bucket_history`. Each
+    micro-batch logs its feed versions (partitioned by batch and contact bucket), then
+    recomputes the alerts of the contacts it touched from their full version list, so a
+    version arriving out of order corrects its neighbours' alerts. Only the touched
+    buckets of the history and of the log are read: the list of bucket ids (at most
+    ``buckets``) prunes partitions at the scan.
     """
     feed_log, alerts, touched_log = f"{root}/feed", f"{root}/alerts", f"{root}/touched"
-    hist = history.select("contactid", "versionnumber", "donotphone", F.lit(False).alias("is_feed"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         feed = (
@@ -164,13 +187,27 @@ def consent_alert_stream(spark: SparkSession, pages: DataFrame, history: DataFra
             .select("contactid", "versionnumber", "donotphone")
             .distinct()
         )
-        feed.write.mode("overwrite").parquet(f"{feed_log}/{BATCH}={batch_id}")
-        touched = spark.read.parquet(f"{feed_log}/{BATCH}={batch_id}").select("contactid").distinct()
+        feed.select("*", contact_bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{feed_log}/{BATCH}={batch_id}"
+        )
+        landed = spark.read.parquet(f"{feed_log}/{BATCH}={batch_id}")
+        touched = landed.select("contactid").distinct()
         touched.write.mode("overwrite").parquet(f"{touched_log}/{BATCH}={batch_id}")
-        all_feed = spark.read.parquet(feed_log).select("contactid", "versionnumber", "donotphone", F.lit(True).alias("is_feed"))
+        ids = [r[0] for r in landed.select("bucket").distinct().collect()]
+        hist = (
+            spark.read.parquet(history_path)
+            .where(F.col("bucket").isin(ids))
+            .join(touched, "contactid", "left_semi")
+            .select("contactid", "versionnumber", "donotphone", F.lit(False).alias("is_feed"))
+        )
+        all_feed = (
+            spark.read.parquet(feed_log)
+            .where(F.col("bucket").isin(ids))
+            .join(touched, "contactid", "left_semi")
+            .select("contactid", "versionnumber", "donotphone", F.lit(True).alias("is_feed"))
+        )
         versions = (
-            hist.join(touched, "contactid", "left_semi")
-            .unionByName(all_feed.join(touched, "contactid", "left_semi"))
+            hist.unionByName(all_feed)
             .groupBy("contactid", "versionnumber")
             .agg(F.max("is_feed").alias("is_feed"), F.max_by("donotphone", "is_feed").alias("donotphone"))
         )

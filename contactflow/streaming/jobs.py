@@ -79,8 +79,8 @@ def stream_late_record_counts(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_consent_change_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consent-change alerts for streamed feed versions, against the landed history."""
     root = work_dir(spark, "stream_alerts")
-    history = read_table(spark, source_dir, "contacts")
-    _finish(feeds.consent_alert_stream(spark, _pages(spark, source_dir), history, root, f"{root}/_checkpoint", UNTIL_DONE))
+    feeds.bucket_history(read_table(spark, source_dir, "contacts"), f"{root}/history")
+    _finish(feeds.consent_alert_stream(spark, _pages(spark, source_dir), f"{root}/history", root, f"{root}/_checkpoint", UNTIL_DONE))
     return feeds.current_alerts(spark, root)
 
 

@@ -89,3 +89,19 @@ def test_upsert_log_compacts_to_the_same_master(spark, scratch_dir):
     master_ops.compact(spark, master, log)
     master_ops.compact(spark, master, log)
     assert_same_rows(master_ops.current(spark, master), CONTACT_MASTER_UPSERT_SQL, d)
+
+
+def test_consent_alerts_with_batches_out_of_order(spark, scratch_dir):
+    d = data_dir("sf0.01")
+    history = os.path.join(scratch_dir, "history")
+    feeds.bucket_history(spark.read.parquet(f"{d}/contacts.parquet"), history, buckets=8)
+    files = _split_pages(spark, d, scratch_dir, 3)
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    root, ckpt = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ckpt")
+    for i, (k, f) in enumerate(reversed(files)):
+        os.link(f, os.path.join(incoming, f"b{i}-part{k}.parquet"))
+        q = feeds.consent_alert_stream(spark, feeds.read_pages_stream(spark, incoming), history, root, ckpt, {"availableNow": True}, buckets=8)
+        q.awaitTermination()
+        assert q.exception() is None
+    assert_same_rows(feeds.current_alerts(spark, root), jobs.STREAM_CONSENT_CHANGE_ALERTS_SQL, d)
