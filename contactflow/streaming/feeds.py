@@ -147,7 +147,7 @@ def late_record_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dic
     return _start(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
 
 
-HISTORY_BUCKETS = 256
+HISTORY_BUCKETS = 64
 
 
 def contact_bucket(buckets: int = HISTORY_BUCKETS) -> F.Column:
@@ -162,7 +162,8 @@ def bucket_history(history: DataFrame, path: str, buckets: int = HISTORY_BUCKETS
     versions = history.where(F.col("contactid").isNotNull() & F.col("versionnumber").isNotNull()).select(
         "contactid", "versionnumber", "donotphone"
     )
-    versions.select("*", contact_bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    bucketed = versions.select("*", contact_bucket(buckets))
+    bucketed.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def consent_alert_stream(
@@ -187,9 +188,8 @@ def consent_alert_stream(
             .select("contactid", "versionnumber", "donotphone")
             .distinct()
         )
-        feed.select("*", contact_bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{feed_log}/{BATCH}={batch_id}"
-        )
+        bucketed = feed.select("*", contact_bucket(buckets))
+        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{feed_log}/{BATCH}={batch_id}")
         landed = spark.read.parquet(f"{feed_log}/{BATCH}={batch_id}")
         touched = landed.select("contactid").distinct()
         touched.write.mode("overwrite").parquet(f"{touched_log}/{BATCH}={batch_id}")
