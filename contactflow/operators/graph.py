@@ -8,9 +8,10 @@ of n records costs n-1 edges. Components of that graph are the clusters.
 Components are found with the alternating Large-Star / Small-Star algorithm (Kiveris et
 al., "Connected Components in MapReduce and Beyond", SoCC 2014). Each step is one
 aggregation (minimum neighbour per vertex, combined map-side) and one join; the number
-of rounds grows with the logarithm of the component size, not its diameter. Every
-round is checkpointed to the shared checkpoint folder so the lineage stays short and a
-lost executor only costs the current round.
+of rounds grows with the logarithm of the component size, not its diameter. The edge
+set is checkpointed to the shared checkpoint folder every ``checkpoint_every`` rounds
+(default: every round), so the lineage stays short and a lost executor costs at most
+that many rounds.
 
 Vertex labels may be of any orderable Spark type; a component's label is the smallest
 label in it.
@@ -18,12 +19,15 @@ label in it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.session import cut_lineage
 
 MAX_ROUNDS = 64
+# Rounds between writes of the edge set to the checkpoint folder.
+CHECKPOINT_EVERY = 1
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -56,18 +60,23 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row[0], row[1])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges`` (columns ``u``, ``v``).
 
-    ``component`` is the smallest vertex label of the vertex's component.
+    ``component`` is the smallest vertex label of the vertex's component. Each round's
+    edges are persisted, and every ``checkpoint_every`` rounds written to the checkpoint
+    folder, so a lost executor costs at most that many rounds of recomputation.
     """
     current = cut_lineage(
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct()
     )
     before = _fingerprint(current)
-    for _ in range(max_rounds):
-        current = cut_lineage(_small_star(_large_star(current)))
-        after = _fingerprint(current)
+    for round_no in range(1, max_rounds + 1):
+        nxt = _small_star(_large_star(current))
+        nxt = cut_lineage(nxt) if round_no % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        after = _fingerprint(nxt)
+        current.unpersist()
+        current = nxt
         if after == before:
             break
         before = after
