@@ -2,16 +2,19 @@
 
 ``contacts`` holds one row per landed record version; rows equal in (contactid,
 versionnumber) are copies of the same version. Choosing the newest version is an
-aggregation (``max_by``), which Spark combines map-side before the shuffle; only the
-per-contact history operators need all versions of a contact together, and they first
-collapse copies so each version crosses the shuffle once.
+aggregation (``max_by``), which Spark combines map-side before the shuffle. The history
+operators collapse copies first, then find each version's neighbours with
+:func:`contactflow.operators.sequence.with_neighbours`, which never needs all versions of a
+contact in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactflow.operators.sequence import with_neighbours
+
 
 def latest_versions(
     df: DataFrame, columns: list[str] | None = None, key: str = "contactid", version: str = "versionnumber"
@@ -39,33 +42,29 @@ def distinct_versions(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def history_intervals(df: DataFrame) -> DataFrame:
     """Validity interval of every version: from its modifiedon to the next version's."""
-    versions = distinct_versions(df, ["modifiedon"])
-    w = Window.partitionBy("contactid").orderBy("versionnumber")
-    nxt = F.lead("versionnumber").over(w)
+    versions = with_neighbours(distinct_versions(df, ["modifiedon"]), "contactid", "versionnumber", ["modifiedon"])
     return versions.select(
         "contactid",
         "versionnumber",
         F.col("modifiedon").alias("valid_from"),
-        F.lead("modifiedon").over(w).alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col("next_modifiedon").alias("valid_to"),
+        F.col("next_versionnumber").isNull().alias("is_current"),
     )
 
 
 def consent_changes(df: DataFrame) -> DataFrame:
     """Versions whose donotphone differs from the previous version's (NULL is a value)."""
-    versions = distinct_versions(df, ["modifiedon", "donotphone"])
-    w = Window.partitionBy("contactid").orderBy("versionnumber")
-    return (
-        versions.select(
-            "contactid",
-            "versionnumber",
-            F.col("modifiedon").alias("changed_at"),
-            F.lag("donotphone").over(w).alias("old_donotphone"),
-            F.col("donotphone").alias("new_donotphone"),
-            F.lag("versionnumber").over(w).alias("__prev"),
-        )
-        .where(F.col("__prev").isNotNull() & ~F.col("old_donotphone").eqNullSafe(F.col("new_donotphone")))
-        .drop("__prev")
+    versions = with_neighbours(
+        distinct_versions(df, ["modifiedon", "donotphone"]), "contactid", "versionnumber", ["donotphone"]
+    )
+    return versions.where(
+        F.col("prev_versionnumber").isNotNull() & ~F.col("prev_donotphone").eqNullSafe(F.col("donotphone"))
+    ).select(
+        "contactid",
+        "versionnumber",
+        F.col("modifiedon").alias("changed_at"),
+        F.col("prev_donotphone").alias("old_donotphone"),
+        F.col("donotphone").alias("new_donotphone"),
     )
 
 

@@ -16,7 +16,7 @@ The ``*_stream`` functions start a query and return it; callers choose the trigg
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from contactflow.functions.text import first_usable, stage
 from contactflow.operators import master as master_ops
 from contactflow.operators.pages import explode_records, parse_pages, record_fields
+from contactflow.operators.sequence import with_neighbours
 from contactflow.schemas import CONTACT_PAGES_SCHEMA, EMAIL_SLOTS
 
 BATCH = "batch_id"
@@ -211,20 +212,18 @@ def consent_alert_stream(
             .groupBy("contactid", "versionnumber")
             .agg(F.max("is_feed").alias("is_feed"), F.max_by("donotphone", "is_feed").alias("donotphone"))
         )
-        w = Window.partitionBy("contactid").orderBy("versionnumber")
-        changes = versions.select(
+        ordered = with_neighbours(versions, "contactid", "versionnumber", ["donotphone"])
+        changes = ordered.where(
+            F.col("is_feed")
+            & F.col("prev_versionnumber").isNotNull()
+            & ~F.col("prev_donotphone").eqNullSafe(F.col("donotphone"))
+        ).select(
             "contactid",
             "versionnumber",
-            "is_feed",
-            F.lag("donotphone").over(w).alias("old_donotphone"),
+            F.col("prev_donotphone").alias("old_donotphone"),
             F.col("donotphone").alias("new_donotphone"),
-            F.lag("versionnumber").over(w).alias("__prev"),
-        ).where(
-            F.col("is_feed") & F.col("__prev").isNotNull() & ~F.col("old_donotphone").eqNullSafe(F.col("new_donotphone"))
-        )
-        changes.select("contactid", "versionnumber", "old_donotphone", "new_donotphone").write.mode("overwrite").parquet(
-            f"{alerts}/{BATCH}={batch_id}"
         )
+        changes.write.mode("overwrite").parquet(f"{alerts}/{BATCH}={batch_id}")
 
     return _start(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
 
