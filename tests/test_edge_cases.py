@@ -156,3 +156,21 @@ def test_normalisation_has_no_shuffle_and_no_python(spark):
     plan = normalize_contacts(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_flattening_keeps_every_customer(spark):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    customers = spark.read.parquet(f"{d}/db_customer.parquet")
+    flat = flatten_customers(customers, spark.read.parquet(f"{d}/db_customer_address.parquet"), spark.read.parquet(f"{d}/db_address.parquet"))
+    assert flat.select("CustomerID").distinct().count() == customers.select("CustomerID").distinct().count()
+    assert flat.count() >= customers.count()
+
+
+def test_normalisation_keeps_one_row_per_consenting_record(spark):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    contacts_df = spark.read.parquet(f"{d}/contacts.parquet")
+    assert normalize_contacts(contacts_df).count() == contacts_df.where(F.col("donotphone") == F.lit(False)).count()

@@ -82,3 +82,20 @@ def test_jdbc_snapshot_copies_tables_with_counts(spark, scratch_dir):
         counts = jdbc_snapshot(spark, url, {"Alpha": ("A", "id"), "Beta": ("B", None)}, props, scratch_dir, "r1", 3)
     assert counts == [("Alpha", 50), ("Beta", 7)]
     assert read_csv(spark, os.path.join(scratch_dir, "r1-Alpha")).count() == 50
+
+
+def test_rest_source_raises_when_a_page_cannot_be_fetched(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "responses")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "1.json"), "w") as fh:
+        json.dump({"value": []}, fh)
+    rest.register(spark)
+    pages = (
+        spark.read.format("contact_api")
+        .option("paths", json.dumps(["/contacts?page=1", "/contacts?page=2"]))
+        .option("transport", "files")
+        .option("folder", folder)
+        .load()
+    )
+    with pytest.raises(Exception):
+        pages.collect()
