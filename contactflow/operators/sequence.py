@@ -25,12 +25,13 @@ def with_neighbours(df: DataFrame, key: str, order: str, values: list[str], part
     Neighbours are taken in ``order`` within ``key``; the first row of a key has NULL
     ``prev_*`` and the last NULL ``next_*``. ``(key, order)`` should be unique.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [order, *values]
+    by = [F.col(key), F.col(order)]
+    # Without an explicit count adaptive execution may merge small neighbouring ranges.
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
     # Range boundaries are sampled from the input, whose row order after a shuffle can vary
     # between evaluations; checkpointing fixes each row's chunk once for both uses below.
-    ranged = cut_lineage(df.repartitionByRange(n, F.col(key), F.col(order)).withColumn(_PID, F.spark_partition_id()))
+    ranged = cut_lineage(ranged.withColumn(_PID, F.spark_partition_id()))
 
     w = Window.partitionBy(key, _PID).orderBy(order)
     local = ranged.select(
