@@ -8,8 +8,8 @@ the full outer join here spreads the work itself:
 
 1. Per-key row counts of both sides (a partial aggregation, so only one row per key
    and map task crosses the shuffle) find the hot keys. At most ``max_hot_keys`` of
-   them are kept, which bounds the lookup table that is broadcast; any further heavy
-   keys simply take the ordinary path, so the result stays exact.
+   them are kept, which bounds the lookup table that is checkpointed and broadcast;
+   any further heavy keys simply take the ordinary path, so the result stays exact.
 2. Rows of a hot key are spread over a grid of buckets: a left row goes to one row of
    the grid and is copied to every column, a right row to one column and is copied to
    every row. Each left-right pair meets in exactly one cell.

@@ -39,3 +39,11 @@ PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 def test_job_runs_without_python_operators(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+def test_command_line_lists_every_job():
+    from contactflow.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert {"merged_leads", "normalized_contacts", "consolidate_leads_run", "stream_contact_landing"} <= set(jobs)
+    assert len(jobs) >= 60
