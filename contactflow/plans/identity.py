@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.keys import email_key, phone_digits
-from contactflow.operators.contacts import contact_slot_values
 from contactflow.operators.graph import cluster_records
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from contactflow.sources.tables import read_table
@@ -22,33 +21,24 @@ def _identity_links(spark: SparkSession, source_dir: str, threshold: int) -> tup
     customer_node = F.concat(F.lit("customer:"), F.col("CustomerID").cast("string"))
     nodes = contacts.select(contact_node.alias("node")).unionByName(customers.select(customer_node.alias("node")))
 
-    emails = contact_slot_values(contacts, EMAIL_SLOTS, ["contactid"], "raw").select(
-        "contactid", F.concat(F.lit("e:"), email_key("raw")).alias("attr")
-    )
-    phones = contact_slot_values(contacts, PHONE_SLOTS, ["contactid"], "raw").select(
-        "contactid", F.concat(F.lit("p:"), phone_digits("raw")).alias("attr")
-    )
-    contact_links = (
-        emails.unionByName(phones)
-        .where(F.col("attr").isNotNull())
-        .distinct()
-        .select(contact_node.alias("node"), "attr", F.col("contactid"))
+    keys = [F.concat(F.lit("e:"), email_key(s)) for s in EMAIL_SLOTS] + [
+        F.concat(F.lit("p:"), phone_digits(s)) for s in PHONE_SLOTS
+    ]
+    contact_attrs = (
+        contacts.select("contactid", F.explode(F.array_compact(F.array(*keys))).alias("attr")).distinct()
     )
+    # (contactid, attr) is distinct, so a plain count is the number of contacts using it.
+    shared = contact_attrs.groupBy("attr").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold)
     customer_links = customers.select(
         customer_node.alias("node"),
         F.explode(
-            F.array(F.concat(F.lit("e:"), email_key("EmailAddress")), F.concat(F.lit("p:"), phone_digits("Phone")))
+            F.array_compact(
+                F.array(F.concat(F.lit("e:"), email_key("EmailAddress")), F.concat(F.lit("p:"), phone_digits("Phone")))
+            )
         ).alias("attr"),
-        F.lit(None).cast("string").alias("contactid"),
-    ).where(F.col("attr").isNotNull())
-    links = contact_links.unionByName(customer_links).distinct()
-    usable = (
-        links.groupBy("attr")
-        .agg(F.countDistinct("contactid").alias("contacts"))
-        .where(F.col("contacts") < threshold)
-        .select("attr")
     )
-    return nodes, links.join(usable, "attr", "left_semi").select("node", "attr")
+    links = contact_attrs.select(contact_node.alias("node"), "attr").unionByName(customer_links)
+    return nodes, links.join(shared.select("attr"), "attr", "left_anti").select("node", "attr")
 
 
 def lead_identity_clusters(
