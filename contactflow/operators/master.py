@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from contactflow.session import path_exists
 from contactflow.sources.versioned import latest_version, read_version, write_version
 
 MASTER_COLUMNS = ["contactid", "versionnumber", "modifiedon", "donotphone", "emailaddress1", "telephone1", "source"]
@@ -60,10 +60,9 @@ def current(spark: SparkSession, master_root: str, log_root: str | None = None)
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(log_root).select(*MASTER_COLUMNS)
-    except AnalysisException:
+    if not path_exists(spark, log_root):
         return None
+    return spark.read.parquet(log_root).select(*MASTER_COLUMNS)
 
 
 def compact(spark: SparkSession, master_root: str, log_root: str) -> int:

@@ -103,8 +103,13 @@ def pair_features(pairs: DataFrame, contacts: DataFrame, customers: DataFrame) -
     return j.select(*pairs.columns, *[c.alias(n) for n, c in feats.items()])
 
 
-def train_match_model(labelled: DataFrame, label: str = "is_match") -> PipelineModel:
-    """Logistic regression on FEATURES; ``labelled`` carries the feature columns and ``label``."""
+def train_match_model(labelled: DataFrame, model_path: str, label: str = "is_match") -> PipelineModel:
+    """Logistic regression on FEATURES, saved to ``model_path`` and returned as loaded from there.
+
+    ``labelled`` carries the feature columns and ``label``. Scoring uses the saved model: it
+    is what later runs apply, and unlike the freshly fitted one it holds no training
+    summary tied to the session.
+    """
     data = labelled.withColumn("__label", F.col(label).cast("double"))
     pipeline = Pipeline(
         stages=[
@@ -112,7 +117,8 @@ def train_match_model(labelled: DataFrame, label: str = "is_match") -> PipelineM
             LogisticRegression(featuresCol="__features", labelCol="__label", maxIter=100, regParam=0.01),
         ]
     )
-    return pipeline.fit(data)
+    pipeline.fit(data).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score_pairs(model: PipelineModel, featured: DataFrame, keep: list[str]) -> DataFrame:

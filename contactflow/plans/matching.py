@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contactflow.operators import matching as m
 from contactflow.operators.versions import latest_versions
 from contactflow.plans.leads import flattened_customers
+from contactflow.session import work_dir
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS, RANKED_ATTRIBUTES
 from contactflow.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def lead_match_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_table(spark, source_dir, "match_labels").select("label_id", "contactid", "CustomerID", "is_match")
     featured = m.pair_features(labels, contacts, customers)
     held_out = F.pmod(F.col("label_id"), F.lit(HOLDOUT_MODULUS)) == 0
-    model = m.train_match_model(featured.where(~held_out))
+    model = m.train_match_model(featured.where(~held_out), work_dir(spark, "match_model"))
     scored = m.score_pairs(model, featured.where(held_out), ["label_id"])
     return scored.select("label_id", "score", (F.col("score") >= MATCH_THRESHOLD).alias("predicted"))
 
@@ -45,7 +46,7 @@ def lead_match_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidate contact-customer pairs scored by the model trained on all reviews; likely matches kept."""
     contacts, customers = _profiles(spark, source_dir)
     labels = read_table(spark, source_dir, "match_labels").select("contactid", "CustomerID", "is_match")
-    model = m.train_match_model(m.pair_features(labels, contacts, customers))
+    model = m.train_match_model(m.pair_features(labels, contacts, customers), work_dir(spark, "match_model"))
     latest = _latest(spark, source_dir)
     candidates = (
         m.exact_key_candidates(contacts, customers)

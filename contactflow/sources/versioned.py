@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from contactflow.session import path_exists
 
 VERSION = "version"
 
@@ -28,10 +29,9 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Highest committed version (below ``before`` when given), or None for a new table."""
-    try:
-        versions = spark.read.parquet(root).select(VERSION)
-    except AnalysisException:
+    if not path_exists(spark, root):
         return None
+    versions = spark.read.parquet(root).select(VERSION)
     if before is not None:
         versions = versions.where(F.col(VERSION) < before)
     return versions.agg(F.max(VERSION)).first()[0]

@@ -19,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from contactflow.functions.text import first_usable, stage
 from contactflow.operators import master as master_ops
 from contactflow.operators.pages import explode_records, parse_pages, record_fields
 from contactflow.operators.sequence import with_neighbours
 from contactflow.schemas import CONTACT_PAGES_SCHEMA, EMAIL_SLOTS
+from contactflow.session import path_exists
 
 BATCH = "batch_id"
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
@@ -54,10 +54,9 @@ def _batch_writer(path: str):
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed micro-batch partitions of a foreachBatch table (empty if none yet)."""
-    try:
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH} int")
+    return spark.createDataFrame([], f"{schema}, {BATCH} int")
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

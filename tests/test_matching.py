@@ -70,3 +70,12 @@ def test_similar_names_equal_brute_force(spark):
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_scoring_after_an_observed_write_in_the_same_session(spark, scratch_dir):
+    from pyspark.sql import Observation
+
+    obs = Observation("rows_before_scoring")
+    spark.range(10).observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{scratch_dir}/observed")
+    assert obs.get["n"] == 10
+    assert matching.lead_match_scoring(spark, data_dir("sf0.01")).count() > 0
