@@ -99,3 +99,18 @@ def test_rest_source_raises_when_a_page_cannot_be_fetched(spark, scratch_dir):
     )
     with pytest.raises(Exception):
         pages.collect()
+
+
+def test_json_arrays_missing_and_extra_members(spark, scratch_dir):
+    # made-up records: no telephone fields at all, one member outside the schema
+    folder = os.path.join(scratch_dir, "arrays")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        fh.write('[\n{"contactid": "c1", "donotphone": false, "extra": 1, "emailaddress1": " a@x\\nb "},\n{"contactid": "c2"}\n]\n')
+    with open(os.path.join(folder, "b.json"), "w") as fh:
+        fh.write("[]\n")
+    rows = read_contact_json(spark, folder).orderBy("contactid").collect()
+    assert [r.contactid for r in rows] == ["c1", "c2"]
+    assert rows[0].emailaddress1 == " a@x\nb "
+    assert rows[0].telephone1 is None and rows[1].donotphone is None
+    assert "extra" not in rows[0].asDict()
