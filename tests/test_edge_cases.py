@@ -174,3 +174,19 @@ def test_normalisation_keeps_one_row_per_consenting_record(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     contacts_df = spark.read.parquet(f"{d}/contacts.parquet")
     assert normalize_contacts(contacts_df).count() == contacts_df.where(F.col("donotphone") == F.lit(False)).count()
+
+
+def test_hot_key_rows_are_spread_over_tasks(spark):
+    # made-up keys: one key holds almost all left rows and has three partners on the right
+    left = spark.range(20000).select(F.when(F.col("id") < 19000, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("lk"), F.col("id").alias("lv"))
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("hot", 3), ("19500", 4)], "rk string, rv int")
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"), hot_rows=1000, bucket_rows=1000)
+        hot = joined.where(F.col("lk") == "hot").select(F.spark_partition_id().alias("p"))
+        assert hot.count() == 19000 * 3
+        assert hot.distinct().count() >= 4
+        assert joined.count() == 19000 * 3 + 999 + 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
