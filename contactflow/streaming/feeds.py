@@ -25,7 +25,7 @@ from contactflow.operators import master as master_ops
 from contactflow.operators.pages import explode_records, parse_pages, record_fields
 from contactflow.operators.sequence import with_neighbours
 from contactflow.schemas import CONTACT_PAGES_SCHEMA, EMAIL_SLOTS
-from contactflow.session import path_exists
+from contactflow.session import cut_lineage, path_exists
 
 BATCH = "batch_id"
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
@@ -237,12 +237,21 @@ def current_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.join(newest, ["contactid", BATCH]).select("contactid", "versionnumber", "old_donotphone", "new_donotphone")
 
 
-def enrichment_stream(pages: DataFrame, customers: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Each landed record paired with the customers sharing its e-mail, as it arrives."""
+def customer_emails(customers: DataFrame) -> DataFrame:
+    """(CustomerID, staged e-mail) pairs, checkpointed once so micro-batches read a prepared table."""
+    keys = customers.select("CustomerID", stage("EmailAddress").alias("email")).where(F.col("email").isNotNull())
+    return cut_lineage(keys)
+
+
+def enrichment_stream(pages: DataFrame, known: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each landed record paired with the customers sharing its e-mail, as it arrives.
+
+    ``known`` holds (CustomerID, email) as made by :func:`customer_emails`; keeping it
+    materialised spares every micro-batch from rebuilding the customer list.
+    """
     records = _feed_records(pages, ["fetch_id"]).select(
         "fetch_id", "contactid", "versionnumber", stage(first_usable(EMAIL_SLOTS, None)).alias("email")
     )
-    known = customers.select("CustomerID", stage("EmailAddress").alias("email")).where(F.col("email").isNotNull())
     pairs = records.where(F.col("email").isNotNull()).join(known, "email").select(
         "fetch_id", "contactid", "versionnumber", "CustomerID", "email"
     )

@@ -87,8 +87,8 @@ def stream_consent_change_alerts(spark: SparkSession, source_dir: str) -> DataFr
 def stream_leads_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streamed records matched by e-mail to the flattened customers."""
     root = work_dir(spark, "stream_enrichment")
-    customers = flattened_customers(spark, source_dir)
-    _finish(feeds.enrichment_stream(_pages(spark, source_dir), customers, f"{root}/out", f"{root}/_checkpoint", UNTIL_DONE))
+    known = feeds.customer_emails(flattened_customers(spark, source_dir))
+    _finish(feeds.enrichment_stream(_pages(spark, source_dir), known, f"{root}/out", f"{root}/_checkpoint", UNTIL_DONE))
     return spark.read.parquet(f"{root}/out")
 
 
