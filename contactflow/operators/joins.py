@@ -77,7 +77,7 @@ def hot_keys(
         )
     )
     table = cut_lineage(hot)
-    return table, table.count()
+    return table, 0 if table.isEmpty() else table.count()
 
 
 def full_outer_join_spread(
