@@ -27,7 +27,7 @@ from contactflow.operators.leads import merge_leads
 from contactflow.plans.sqltext import staged
 from contactflow.schemas import LANDED_CONTACT_SCHEMA, SALES_TABLES
 from contactflow.session import work_dir
-from contactflow.sources.files import TIMESTAMP_FORMAT, read_contact_json, read_csv, write_csv
+from contactflow.sources.files import TIMESTAMP_FORMAT, read_contact_json, read_csv, write_csv, write_json_lines
 from contactflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def run_consolidation(
         sales_rows[name] = int(_write_counted(df, p[name], f"snapshot_{name}_{run_id}")["rows"])
 
     landed = contacts.select(*[F.col(f.name) for f in LANDED_CONTACT_SCHEMA.fields])
-    landed.write.mode("overwrite").option("ignoreNullFields", False).json(p["contacts"])
+    write_json_lines(landed, p["contacts"])
     raw = read_contact_json(spark, p["contacts"], LANDED_CONTACT_SCHEMA, multi_line=False)
 
     normalized = normalize_contacts(raw)

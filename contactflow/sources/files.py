@@ -17,6 +17,9 @@ from contactflow.schemas import CONTACT_SCHEMA
 # Timestamp text written to CSV: ISO-8601 with microseconds and a UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# JSON text keeps timestamps to the microsecond, like the Parquet sources.
+_JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -34,7 +37,8 @@ def read_contact_json(
     ``False`` reads JSON Lines, as written by :func:`append_json_lines`. Members outside the
     schema are dropped and fields absent from every record come back as NULL columns.
     """
-    return spark.read.schema(schema).option("multiLine", multi_line).option("mode", "FAILFAST").json(path)
+    reader = spark.read.schema(schema).options(multiLine=multi_line, mode="FAILFAST", **_JSON_OPTIONS)
+    return reader.json(path)
 
 
 def append_json_lines(df: DataFrame, path: str) -> None:
@@ -43,7 +47,12 @@ def append_json_lines(df: DataFrame, path: str) -> None:
     Appending adds new part files and never rewrites earlier ones, so a rerun adds a batch
     instead of corrupting the previous landing.
     """
-    df.write.mode("append").option("ignoreNullFields", False).json(path)
+    write_json_lines(df, path, mode="append")
+
+
+def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write JSON Lines part files (NULL fields as JSON null, timestamps to the microsecond)."""
+    df.write.mode(mode).options(ignoreNullFields=False, **_JSON_OPTIONS).json(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:

@@ -114,3 +114,16 @@ def test_json_arrays_missing_and_extra_members(spark, scratch_dir):
     assert rows[0].emailaddress1 == " a@x\nb "
     assert rows[0].telephone1 is None and rows[1].donotphone is None
     assert "extra" not in rows[0].asDict()
+
+
+def test_json_lines_keep_microseconds(spark, scratch_dir):
+    import datetime as dt
+
+    from contactflow.sources.files import write_json_lines
+
+    ts = dt.datetime(2025, 3, 4, 5, 6, 7, 123456, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([("c1", 7, ts)], "contactid string, versionnumber bigint, modifiedon timestamp")
+    path = os.path.join(scratch_dir, "landed")
+    write_json_lines(df, path)
+    back = read_contact_json(spark, path, LANDED_CONTACT_SCHEMA, multi_line=False).first()
+    assert back.modifiedon.astimezone(dt.timezone.utc) == ts
