@@ -13,7 +13,7 @@ from contactflow.operators import master as master_ops
 from contactflow.operators import versions as version_ops
 from contactflow.operators.contacts import contact_slot_values
 from contactflow.operators.pages import unwrap_records
-from contactflow.plans.sqltext import digits, staged
+from contactflow.plans.sqltext import GOOD_FETCH_SQL, digits, staged
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from contactflow.session import work_dir
 from contactflow.sources.tables import read_table
@@ -176,10 +176,7 @@ FROM db_customer WHERE ModifiedDate > TIMESTAMPTZ '2025-01-01 00:00:00+00'
 """
 
 CONTACT_MASTER_UPSERT_SQL = """
-WITH g AS (SELECT fetch_id, body FROM contact_pages
-  WHERE status_code = 200 AND json_valid(body)
-    AND regexp_matches(body, '^[ \\t\\r\\n]*\\{[\\s\\S]*\\}[ \\t\\r\\n]*$')
-    AND json_type(CASE WHEN json_valid(body) THEN body END, '$.value') = 'ARRAY'),
+WITH g AS (SELECT fetch_id, body FROM contact_pages WHERE """ + GOOD_FETCH_SQL + """),
 f AS (SELECT j.value->>'contactid' AS contactid, CAST(j.value->>'versionnumber' AS BIGINT) AS versionnumber,
         CAST(j.value->>'modifiedon' AS TIMESTAMPTZ) AS modifiedon, CAST(j.value->>'donotphone' AS BOOLEAN) AS donotphone,
         j.value->>'emailaddress1' AS emailaddress1, j.value->>'telephone1' AS telephone1

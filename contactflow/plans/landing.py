@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.operators.pages import explode_records, good_pages, parse_pages, quarantined_pages, record_fields
+from contactflow.plans.sqltext import GOOD_FETCH_SQL
 from contactflow.schemas import RAW_TABLES
 from contactflow.session import work_dir
 from contactflow.sources.tables import read_table
@@ -82,11 +83,7 @@ def landing_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-_GOOD = """
-  status_code = 200 AND json_valid(body)
-  AND regexp_matches(body, '^[ \\t\\r\\n]*\\{[\\s\\S]*\\}[ \\t\\r\\n]*$')
-  AND json_type(CASE WHEN json_valid(body) THEN body END, '$.value') = 'ARRAY'
-"""
+
 
 API_RESPONSE_QUARANTINE_SQL = """
 SELECT fetch_id, request_path, page_no, status_code, fetched_at,
@@ -95,7 +92,7 @@ SELECT fetch_id, request_path, page_no, status_code, fetched_at,
        WHEN json_type(CASE WHEN json_valid(body) THEN body END, '$.value') IS DISTINCT FROM 'ARRAY' THEN 'missing_value'
   END AS reason
 FROM contact_pages
-WHERE NOT (""" + _GOOD + """)
+WHERE NOT (""" + GOOD_FETCH_SQL + """)
 """
 
 _TEXT_FIELDS = [
@@ -112,7 +109,7 @@ _CONTACT_TEXT_AFTER = [
 ]
 
 LAND_CONTACT_PAGES_SQL = (
-    "WITH g AS (SELECT fetch_id, body FROM contact_pages WHERE " + _GOOD + "),\n"
+    "WITH g AS (SELECT fetch_id, body FROM contact_pages WHERE " + GOOD_FETCH_SQL + "),\n"
     "e AS (SELECT g.fetch_id, j.value AS r FROM g, json_each(g.body, '$.value') AS j)\n"
     "SELECT fetch_id, "
     + ", ".join(f"r->>'{c}' AS {c}" for c in _TEXT_FIELDS)
@@ -124,7 +121,7 @@ LAND_CONTACT_PAGES_SQL = (
 )
 
 DEDUP_LANDED_PAGES_SQL = (
-    "WITH g AS (SELECT fetch_id, request_path, fetched_at, body FROM contact_pages WHERE " + _GOOD + "),\n"
+    "WITH g AS (SELECT fetch_id, request_path, fetched_at, body FROM contact_pages WHERE " + GOOD_FETCH_SQL + "),\n"
     "w AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY request_path ORDER BY fetched_at, fetch_id) = 1)\n"
     "SELECT w.fetch_id, w.request_path, j.value->>'contactid' AS contactid,"
     " CAST(j.value->>'versionnumber' AS BIGINT) AS versionnumber FROM w, json_each(w.body, '$.value') AS j"

@@ -6,6 +6,13 @@ from __future__ import annotations
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
+# DuckDB: a fetch is good when its status is 200 and its body is one JSON object whose
+# ``value`` member is an array.
+GOOD_FETCH_SQL = """status_code = 200 AND json_valid(body)
+  AND regexp_matches(body, '^[ \\t\\r\\n]*\\{[\\s\\S]*\\}[ \\t\\r\\n]*$')
+  AND json_type(CASE WHEN json_valid(body) THEN body END, '$.value') = 'ARRAY'"""
+
+
 def staged(expr: str) -> str:
     """DuckDB: text trimmed of code points 0-32 at both ends, '' as NULL."""
     return f"NULLIF(regexp_replace(CAST({expr} AS VARCHAR), '{EDGE_CONTROL}', '', 'g'), '')"

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contactflow.operators import master as master_ops
 from contactflow.plans.landing import LAND_CONTACT_PAGES_SQL
 from contactflow.plans.leads import flattened_customers
-from contactflow.plans.sqltext import FLAT_CUSTOMERS_SQL, staged
+from contactflow.plans.sqltext import FLAT_CUSTOMERS_SQL, GOOD_FETCH_SQL, staged
 from contactflow.session import work_dir
 from contactflow.sources.tables import read_table
 from contactflow.streaming import feeds
@@ -105,13 +105,11 @@ WHERE contactid IS NOT NULL AND versionnumber IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY contactid, versionnumber ORDER BY fetched_at, fetch_id) = 1
 """
 
-_GOOD = """status_code = 200 AND json_valid(body)
-  AND regexp_matches(body, '^[ \\t\\r\\n]*\\{[\\s\\S]*\\}[ \\t\\r\\n]*$')
-  AND json_type(CASE WHEN json_valid(body) THEN body END, '$.value') = 'ARRAY'"""
+
 
 STREAM_HOURLY_FETCH_COUNTS_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, status_code, count(*) AS fetches,
-  CAST(coalesce(sum(CASE WHEN {_GOOD} THEN json_array_length(CASE WHEN json_valid(body) THEN body END, '$.value') ELSE 0 END), 0) AS BIGINT) AS records
+  CAST(coalesce(sum(CASE WHEN {GOOD_FETCH_SQL} THEN json_array_length(CASE WHEN json_valid(body) THEN body END, '$.value') ELSE 0 END), 0) AS BIGINT) AS records
 FROM contact_pages GROUP BY 1, 2
 """
 
