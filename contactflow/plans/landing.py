@@ -83,8 +83,6 @@ def landing_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-
-
 API_RESPONSE_QUARANTINE_SQL = """
 SELECT fetch_id, request_path, page_no, status_code, fetched_at,
   CASE WHEN status_code IS DISTINCT FROM 200 THEN 'http_status'

@@ -106,7 +106,6 @@ QUALIFY row_number() OVER (PARTITION BY contactid, versionnumber ORDER BY fetche
 """
 
 
-
 STREAM_HOURLY_FETCH_COUNTS_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, status_code, count(*) AS fetches,
   CAST(coalesce(sum(CASE WHEN {GOOD_FETCH_SQL} THEN json_array_length(CASE WHEN json_valid(body) THEN body END, '$.value') ELSE 0 END), 0) AS BIGINT) AS records
