@@ -48,3 +48,44 @@ def test_spread_join_equals_plain_full_outer_join(spark, left_keys, right_keys,
     plain = left.join(right, left.lk == right.rk, "full_outer")
     spread = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"), hot_rows=3, bucket_rows=bucket_rows)
     assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
+
+
+TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list("0123456789+-() .@aAbÉé\t\n\x00")), max_size=16),
+)
+
+
+def py_digits(v):
+    if v is None:
+        return None
+    d = "".join(ch for ch in v if "0" <= ch <= "9")
+    if len(d) == 11 and d.startswith("1"):
+        d = d[1:]
+    return d if len(d) >= 7 else None
+
+
+CONTROL = "".join(chr(i) for i in range(33))
+
+
+def py_domain(v):
+    if v is None or "@" not in v:
+        return None
+    d = v.rsplit("@", 1)[1].strip(CONTROL).lower()
+    return d or None
+
+
+def py_email_key(v):
+    if v is None:
+        return None
+    return v.strip(CONTROL).lower() or None
+
+
+@SETTINGS
+@given(st.lists(TEXT, min_size=1, max_size=30))
+def test_keys_match_python(spark, values):
+    from contactflow.functions.keys import email_domain, email_key, phone_digits
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [tuple(r) for r in df.select(phone_digits("v"), email_domain("v"), email_key("v")).collect()]
+    assert got == [(py_digits(v), py_domain(v), py_email_key(v)) for v in values]
