@@ -7,10 +7,11 @@ built-in column functions over the whole text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]+"
 # Characters that prose rarely has.
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -21,7 +22,10 @@ BOILERPLATE = [
     "log in to", "next page", "previous page", "privacy policy", "read more", "share this", "sign up", "skip to content",
     "subscribe to", "terms of service", "terms of use",
 ]
-BOILERPLATE_WORDS = 15
+BOILERPLATE_LENGTH = 80
+# Marks that part the entries of a menu: a line fails with two of them, or with one if it is short.
+NAVIGATION_MARKS = "|»›→•·"
+NAVIGATION = r" [|»›→•·] .* [|»›→•·] |^.{1,60} [|»›→•·] .{1,60}$"
 # Share of the words that a kept document may lose with its failing lines.
 MOST_LOST = 0.3
 
@@ -32,25 +36,26 @@ def _let(value: Column, body) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, SPACE, -1), lambda word: word != "")
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ", -1), "")
 
 
 def _symbols(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
+    return F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
 
 
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of five words that occur twice or more in ``words``."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    windows = lambda hashed: F.transform(starts, lambda start: F.xxhash64(*[F.get(hashed, start + i) for i in range(REPEAT_WINDOW)]))
+    hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
     def covered(windows: Column) -> Column:
-        placed = F.array_sort(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
+        placed = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
 
         def repeated(rows: Column) -> Column:
             same = lambda row, other: F.coalesce(F.get(rows, other)["window"] == row["window"], F.lit(False))
             twice = F.filter(rows, lambda row, i: same(row, i - 1) | same(row, i + 1))
-            places = F.array_sort(F.transform(twice, lambda row: row["at"]))
+            places = F.sort_array(F.transform(twice, lambda row: row["at"]))
             return _let(places, lambda at: F.aggregate(
                 F.transform(at, lambda place, i: F.least(F.coalesce(F.get(at, i + 1) - place, F.lit(REPEAT_WINDOW)), F.lit(REPEAT_WINDOW))),
                 F.lit(0), lambda total, width: total + width,
@@ -62,16 +67,17 @@ def _repeated_words(words: Column) -> Column:
 
 
 def failing_line(line: Column) -> Column:
-    """Whether a line is decoration, shouting, stutter, navigation or boilerplate. Blank lines pass."""
-    words = F.size(_words(line))
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]", ""))
-    capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]", ""))
-    punctuation = 10 * _symbols(line) > 4 * words
-    shouting = (letters >= 20) & (10 * capitals > 7 * letters) | line.rlike(r"!!.*!!.*!!")
-    stutter = line.rlike(r"(?:^|[\x20\t])(\S{1,100})(?:[\x20\t]+\1){4}(?:[\x20\t]|$)")
-    navigation = line.rlike(r"[^|]\|[^|]+\||^\s*[^|]{1,60}\s\|\s[^|]{1,60}$|(?:[»›→•·][^»›→•·]*){3}")
-    boilerplate = (words <= BOILERPLATE_WORDS) & line.rlike("(?i)" + "|".join(BOILERPLATE))
-    return (words > 0) & (punctuation | shouting | stutter | navigation | boilerplate)
+    """Whether a line is decoration, shouting, navigation or boilerplate. Blank lines pass.
+
+    Cheap tests come first, so that prose lines meet few regular expressions.
+    """
+    gaps = F.length(F.regexp_replace(line, r"[^\x20\x09]+", "")) + 1
+    punctuation = line.rlike(f"[{SYMBOLS}]") & (10 * _symbols(line) > 4 * gaps)
+    shouting = (F.upper(line) == line) & (F.lower(line) != line) & (F.length(line) >= 20) | line.contains("!! ") & line.rlike(r"!!.*!!.*!!")
+    separators = [line.contains(f" {mark} ") for mark in NAVIGATION_MARKS]
+    navigation = reduce(Column.__or__, separators) & line.rlike(NAVIGATION)
+    boilerplate = (F.length(line) <= BOILERPLATE_LENGTH) & line.rlike("(?i)" + "|".join(BOILERPLATE))
+    return punctuation | shouting | navigation | boilerplate
 
 
 def judge_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -87,10 +93,11 @@ def judge_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     cleaned = F.array_join(F.filter(F.split(F.col(text_column), "\n", -1), lambda line: ~failing_line(line)), "\n")
     counted = F.struct(
-        F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
         _symbols(text).cast("long").alias("n_symbols"),
         _let(lines, lambda lined: F.size(lined) - F.size(F.array_distinct(lined))).cast("long").alias("n_dup_lines"),
-        _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).cast("long").alias("n_repeat_words"))).alias("w"),
+        _let(words, lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), _repeated_words(w).cast("long").alias("n_repeat_words"),
+        )).alias("w"),
         _let(cleaned, lambda c: F.struct(c.alias("text"), F.size(_words(F.coalesce(c, F.lit("")))).cast("long").alias("n_words"))).alias("clean"),
     )
 
@@ -98,7 +105,7 @@ def judge_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
         total, repeated = q["w"]["n_words"], q["w"]["n_repeat_words"]
         failed = (total < 10) | (100 * repeated > 20 * total)
         return F.struct(
-            total.alias("n_words"), q["word_chars"], q["n_symbols"], q["n_dup_lines"], repeated.alias("n_repeat_words"),
+            total.alias("n_words"), q["w"]["word_chars"], q["n_symbols"], q["n_dup_lines"], repeated.alias("n_repeat_words"),
             failed.alias("base_failed"), q["clean"]["text"].alias("clean_text"), q["clean"]["n_words"].alias("clean_words"),
             (~failed & (total - q["clean"]["n_words"] <= MOST_LOST * total)).alias("kept"),
         )
