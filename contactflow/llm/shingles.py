@@ -39,10 +39,10 @@ def shingle_set(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """One parity bit per position; each shingle flips the bit that its hash names.
 
-    The sketch has about as many bits as the set has members. Sketches of two sets differ in
+    The sketch has at least four bits for each member of the set. Sketches of two sets differ in
     at most as many bits as there are shingles in only one of the sets.
     """
-    bits = max(_SMALLEST_SKETCH_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else _SMALLEST_SKETCH_BITS
+    bits = max(_SMALLEST_SKETCH_BITS, 1 << (4 * len(shingles)).bit_length())
     flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
 
