@@ -31,7 +31,7 @@ def full_name(first: str | Column, last: str | Column) -> Column:
 def _one_deletion(n: Column) -> Column:
     return F.transform(
         F.sequence(F.lit(0), F.length(n)),
-        lambda i: F.concat(F.substring(n, F.lit(1), i), F.substring(n, i + 2, F.lit(1 << 20))),
+        lambda i: F.concat(F.substring(n, F.lit(1), i), F.substring(n, i + 2, F.length(n))),
     )
 
 

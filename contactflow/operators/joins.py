@@ -1,22 +1,9 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""A full outer join that stays balanced when one key holds a large share of the rows.
 
-A plain shuffle join sends every row of a key to one task. The lead list joins on
-e-mail, and one shared front-desk mailbox can hold a tenth of all contacts, while
-NULL keys (which never match) would all hash to a single partition too. Adaptive
-execution can split skewed partitions of inner joins but not of full outer joins, so
-the full outer join here spreads the work itself:
-
-1. Per-key row counts of both sides (a partial aggregation, so only one row per key
-   and map task crosses the shuffle) find the hot keys. At most ``max_hot_keys`` of
-   them are kept, which bounds the lookup table that is checkpointed and broadcast;
-   any further heavy keys simply take the ordinary path, so the result stays exact.
-2. Rows of a hot key are spread over a grid of buckets: a left row goes to one row of
-   the grid and is copied to every column, a right row to one column and is copied to
-   every row. Each left-right pair meets in exactly one cell.
-3. Rows with a NULL key get a side-specific salt that can never equal the other side's,
-   so they are spread over all tasks and come out unmatched.
-4. One full outer join runs on (key, salt, grid row, grid column). Copies of rows of a
-   key that has partners on both sides but found none in their cell are dropped.
+Adaptive execution splits the hot partitions of inner and anti joins, but not those of full outer
+joins. The join is therefore built from three that it can split: the matching pairs, the left rows
+without a partner and the right rows without one. Each joins on the key and its hash; that
+combination is shuffled afresh, and only a fresh shuffle can be split.
 """
 
 from __future__ import annotations
@@ -24,71 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.session import cut_lineage
-
-# A key is hot once one side holds this many rows for it.
-HOT_KEY_ROWS = 10_000
-# Rows of one side per grid bucket of a hot key.
-BUCKET_ROWS = 10_000
-# Most hot keys routed through the grid; the table of them is broadcast.
-MAX_HOT_KEYS = 100_000
-# Range of the salts that spread NULL keys over tasks.
-NULL_SALT_RANGE = 1 << 20
-
-_K, _S, _I, _J, _HM = "__jk", "__js", "__ji", "__jj", "__jhm"
-
+_KEY = ["__join_key", "__join_hash"]
 
-def _row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
 
+def _keyed(df: DataFrame, key: Column) -> DataFrame:
+    return df.withColumn(_KEY[0], key.cast("string")).withColumn(_KEY[1], F.xxhash64(_KEY[0]))
 
-def hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: Column,
-    right_key: Column,
-    hot_rows: int = HOT_KEY_ROWS,
-    bucket_rows: int = BUCKET_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> tuple[DataFrame, int]:
-    """Hot keys with their number of grid buckets per side, and how many there are.
 
-    The table (``__jk``, ``lb``, ``rb``; 0 buckets for a side without rows of the key) holds
-    at most ``max_hot_keys`` rows, the heaviest keys. It is checkpointed to the shared
-    checkpoint folder, so it is computed once and later read by the JVM alone.
-    """
-    lc = left.select(left_key.cast("string").alias(_K)).where(F.col(_K).isNotNull()).groupBy(_K).agg(
-        F.count(F.lit(1)).alias("lc")
-    )
-    rc = right.select(right_key.cast("string").alias(_K)).where(F.col(_K).isNotNull()).groupBy(_K).agg(
-        F.count(F.lit(1)).alias("rc")
-    )
-    counts = lc.join(rc, _K, "full_outer").select(
-        _K, F.coalesce("lc", F.lit(0)).alias("lc"), F.coalesce("rc", F.lit(0)).alias("rc")
-    )
-    hot = (
-        counts.where((F.col("lc") >= hot_rows) | (F.col("rc") >= hot_rows))
-        .orderBy(F.desc(F.col("lc") + F.col("rc")), F.asc(_K))
-        .limit(max_hot_keys)
-        .select(
-            _K,
-            F.ceil(F.col("lc") / F.lit(bucket_rows)).cast("int").alias("lb"),
-            F.ceil(F.col("rc") / F.lit(bucket_rows)).cast("int").alias("rb"),
-        )
-    )
-    table = cut_lineage(hot)
-    return table, 0 if table.isEmpty() else table.count()
+def _distinct_keys(keyed: DataFrame) -> DataFrame:
+    """The keys once each. The hash is added last, so the join has to shuffle them anew."""
+    return _keyed(keyed.select(_KEY[0]).distinct(), F.col(_KEY[0])).select(*_KEY)
 
 
-def full_outer_join_spread(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: Column,
-    right_key: Column,
-    hot_rows: int = HOT_KEY_ROWS,
-    bucket_rows: int = BUCKET_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
+def full_outer_join_spread(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """Full outer join of ``left`` and ``right`` on ``left_key = right_key``.
 
     Same rows as ``left.join(right, left_key == right_key, 'full_outer')``: every matching
@@ -98,69 +33,10 @@ def full_outer_join_spread(
     overlap = {c.lower() for c in left.columns} & {c.lower() for c in right.columns}
     if overlap:
         raise ValueError(f"column names occur on both sides: {sorted(overlap)}")
-    table, n_hot = hot_keys(left, right, left_key, right_key, hot_rows, bucket_rows, max_hot_keys)
-    hot = n_hot > 0
-
-    lcols, rcols = left.columns, right.columns
-    lk = left_key.cast("string")
-    rk = right_key.cast("string")
-    lhash = _row_hash(left)
-    rhash = _row_hash(right)
-    left = left.select("*", lk.alias(_K), lhash.alias("__jh"))
-    right = right.select("*", rk.alias(_K), rhash.alias("__jh"))
-
-    if hot:
-        left = left.join(F.broadcast(table), _K, "left")
-        right = right.join(F.broadcast(table), _K, "left")
-        lb, rb = F.coalesce("lb", F.lit(1)), F.coalesce("rb", F.lit(1))
-        both = F.coalesce((F.col("lb") > 0) & (F.col("rb") > 0), F.lit(False))
-        left = left.select(
-            *lcols,
-            _K,
-            "__jh",
-            both.alias(_HM + "_l"),
-            F.when(both, F.pmod("__jh", lb)).otherwise(F.pmod("__jh", F.greatest(lb, F.lit(1)))).alias(_I),
-            F.explode(F.when(both, F.sequence(F.lit(0), rb - 1)).otherwise(F.array(F.lit(0)))).alias(_J),
-        )
-        right = right.select(
-            *rcols,
-            _K,
-            "__jh",
-            both.alias(_HM + "_r"),
-            F.explode(F.when(both, F.sequence(F.lit(0), lb - 1)).otherwise(F.array(F.lit(0)))).alias(_I),
-            F.when(both, F.pmod("__jh", rb)).otherwise(F.pmod("__jh", F.greatest(rb, F.lit(1)))).alias(_J),
-        )
-    else:
-        left = left.select(*lcols, _K, "__jh", F.lit(False).alias(_HM + "_l"), F.lit(0).alias(_I), F.lit(0).alias(_J))
-        right = right.select(*rcols, _K, "__jh", F.lit(False).alias(_HM + "_r"), F.lit(0).alias(_I), F.lit(0).alias(_J))
-
-    null_l = F.col(_K).isNull()
-    left = left.select(
-        *lcols,
-        F.coalesce(F.col(_K), F.lit("")).alias(_K + "_l"),
-        F.when(null_l, -1 - F.pmod("__jh", F.lit(NULL_SALT_RANGE))).otherwise(F.lit(0)).alias(_S + "_l"),
-        F.col(_I).alias(_I + "_l"),
-        F.col(_J).alias(_J + "_l"),
-        _HM + "_l",
-    )
-    right = right.select(
-        *rcols,
-        F.coalesce(F.col(_K), F.lit("")).alias(_K + "_r"),
-        F.when(F.col(_K).isNull(), 1 + F.pmod("__jh", F.lit(NULL_SALT_RANGE))).otherwise(F.lit(0)).alias(_S + "_r"),
-        F.col(_I).alias(_I + "_r"),
-        F.col(_J).alias(_J + "_r"),
-        _HM + "_r",
-    )
-    cond = (
-        (F.col(_K + "_l") == F.col(_K + "_r"))
-        & (F.col(_S + "_l") == F.col(_S + "_r"))
-        & (F.col(_I + "_l") == F.col(_I + "_r"))
-        & (F.col(_J + "_l") == F.col(_J + "_r"))
-    )
-    joined = left.join(right, cond, "full_outer")
-    if hot:
-        # A copy of a hot row that met no partner in its cell has partners in another cell.
-        lone_left = F.col(_K + "_r").isNull() & F.coalesce(F.col(_HM + "_l"), F.lit(False))
-        lone_right = F.col(_K + "_l").isNull() & F.coalesce(F.col(_HM + "_r"), F.lit(False))
-        joined = joined.where(~(lone_left | lone_right))
-    return joined.select(*lcols, *rcols)
+    columns = [*left.columns, *right.columns]
+    left, right = _keyed(left, left_key), _keyed(right, right_key)
+    pairs = left.join(right, _KEY).select(*columns)
+    lone_left = left.join(_distinct_keys(right), _KEY, "left_anti").drop(*_KEY)
+    lone_right = right.join(_distinct_keys(left), _KEY, "left_anti").drop(*_KEY)
+    lone = lone_left.unionByName(lone_right, allowMissingColumns=True)
+    return pairs.unionByName(lone).select(*columns)

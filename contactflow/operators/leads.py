@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contactflow.functions.text import stage
 from contactflow.operators.customers import stage_strings
-from contactflow.operators.joins import BUCKET_ROWS, HOT_KEY_ROWS, full_outer_join_spread
+from contactflow.operators.joins import full_outer_join_spread
 from contactflow.schemas import CONTACT_PREFIX, MERGED_LEAD_COLUMNS, SALES_PREFIX
 
 
@@ -22,13 +22,7 @@ def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(prefix + c) for c in df.columns])
 
 
-def merge_leads(
-    contacts: DataFrame,
-    customers: DataFrame,
-    case_insensitive: bool = False,
-    hot_rows: int = HOT_KEY_ROWS,
-    bucket_rows: int = BUCKET_ROWS,
-) -> DataFrame:
+def merge_leads(contacts: DataFrame, customers: DataFrame, case_insensitive: bool = False) -> DataFrame:
     """Normalised contacts and flattened customers side by side where e-mails are equal.
 
     Both lists are staged first (text trimmed of code points 0-32, '' as NULL). Matching is
@@ -41,7 +35,7 @@ def merge_leads(
     lk, rk = F.col(CONTACT_PREFIX + "emailaddress"), F.col(SALES_PREFIX + "EmailAddress")
     if case_insensitive:
         lk, rk = F.lower(lk), F.lower(rk)
-    merged = full_outer_join_spread(left, right, lk, rk, hot_rows=hot_rows, bucket_rows=bucket_rows)
+    merged = full_outer_join_spread(left, right, lk, rk)
     return merged.select(*MERGED_LEAD_COLUMNS)
 
 

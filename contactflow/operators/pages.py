@@ -25,7 +25,10 @@ _JSON_SPACE = " \t\r\n"
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``records`` (the value array, or NULL) and ``reason`` (NULL when good)."""
-    v = F.try_parse_json("body")
+    # The parser stops after the first value. As one of two members, the body must be one value and no more.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    members = F.try_variant_get(wrapped, "$", "array<variant>")
+    v = F.when((F.size(members) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == "end"), members[0])
     text = F.trim(F.col("body"), F.lit(_JSON_SPACE))
     is_object = v.isNotNull() & text.startswith("{") & text.endswith("}")
     records = F.try_variant_get(v, "$.value", "array<variant>")

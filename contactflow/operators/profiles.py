@@ -45,8 +45,8 @@ def slot_usage(df: DataFrame) -> DataFrame:
 
 # Whole-value patterns of the creation-time text formats.
 CREATEDON_FORMATS = {
-    "iso": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$",
-    "us": r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$",
+    "iso": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z",
+    "us": r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z",
 }
 
 

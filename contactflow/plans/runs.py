@@ -27,7 +27,7 @@ from contactflow.operators.leads import merge_leads
 from contactflow.plans.sqltext import staged
 from contactflow.schemas import LANDED_CONTACT_SCHEMA, SALES_TABLES
 from contactflow.session import work_dir
-from contactflow.sources.files import TIMESTAMP_FORMAT, read_contact_json, read_csv, write_csv, write_json_lines
+from contactflow.sources.files import TIMESTAMP_FORMAT, read_contact_json, read_csv, run_folder, write_csv, write_json_lines
 from contactflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -64,12 +64,12 @@ class RunReport:
 
 def run_paths(storage_root: str, run_id: str) -> dict[str, str]:
     root = storage_root.rstrip("/")
-    paths = {name: f"{root}/raw/salesLT/{run_id}-{name}" for name in SALES_TABLES}
+    paths = {name: run_folder(f"{root}/raw/salesLT", run_id, name) for name in SALES_TABLES}
     paths.update(
-        contacts=f"{root}/raw/donation/{run_id}-contacts",
-        donations=f"{root}/transformation/{run_id}-donations",
-        sales=f"{root}/transformation/{run_id}-sales",
-        leads=f"{root}/merged/{run_id}-leads",
+        contacts=run_folder(f"{root}/raw/donation", run_id, "contacts"),
+        donations=run_folder(f"{root}/transformation", run_id, "donations"),
+        sales=run_folder(f"{root}/transformation", run_id, "sales"),
+        leads=run_folder(f"{root}/merged", run_id, "leads"),
     )
     return paths
 
@@ -124,7 +124,7 @@ def consolidate_leads_run(spark: SparkSession, source_dir: str, run_id: str = "1
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, run_id: str) -> DataFrame:
     """Copy each table to ``{target_root}/{run_id}-{name}`` as CSV; one row of counts per table."""
     counts = [
-        (name, int(_write_counted(df, f"{target_root}/{run_id}-{name}", f"copy_{name}_{run_id}")["rows"]))
+        (name, int(_write_counted(df, run_folder(target_root, run_id, name), f"copy_{name}_{run_id}")["rows"]))
         for name, df in tables.items()
     ]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -7,6 +7,8 @@ trip exact (RFC-4180 quoting, multi-line records, microsecond timestamps with of
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,11 @@ _CSV_OPTIONS = {
 }
 
 
+def run_folder(root: str, run_id: str, name: str) -> str:
+    """Folder of one output of a run. Run ids are opaque, so characters with a meaning in paths are encoded."""
+    return f"{root.rstrip('/')}/{quote(run_id, safe='')}-{name}"
+
+
 def read_contact_json(
     spark: SparkSession, path: str, schema: T.StructType = CONTACT_SCHEMA, multi_line: bool = True
 ) -> DataFrame:
@@ -69,7 +76,7 @@ def read_csv(
     trimmed of code points 0-32 and '' becomes NULL, which is the text a staging round
     trip promises whatever the writer did.
     """
-    reader = spark.read.options(header=header, multiLine=True, pathGlobFilter="*.csv", **_CSV_OPTIONS)
+    reader = spark.read.options(header=header, multiLine=True, lineSep="\n", pathGlobFilter="*.csv", **_CSV_OPTIONS)
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
     df = reader.csv(path)

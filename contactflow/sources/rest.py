@@ -62,8 +62,7 @@ class HttpTransport:
         if self._token is None:
             o = self.options
             form = {"grant_type": "client_credentials", "client_id": o["client_id"], "client_secret": o["client_secret"]}
-            if o.get("scope"):
-                form["scope"] = o["scope"]
+            form |= {name: o[name] for name in ("scope", "resource") if o.get(name)}
             self._token = self._post_form(o["token_url"], form)["access_token"]
         return self._token
 
@@ -114,7 +113,7 @@ class ContactApiReader(DataSourceReader):
         for offset, path in enumerate(partition.paths):
             page_no = partition.first_page + offset
             status, body = transport.get(path, page_no)
-            yield (run * 1_000_000 + page_no, path, page_no, _now(), status, body)
+            yield ((run << 32) + page_no, path, page_no, _now(), status, body)
 
 
 class ContactApiDataSource(DataSource):

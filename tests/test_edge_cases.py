@@ -147,7 +147,7 @@ def test_hot_key_grid_equals_plain_join(spark):
         "rk string, rv int",
     )
     plain = left.join(right, left.lk == right.rk, "full_outer")
-    spread = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"), hot_rows=5, bucket_rows=3)
+    spread = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"))
     assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
 
 
@@ -176,17 +176,27 @@ def test_normalisation_keeps_one_row_per_consenting_record(spark):
     assert normalize_contacts(contacts_df).count() == contacts_df.where(F.col("donotphone") == F.lit(False)).count()
 
 
-def test_hot_key_rows_are_spread_over_tasks(spark):
-    # made-up keys: one key holds almost all left rows and has three partners on the right
-    left = spark.range(20000).select(F.when(F.col("id") < 19000, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("lk"), F.col("id").alias("lv"))
-    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("hot", 3), ("19500", 4)], "rk string, rv int")
-    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_hot_keys_are_split_in_all_three_joins(spark, scratch_dir):
+    # made-up keys: on either side one key with a partner and one without hold most rows
+    def hot(side, n):
+        keys = F.when(F.col("id") % 3 == 0, F.lit("shared")).when(F.col("id") % 3 == 1, F.lit(side)).otherwise(F.col("id").cast("string"))
+        spark.range(0, n, 1, 16).select(keys.alias(side + "k"), F.col("id").alias(side + "v")).write.parquet(f"{scratch_dir}/{side}")
+        return spark.read.parquet(f"{scratch_dir}/{side}")
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.files.maxPartitionBytes": "32k", "spark.sql.shuffle.partitions": "50",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        joined = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"), hot_rows=1000, bucket_rows=1000)
-        hot = joined.where(F.col("lk") == "hot").select(F.spark_partition_id().alias("p"))
-        assert hot.count() == 19000 * 3
-        assert hot.distinct().count() >= 4
-        assert joined.count() == 19000 * 3 + 999 + 1
+        joined = full_outer_join_spread(hot("l", 9000), hot("r", 3000), F.col("lk"), F.col("rk"))
+        assert len(joined.collect()) == 3000 * 1000 + 1000 + 3000 + 2000 + 1000
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("SortMergeJoin(skew=true)") == 3
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+

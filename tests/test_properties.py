@@ -40,13 +40,12 @@ KEY = st.one_of(st.none(), st.sampled_from(["h", "k1", "k2", "k3", "Null"]))
 @given(
     st.lists(KEY, min_size=0, max_size=40),
     st.lists(KEY, min_size=0, max_size=40),
-    st.integers(min_value=1, max_value=4),
 )
-def test_spread_join_equals_plain_full_outer_join(spark, left_keys, right_keys, bucket_rows):
+def test_spread_join_equals_plain_full_outer_join(spark, left_keys, right_keys):
     left = spark.createDataFrame([(k, i) for i, k in enumerate(left_keys)], "lk string, lv int")
     right = spark.createDataFrame([(k, i) for i, k in enumerate(right_keys)], "rk string, rv int")
     plain = left.join(right, left.lk == right.rk, "full_outer")
-    spread = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"), hot_rows=3, bucket_rows=bucket_rows)
+    spread = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"))
     assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
 
 

@@ -127,3 +127,24 @@ def test_json_lines_keep_microseconds(spark, scratch_dir):
     write_json_lines(df, path)
     back = read_contact_json(spark, path, LANDED_CONTACT_SCHEMA, multi_line=False).first()
     assert back.modifiedon.astimezone(dt.timezone.utc) == ts
+
+
+def test_run_folders_keep_opaque_ids_apart(spark, scratch_dir):
+    from contactflow.sources.files import read_csv, run_folder, write_csv
+
+    ids = ["2025-01-01T00:00:00", "a*", "ab", "x/y", "%2A"]
+    for i, run_id in enumerate(ids):
+        write_csv(spark.createDataFrame([(f"{i}\r1", "x")], "a string, b string"), run_folder(scratch_dir, run_id, "t"))
+    for i, run_id in enumerate(ids):
+        back = read_csv(spark, run_folder(scratch_dir, run_id, "t"), staged=False)
+        assert [tuple(r) for r in back.collect()] == [(f"{i}\r1", "x")]
+
+
+def test_only_one_json_object_is_a_good_body(spark):
+    from contactflow.operators.pages import parse_pages
+
+    # made-up response bodies
+    bodies = {'{"value":[]}': None, ' {"value":[]}\n': None, '{"value":[]}{"value":[]}': "malformed_json", '{"value":[]} junk }': "malformed_json",
+              '{"value":[]}]': "malformed_json", '{"value":[]},{"value":[]}': "malformed_json", '[1]': "malformed_json", '{"a":1}': "missing_value"}
+    pages = spark.createDataFrame([(b, 200) for b in bodies], "body string, status_code int")
+    assert {r.body: r.reason for r in parse_pages(pages).collect()} == bodies
