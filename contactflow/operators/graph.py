@@ -19,17 +19,29 @@ label in it.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.session import cut_lineage
 
-MAX_ROUNDS = 64
 # Rounds between writes of the edge set to the checkpoint folder.
 CHECKPOINT_EVERY = 1
 
 
+def join_splitting(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` so that adaptive execution can spread a frequent key over many tasks.
+
+    Spark splits only partitions that come straight from a shuffle. A table joined to its own
+    aggregate would keep the aggregate's partitioning; the key's hash as a second join column
+    makes both sides shuffle anew.
+    """
+    hashed = F.xxhash64(key).alias("__hash")
+    return left.select("*", hashed).join(right.select("*", hashed), [key, "__hash"], how).drop("__hash")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -38,14 +50,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the smallest vertex of u's neighbourhood."""
     nbrs = _both_ways(edges)
     m = nbrs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return nbrs.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    larger = nbrs.where(F.col("v") > F.col("u"))
+    return join_splitting(larger, m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
     m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    linked = oriented.join(m, "u")
+    linked = join_splitting(oriented, m, "u")
     return (
         linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
         .unionByName(m.select("u", F.col("m").alias("v")))
@@ -60,7 +73,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row[0], row[1])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges`` (columns ``u``, ``v``).
 
     ``component`` is the smallest vertex label of the vertex's component. Each round's
@@ -71,7 +84,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpo
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct()
     )
     before = _fingerprint(current)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         nxt = _small_star(_large_star(current))
         nxt = cut_lineage(nxt) if round_no % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
         after = _fingerprint(nxt)
@@ -80,8 +93,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpo
         if after == before:
             break
         before = after
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     nbrs = _both_ways(current)
     labels = nbrs.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("vertex"), F.least("u", "m").alias("component"))
     singletons = edges.select(F.col("u").alias("vertex")).unionByName(edges.select(F.col("v").alias("vertex")))
@@ -89,7 +100,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpo
     return labels.unionByName(singletons)
 
 
-def cluster_records(records: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def cluster_records(records: DataFrame, links: DataFrame) -> DataFrame:
     """Cluster ``records`` (column ``node``) linked through shared ``links`` (``node``, ``attr``).
 
     Each attribute's records are first tied to the smallest of them (a star of n-1 edges
@@ -97,11 +108,12 @@ def cluster_records(records: DataFrame, links: DataFrame, max_rounds: int = MAX_
     attribute vertices and no pairs. Returns ``(node, cluster)`` for every record,
     ``cluster`` being the smallest node of its component; singletons are their own cluster.
     """
+    links = cut_lineage(links)
     roots = links.groupBy("attr").agg(F.min("node").alias("root"))
-    edges = links.join(roots, "attr").where(F.col("node") != F.col("root")).select(
+    edges = join_splitting(links, roots, "attr").where(F.col("node") != F.col("root")).select(
         F.col("node").alias("u"), F.col("root").alias("v")
     )
-    comps = connected_components(edges, max_rounds)
+    comps = connected_components(edges)
     return (
         records.select("node")
         .distinct()

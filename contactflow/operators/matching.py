@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from contactflow.functions.keys import email_key, name_key, phone_digits
 from contactflow.functions.names import deletion_keys, fold, full_name
 from contactflow.functions.text import first_usable
+from contactflow.operators.graph import join_splitting
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS, RANKED_ATTRIBUTES
 
+# An e-mail or phone used by this many contacts counts as shared.
+SHARED_KEY_CONTACTS = 5
+
 FEATURES = [
     "first_eq",
     "first_sim",
@@ -128,16 +132,22 @@ def score_pairs(model: PipelineModel, featured: DataFrame, keep: list[str]) -> D
 
 
 def exact_key_candidates(contacts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every contact-customer pair sharing an e-mail key or phone digits.
+    """Contact-customer pairs sharing a personal e-mail key or phone digits.
 
-    Each side is reduced to distinct (id, key) first; a key shared by many contacts and
-    few customers is an inner-join skew that adaptive execution splits at run time.
+    A key that ``SHARED_KEY_CONTACTS`` or more contacts use, such as a front desk's mailbox,
+    says little about a person. It proposes a pair only if the names agree too, so the number of
+    pairs grows with the records and not with the square of a key's users.
     """
 
     def keyed(c_col, s_col):
-        c = contacts.select("contactid", F.explode(c_col).alias("k")).distinct()
-        s = customers.select("CustomerID", F.col(s_col).alias("k")).where(F.col("k").isNotNull()).distinct()
-        return c.join(s, "k").select("contactid", "CustomerID")
+        names = [F.col("c_first").alias("first"), F.col("c_last").alias("last")]
+        c = contacts.select("contactid", *names, F.explode(c_col).alias("k")).distinct()
+        s = customers.select("CustomerID", F.col("s_first").alias("first"), F.col("s_last").alias("last"), F.col(s_col).alias("k"))
+        s = s.where(F.col("k").isNotNull()).distinct()
+        shared = c.groupBy("k").agg(F.countDistinct("contactid").alias("users")).where(F.col("users") >= SHARED_KEY_CONTACTS)
+        personal = join_splitting(c, shared, "k", "left_anti").join(s.select("CustomerID", "k"), "k")
+        same_name = join_splitting(c, shared, "k", "left_semi").join(s, ["k", "first", "last"])
+        return personal.select("contactid", "CustomerID").unionByName(same_name.select("contactid", "CustomerID"))
 
     return keyed("c_emails", "s_email").unionByName(keyed("c_phones", "s_phone"))
 

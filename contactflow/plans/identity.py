@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.keys import email_key, phone_digits
-from contactflow.operators.graph import cluster_records
+from contactflow.operators.graph import cluster_records, join_splitting
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from contactflow.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def _identity_links(spark: SparkSession, source_dir: str, threshold: int) -> tup
         ).alias("attr"),
     )
     links = contact_attrs.select(contact_node.alias("node"), "attr").unionByName(customer_links)
-    return nodes, links.join(shared.select("attr"), "attr", "left_anti").select("node", "attr")
+    return nodes, join_splitting(links, shared.select("attr"), "attr", "left_anti").select("node", "attr")
 
 
 def lead_identity_clusters(

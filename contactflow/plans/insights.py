@@ -17,6 +17,9 @@ from contactflow.sources.tables import read_table
 SHARED_MAILBOX_CONTACTS = 5
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
+COPY_BLOCK = 10_000
+# Steps in which the sampled fraction is set.
+DRAWS = 1_000_000_000
 QUANTILES = [0.5, 0.9, 0.99]
 # Relative accuracy of percentile_approx: rank error at most 1/QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -118,13 +121,18 @@ def stratified_contact_sample(
     """A reproducible Bernoulli sample of consenting contact rows, the same fraction in every country.
 
     With one fraction for all strata, keeping each row independently with that probability
-    samples every country at that rate, so no per-country pass is needed.
+    samples every country at that rate, so no per-country pass is needed. The draw depends on a
+    row's values, the number of its copy and the seed alone, not on how files or partitions are cut.
     """
-    return (
-        normalized_contacts(spark, source_dir)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .select("contactid", "emailaddress", "phone", "country")
-    )
+    columns = ["contactid", "emailaddress", "phone", "country"]
+    groups = normalized_contacts(spark, source_dir).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Copies are numbered in blocks, so that no array grows with the number of equal rows.
+    last_block = F.floor((F.col("copies") - 1) / COPY_BLOCK)
+    blocks = groups.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("block"))
+    first = F.col("block") * COPY_BLOCK + 1
+    copies = blocks.select(*columns, F.explode(F.sequence(first, F.least(first + COPY_BLOCK - 1, "copies"))).alias("copy"))
+    draw = F.pmod(F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in columns], "copy", F.lit(seed)), F.lit(DRAWS))
+    return copies.where(draw < F.lit(int(fraction * DRAWS))).select(*columns)
 
 
 def phone_digit_matches(spark: SparkSession, source_dir: str) -> DataFrame:

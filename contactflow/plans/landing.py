@@ -21,22 +21,22 @@ LANDING_BATCH = "landing_batch"
 def land_pages(spark: SparkSession, pages: DataFrame, landing: str, quarantine: str) -> DataFrame:
     """Append the records of good fetches to ``landing`` and failed fetches to ``quarantine``.
 
-    Each call adds a new ``landing_batch=<id>`` partition to both folders (append mode), so
-    a rerun adds a batch and never rewrites an earlier one. Returns the landed batch read
-    back. The parsed responses are kept for the two writes so bodies are parsed once.
+    Each call adds a new ``landing_batch=<id>`` partition to both folders, so a rerun adds a
+    batch and never rewrites an earlier one. A batch without rows still leaves a readable,
+    empty partition. Returns the landed batch read back. The parsed responses are kept for the two writes so bodies are parsed once.
     """
     batch = uuid.uuid4().hex
     parsed = parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = explode_records(parsed, ["fetch_id"]).select("fetch_id", *record_fields(F.col("__r")))
-        records.withColumn(LANDING_BATCH, F.lit(batch)).write.mode("append").partitionBy(LANDING_BATCH).parquet(landing)
+        records.write.parquet(f"{landing}/{LANDING_BATCH}={batch}")
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "fetch_id", "request_path", "page_no", "status_code", "fetched_at", "reason"
         )
-        bad.withColumn(LANDING_BATCH, F.lit(batch)).write.mode("append").partitionBy(LANDING_BATCH).parquet(quarantine)
+        bad.write.parquet(f"{quarantine}/{LANDING_BATCH}={batch}")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(landing).where(F.col(LANDING_BATCH) == batch).drop(LANDING_BATCH)
+    return spark.read.parquet(f"{landing}/{LANDING_BATCH}={batch}")
 
 
 def land_contact_pages(spark: SparkSession, source_dir: str) -> DataFrame:

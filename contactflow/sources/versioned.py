@@ -1,41 +1,36 @@
-"""Tables kept as numbered versions in one Parquet folder, partitioned by ``version``.
+"""Tables kept as numbered versions, each in its own ``version=n`` Parquet folder.
 
-Writing version ``n`` replaces only partition ``version=n`` (dynamic partition
-overwrite), and the output committer publishes it in one step, so a job that stops
-half-way leaves no partial version and a rerun of the same ``n`` replaces it. Readers
-take the highest committed version. This is what makes upserts and watermarks
-idempotent without a table format such as Delta.
+Writing version ``n`` replaces only its own folder, and Spark marks the folder with a
+``_SUCCESS`` file once all of its rows are there. Readers take the highest marked version, so
+a job that stops half-way leaves nothing that counts, and a rerun of the same ``n`` replaces
+it. A version without rows is a version all the same. This is what makes upserts and
+watermarks idempotent without a table format such as Delta.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from contactflow.session import path_exists
+from contactflow.session import folder_names, path_exists
 
 VERSION = "version"
 
 
+def _folder(root: str, version: int) -> str:
+    return f"{root}/{VERSION}={int(version)}"
+
+
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    (
-        df.withColumn(VERSION, F.lit(int(version)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(root)
-    )
+    df.write.mode("overwrite").parquet(_folder(root, version))
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Highest committed version (below ``before`` when given), or None for a new table."""
-    if not path_exists(spark, root):
-        return None
-    versions = spark.read.parquet(root).select(VERSION)
-    if before is not None:
-        versions = versions.where(F.col(VERSION) < before)
-    return versions.agg(F.max(VERSION)).first()[0]
+    prefix = f"{VERSION}="
+    versions = sorted((int(n.removeprefix(prefix)) for n in folder_names(spark, root) if n.startswith(prefix)), reverse=True)
+    wanted = (v for v in versions if before is None or v < before)
+    return next((v for v in wanted if path_exists(spark, f"{_folder(root, v)}/_SUCCESS")), None)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(root).where(F.col(VERSION) == version).drop(VERSION)
+    return spark.read.parquet(_folder(root, version))

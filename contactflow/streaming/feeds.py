@@ -105,14 +105,20 @@ def upsert_stream(pages: DataFrame, log_root: str, checkpoint: str, trigger: dic
 
 
 def dedup_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Each (contactid, versionnumber) once, with its earliest fetch; state survives restarts."""
+    """Each (contactid, versionnumber) once, with its earliest fetch; state survives restarts.
+
+    A repeat writes nothing, however late it arrives. Only a fetch that is earlier than the one
+    written before comes out again, to correct it. The state holds every version ever seen, so
+    long-lived streams should run with Spark's RocksDB state store, which keeps it on disk.
+    """
     records = _feed_records(pages, ["fetch_id", "fetched_at"]).where(
         F.col("contactid").isNotNull() & F.col("versionnumber").isNotNull()
-    )
+    ).withColumn("seen_at", F.current_timestamp())
     first = records.groupBy("contactid", "versionnumber").agg(
-        F.min(F.struct("fetched_at", "fetch_id", "modifiedon")).alias("__f")
+        F.min(F.struct("fetched_at", "fetch_id", "modifiedon", "seen_at")).alias("__f")
     )
-    rows = first.select(
+    # The clock stands still within a micro-batch, so equal stamps mean that this batch brought the row.
+    rows = first.where(F.col("__f.seen_at") == F.current_timestamp()).select(
         "contactid", "versionnumber", F.col("__f.modifiedon").alias("modifiedon"), F.col("__f.fetch_id").alias("fetch_id")
     )
     return _start(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)

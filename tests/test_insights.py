@@ -63,3 +63,15 @@ def test_sample_is_reproducible_and_near_one_percent(spark):
         k = got.get(country, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
     assert a.where(F.col("contactid").isNull()).count() == 0
+
+
+def test_sample_does_not_depend_on_the_file_splits(spark):
+    d = data_dir("sf0.1")
+    whole = sorted(map(str, insights.stratified_contact_sample(spark, d).collect()))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "300k")
+    try:
+        assert sorted(map(str, insights.stratified_contact_sample(spark, d).collect())) == whole
+    finally:
+        spark.conf.set(setting, before)

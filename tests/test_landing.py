@@ -40,3 +40,14 @@ def test_rerun_adds_a_batch_and_keeps_the_first(spark, scratch_dir):
     everything = spark.read.parquet(landing_dir)
     assert everything.count() == 2 * first
     assert everything.select("landing_batch").distinct().count() == 2
+
+
+@pytest.mark.parametrize("good", [True, False])
+def test_batches_without_good_or_bad_fetches_stay_readable(spark, scratch_dir, good):
+    d = data_dir("sf0.001")
+    pages = landing.good_pages(spark.read.parquet(f"{d}/contact_pages.parquet")).select("fetch_id")
+    every = spark.read.parquet(f"{d}/contact_pages.parquet")
+    some = every.join(pages, "fetch_id", "left_semi" if good else "left_anti")
+    landed = landing.land_pages(spark, some, f"{scratch_dir}/raw", f"{scratch_dir}/quarantine")
+    assert (landed.count() > 0) == good
+    assert (spark.read.parquet(f"{scratch_dir}/quarantine").count() > 0) == (not good)

@@ -79,3 +79,16 @@ def test_scoring_after_an_observed_write_in_the_same_session(spark, scratch_dir)
     spark.range(10).observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{scratch_dir}/observed")
     assert obs.get["n"] == 10
     assert matching.lead_match_scoring(spark, data_dir("sf0.01")).count() > 0
+
+
+def test_shared_mailbox_proposes_only_equal_names(spark):
+    from contactflow.operators.matching import exact_key_candidates
+
+    # made-up people: six share a mailbox, one of them under the customer's name; one has their own address
+    people = [(f"c{i}", f"first{i}", "last", ["desk@example.com"], []) for i in range(6)] + [("c9", None, None, ["own@example.com"], [])]
+    contacts = spark.createDataFrame(people, "contactid string, c_first string, c_last string, c_emails array<string>, c_phones array<string>")
+    customers = spark.createDataFrame(
+        [(1, "first3", "last", "desk@example.com", None), (2, "other", "name", "own@example.com", None)],
+        "CustomerID long, s_first string, s_last string, s_email string, s_phone string",
+    )
+    assert sorted(map(tuple, exact_key_candidates(contacts, customers).collect())) == [("c3", 1), ("c9", 2)]

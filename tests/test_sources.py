@@ -148,3 +148,16 @@ def test_only_one_json_object_is_a_good_body(spark):
               '{"value":[]}]': "malformed_json", '{"value":[]},{"value":[]}': "malformed_json", '[1]': "malformed_json", '{"a":1}': "missing_value"}
     pages = spark.createDataFrame([(b, 200) for b in bodies], "body string, status_code int")
     assert {r.body: r.reason for r in parse_pages(pages).collect()} == bodies
+
+
+def test_versions_count_once_complete_and_may_be_empty(spark, scratch_dir):
+    from contactflow.sources.versioned import latest_version, read_version, write_version
+
+    root = f"{scratch_dir}/table"
+    assert latest_version(spark, root) is None
+    write_version(spark.range(3), root, 1)
+    write_version(spark.range(0), root, 1)
+    assert latest_version(spark, root) == 1 and read_version(spark, root, 1).count() == 0
+    # a job that stopped half-way: rows without the mark of a complete version
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/version=2")
+    assert latest_version(spark, root) == 1

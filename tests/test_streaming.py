@@ -105,3 +105,17 @@ def test_consent_alerts_with_batches_out_of_order(spark, scratch_dir):
         q.awaitTermination()
         assert q.exception() is None
     assert_same_rows(feeds.current_alerts(spark, root), jobs.STREAM_CONSENT_CHANGE_ALERTS_SQL, d)
+
+
+def test_repeated_fetch_is_not_emitted_again_but_an_earlier_one_corrects(spark, scratch_dir):
+    incoming, out, ckpt = (os.path.join(scratch_dir, x) for x in ("incoming", "out", "ckpt"))
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/contact_pages.parquet")
+    written = []
+    for shift, ids in [(0, 0), (1, 1_000_000), (-1, 2_000_000)]:
+        moved = pages.withColumn("fetched_at", F.col("fetched_at") + F.make_dt_interval(F.lit(shift))).withColumn("fetch_id", F.col("fetch_id") + ids)
+        moved.coalesce(1).write.mode("append").parquet(incoming)
+        feeds.dedup_stream(feeds.read_pages_stream(spark, incoming), out, ckpt, {"availableNow": True}).awaitTermination()
+        written.append(spark.read.parquet(out).count())
+    assert written[0] > 0
+    assert written[1] == written[0]
+    assert written[2] == 2 * written[0]
