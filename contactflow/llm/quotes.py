@@ -45,18 +45,19 @@ def reply_order(messages: DataFrame, conversation: str = "conv_id", position: st
     parents = votes.groupBy("c", "p").agg(F.max(F.struct(-F.col("level"), "lines", "source")).alias("best")).select("c", "p", F.col("best.source").alias("reply_to"))
 
     # Each step doubles the stretch of the reply chain that a message has been followed along.
+    # Messages that have reached the start of their thread are only looked up from then on.
     heads = rows.select("c", "p").distinct().join(parents, ["c", "p"], "left")
-    state = stored(heads.select("c", "p", "reply_to", F.coalesce("reply_to", "p").alias("thread"), F.when(F.col("reply_to").isNull(), 0).otherwise(1).cast("long").alias("depth")), "quote-chains")
-    while True:
-        ahead = state.select("c", F.col("p").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        moved = state.join(ahead, ["c", "thread"], "left").select(
-            "c", "p", "reply_to", F.coalesce("next", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.coalesce("more", F.lit(0)) > 0).alias("moved"),
+    starts = F.col("reply_to").isNull()
+    depth = F.when(starts, 0).otherwise(1).cast("long").alias("depth")
+    step = stored(heads.select("c", "p", "reply_to", F.coalesce("reply_to", "p").alias("thread"), depth, starts.alias("done")), "quote-chains")
+    state, following = step.where("done"), step.where("not done")
+    while not following.isEmpty():
+        ahead = state.union(following).select("c", F.col("p").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ended"))
+        moved = following.join(ahead, ["c", "thread"]).select(
+            "c", "p", "reply_to", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ended").alias("done")
         )
-        moved = stored(moved, "quote-chains")
-        state = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            break
+        step = stored(moved, "quote-chains")
+        state, following = state.union(step.where("done")), step.where("not done")
     own = F.array_join(F.filter(F.split("t", "\n"), lambda line: quote_level(line) == 0), "\n")
     same = [rows["c"].eqNullSafe(state["c"]), rows["p"].eqNullSafe(state["p"])]
     return rows.join(state, same, "left").select(

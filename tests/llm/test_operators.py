@@ -227,3 +227,10 @@ def test_language_of_held_out_texts(spark):
     got = identify_languages(spark.createDataFrame(rows, "truth string, text string, declared string, host string"), model).collect()
     assert len(got) == len(rows)
     assert all(r.language == r.truth and 0 < r.confidence <= 1 for r in got)
+
+
+def test_long_reply_chains_are_followed_to_their_start(spark):
+    # made-up chat: every message quotes the one before it; a second chat has a single message
+    chat = [("a", 0, "line 0")] + [("a", i, f"> line {i - 1}\nline {i}") for i in range(1, 21)] + [("b", 0, "alone")]
+    found = reply_order(spark.createDataFrame(chat, "conv_id string, turn int, text string")).collect()
+    assert sorted((r.conv_id, r.turn, r.thread, r.depth) for r in found) == [("a", i, 0, i) for i in range(21)] + [("b", 0, 0, 0)]
