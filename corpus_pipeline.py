@@ -17,6 +17,14 @@ from contactflow.llm.sharding import shard_documents
 from contactflow.llm.storage import stored
 from contactflow.sources.tables import read_table
 
+# Column that tells rows apart while a stage decides on them.
+KEY = "__row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that only equal rows share, since a ``doc_id`` may be null or repeat."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "source", "text"))
+
 
 def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of low quality, and the failing lines of the others."""
@@ -25,21 +33,25 @@ def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    first = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest key."""
+    keyed = _keyed(docs)
+    first = near_duplicate_components(keyed, KEY).where(F.col(KEY) == F.col("component_id")).select(KEY)
+    return keyed.join(stored(first.distinct(), "kept-documents"), KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = stored(find_passages(docs, read_table(spark, source_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = stored(find_passages(keyed, read_table(spark, source_dir, "benchmark"), KEY).select(KEY).distinct(), "leaks")
+    return keyed.join(leaks, KEY, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    keyed = _keyed(docs)
+    copies = mix_sources(keyed, id_column=KEY).groupBy(KEY).agg(F.sum("copies").cast("int").alias("__copies")).where("__copies > 0")
+    mixed = keyed.join(copies, KEY).dropDuplicates([KEY])
+    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
