@@ -28,8 +28,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of low quality, and the failing lines of the others."""
-    kept = judge_lines(docs).where("quality.kept")
-    return kept.withColumn("text", F.col("quality.clean_text")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    # A plain filter on the verdict would be pushed below it, and every text judged again.
+    kept = F.filter(F.array("quality"), lambda quality: quality["kept"])
+    judged = judge_lines(docs).select(*[c for c in docs.columns if c not in ("text", "n_chars")], F.explode(kept).alias("quality"))
+    text = F.col("quality.clean_text")
+    return judged.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
