@@ -46,3 +46,15 @@ def deletion_keys(name: str | Column, depth: int = 1) -> Column:
     for _ in range(depth - 1):
         keys = F.array_distinct(F.flatten(F.transform(keys, _one_deletion)))
     return keys
+
+
+def neighbours_swapped(one: str | Column, other: str | Column) -> Column:
+    """Whether swapping two neighbouring characters of ``one`` gives ``other``."""
+    name = as_column(one)
+    swapped = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(name) - 1, F.lit(1))),
+        lambda i: F.concat(
+            F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.lit(1)), F.substring(name, i, F.lit(1)), F.substring(name, i + 2, F.length(name))
+        ),
+    )
+    return F.array_contains(swapped, as_column(other))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions.keys import email_key, name_key, phone_digits
-from contactflow.functions.names import deletion_keys, fold, full_name
+from contactflow.functions.names import deletion_keys, fold, full_name, neighbours_swapped
 from contactflow.functions.text import first_usable
 from contactflow.operators.graph import join_splitting
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS, RANKED_ATTRIBUTES
@@ -167,7 +167,8 @@ def similar_name_pairs(latest: DataFrame, customers: DataFrame, max_distance: in
 
     Names are folded (case, diacritics, white space). Distinct names of each side are joined
     on their deletion keys, verified with Levenshtein distance, and only then expanded back
-    to records, so a popular name is compared once, not once per record.
+    to records, so a popular name is compared once, not once per record. Two neighbouring
+    letters in the wrong order count as one edit.
     """
     c = latest.select(
         "contactid",
@@ -181,11 +182,12 @@ def similar_name_pairs(latest: DataFrame, customers: DataFrame, max_distance: in
     ).where(F.col("sn").isNotNull())
     cn = c.select("cn").distinct().select("cn", F.explode(deletion_keys("cn", max_distance)).alias("k"))
     sn = s.select("sn").distinct().select("sn", F.explode(deletion_keys("sn", max_distance)).alias("k"))
+    edits = F.levenshtein("cn", "sn")
     close = (
         cn.join(sn, "k")
         .select("cn", "sn")
         .distinct()
-        .withColumn("name_distance", F.levenshtein("cn", "sn"))
+        .withColumn("name_distance", F.when((edits == 2) & neighbours_swapped("cn", "sn"), 1).otherwise(edits))
         .where(F.col("name_distance") <= max_distance)
     )
     pairs = c.join(close, "cn").join(s, "sn")

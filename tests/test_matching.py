@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactflow.functions.names import ACCENTED, PLAIN, deletion_keys, fold
+from contactflow.operators.matching import similar_name_pairs
 from contactflow.plans import matching
 from tests.oracle import data_dir
 
@@ -60,16 +61,26 @@ def test_similar_names_equal_brute_force(spark):
         "CustomerID", full_name("FirstName", "LastName").alias("sn"), F.lower(F.concat_ws(" ", "FirstName", "LastName")).alias("sr")
     ).where(F.col("sn").isNotNull())
     # brute force over every pair of the small test tables
-    expected = (
-        c.crossJoin(s)
-        .withColumn("name_distance", F.levenshtein("cn", "sn"))
-        .where((F.col("name_distance") <= 1) & (F.col("cr") != F.col("sr")))
-        .select("contactid", "CustomerID", "name_distance")
-        .distinct()
-    )
-    assert got.count() > 0
-    assert got.exceptAll(expected).count() == 0
-    assert expected.exceptAll(got).count() == 0
+    near = c.crossJoin(s).withColumn("edits", F.levenshtein("cn", "sn")).where((F.col("edits") <= 2) & (F.col("cr") != F.col("sr")))
+    expected = {
+        (row.contactid, row.CustomerID, 1 if row.edits == 2 else row.edits)
+        for row in near.collect()
+        if row.edits <= 1 or swapped(row.cn, row.sn)
+    }
+    assert expected
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def swapped(one, other):
+    return any(one[:i] + one[i + 1] + one[i] + one[i + 2 :] == other for i in range(len(one) - 1))
+
+
+def test_swapped_letters_are_similar(spark):
+    # made-up names for the test
+    contacts = spark.createDataFrame([("c1", "Jhon", "Smith"), ("c2", "Jnoh", "Smith"), ("c3", "A", "B")], "contactid string, firstname string, lastname string")
+    customers = spark.createDataFrame([(1, "John", "Smith"), (2, "B", "A")], "CustomerID int, FirstName string, LastName string")
+    pairs = similar_name_pairs(contacts, customers).select("contactid", "CustomerID", "name_distance").collect()
+    assert [tuple(row) for row in pairs] == [("c1", 1, 1)]
 
 
 def test_scoring_after_an_observed_write_in_the_same_session(spark, scratch_dir):
