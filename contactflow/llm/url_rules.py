@@ -75,4 +75,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     judged = F.struct(
         host.alias("host"), path.alias("path"), F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", F.lit(default)).alias("verdict")
     )
-    return pages.join(longest, url == F.col("matched_url"), "left").select(*[pages[c] for c in pages.columns], judged.alias("url_rule"))
+    # The hash as a second join column makes both sides shuffle anew, so that a frequent URL can be split.
+    longest = longest.withColumn("url_hash", F.xxhash64("matched_url"))
+    same_url = (url == longest["matched_url"]) & (F.xxhash64(url) == longest["url_hash"])
+    return pages.join(longest, same_url, "left").select(*[pages[c] for c in pages.columns], judged.alias("url_rule"))
