@@ -5,12 +5,16 @@ m + 1 - q - kq of its q-grams with the place where it stands, and all of them li
 diagonals of one another. Shared q-grams are counted in overlapping bands of diagonals; bands
 that reach the bound are verified by a banded alignment.
 
+A document may hold only part of an item. Items are therefore sought whole and in overlapping
+parts, so short that any 13 words of an item in a row hold one of them.
+
 Benchmark items are read in blocks of bounded size; each block's q-gram index is sent to the
 tasks, which scan every document whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
@@ -25,8 +29,12 @@ from contactflow.llm.words import words_of
 Q = 8
 # Edits allowed per character of an item.
 EDIT_SHARE = 0.08
+# Words in a part of an item, and words from the start of one part to the next.
+PART_WORDS, PART_STEP = 11, 3
+# Longer words, as in scripts without spaces, count as several of at most 12 bytes.
+_WORD = re.compile(rb"[^ ]{1,12}")
 # Items in one block; a block is scanned against all documents.
-BLOCK_ITEMS = 20_000
+BLOCK_ITEMS = 4_000
 _FILTER_BITS = 22
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Windows in which q-grams must lie densely before they are looked at one by one.
@@ -43,6 +51,15 @@ def edit_budget(length: int) -> int:
     return max(0, min(int(EDIT_SHARE * length), (length - Q) // Q))
 
 
+def with_parts(passage: bytes) -> list[bytes]:
+    """A normalised passage, followed by its overlapping parts if it is longer than one."""
+    words = [(word.start(), word.end()) for word in _WORD.finditer(passage)]
+    if len(words) <= PART_WORDS:
+        return [passage]
+    firsts = range(0, len(words) - PART_WORDS + 1, PART_STEP)
+    return [passage, *(passage[words[i][0] : words[i + PART_WORDS - 1][1]] for i in firsts)]
+
+
 def _grams(text: bytes) -> np.ndarray:
     """The q-gram that starts at each position."""
     count = len(text) - Q + 1
@@ -74,7 +91,7 @@ class PassageIndex:
     """Q-grams of a block of items, and the search for the items in one text."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.items = items
+        self.items = items = [(item, part) for item, text in items for part in with_parts(text) if len(part) >= Q]
         grams = [_grams(text) for _, text in items]
         lengths = [len(g) for g in grams]
         everything = np.concatenate([*grams, np.empty(0, np.uint64)])
@@ -107,7 +124,8 @@ class PassageIndex:
         return places[near]
 
     def search(self, text: bytes) -> list[tuple[int, int, int]]:
-        """``(item, start, edits)`` for the items found in a normalised text, one place for each."""
+        """``(item, start, edits)`` for the items found in a normalised text, one place for each:
+        that of the whole item or else of its longest part found."""
         grams = _grams(text)
         places = self._dense(np.flatnonzero(self.filter[_slots(grams)]))
         if not len(places):
@@ -118,24 +136,31 @@ class PassageIndex:
         place, item = np.repeat(places, count), self.item[entry]
         diagonal = place - self.offset[entry] + self.reach
         half = self.budget[item] + 1
-        best: dict[int, tuple[int, int]] = {}
+        best: dict[int, tuple[int, int, int]] = {}
         # Each diagonal lies in two bands of twice the budget, so any run of ``budget`` diagonals lies whole in one.
         band = np.concatenate([diagonal // half, diagonal // half - 1])
         keys, shared = np.unique(np.concatenate([item, item]) * (1 << 40) + band + 1, return_counts=True)
-        for key in keys[shared >= self.bound[keys >> 40]].tolist():
+        keys = keys[shared >= self.bound[keys >> 40]]
+        for key in keys[np.argsort(-self.length[keys >> 40], kind="stable")].tolist():
             which, most = key >> 40, int(self.budget[key >> 40])
-            start = max(0, ((key & ((1 << 40) - 1)) - 1) * (most + 1) - self.reach - most)
-            starts = 4 * most + 3
-            edits = banded_distance(self.items[which][1], text[start : start + int(self.length[which]) + starts], starts, most)
-            if edits < best.get(which, (most + 1,))[0]:
-                best[which] = (edits, start)
-        return [(self.items[which][0], start, edits) for which, (edits, start) in best.items()]
+            (item_id, sought), length = self.items[which], int(self.length[which])
+            if item_id in best and (best[item_id][0] > length or not best[item_id][2]):
+                continue
+            start, starts = ((key & ((1 << 40) - 1)) - 1) * (most + 1) - self.reach - most, 4 * most + 3
+            # Padding leaves room for characters missing at the start of the text.
+            region = b"\0" * -start + text[max(start, 0) : max(start + length + starts, 0)]
+            edits = banded_distance(sought, region, starts, most)
+            if edits <= most and (item_id not in best or edits < best[item_id][2]):
+                best[item_id] = (length, max(start, 0), edits)
+        return [(item_id, start, edits) for item_id, (_, start, edits) in best.items()]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """``(id, item, start, n_edits)``: benchmark items found in documents, one row per pair.
 
+    An item counts as found if 13 of its words in a row are; ``start`` and ``n_edits`` are then those
+    of the longest part found.
     Case, punctuation and white space don't count; ``start`` and ``n_edits`` refer to the UTF-8
     bytes of the normalised text. Null or empty texts, and items under 8 characters, match nothing.
     """

@@ -126,6 +126,17 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert find_passages(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([], "item_id int, text string")).count() == 0
 
 
+def test_part_of_a_benchmark_item_is_a_leak(spark):
+    rng = random.Random(5)
+    say = lambda n: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 8))) for _ in range(n))
+    items = [(i, say(26 + i)) for i in range(20)] + [(20, "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(120)))]
+    halves = [(i, text[: len(text) // 2] if i == 20 else " ".join(text.split()[(len(text.split()) // 2) * (i % 2) :][: len(text.split()) // 2])) for i, text in items]
+    docs = [(i, f"{say(50)} {half}" + (f" {say(50)}" if i % 3 else "")) for i, half in halves] + [(100, say(400))]
+    docs += [(200 + i, half[:30] + half[31:]) for i, half in halves[:20]]
+    found = find_passages(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(21)] + [(200 + i, i) for i in range(20)]
+
+
 def test_banded_distance():
     assert banded_distance(b"kitten", b"xxsitting", 5, 3) == 2
     assert banded_distance(b"abcdef", b"zabdefz", 3, 2) == 1
