@@ -2,8 +2,10 @@
 
 A signature is a regular expression over the words of a text, lower-cased and joined by single
 spaces. Signatures are every known license name in every usual phrase around it. A signature runs
-only on texts that hold its keyword. Rules rank by how definite their phrase is; a detection that
-lies within one of a better or equal rank is suppressed.
+only on texts that hold its keyword. Further signatures know the wording of common license texts and
+file headers, and names without a version, which get the label of the license family. Rules rank
+by how definite their phrase is; a detection that lies within one of a better or equal rank is
+suppressed, and so is a family where it overlaps one of its versions.
 """
 
 from __future__ import annotations
@@ -86,6 +88,56 @@ NOTICES = [
     ("public", "(?:dedicated to|released into|in) the public domain", "public-domain", 0.7),
 ]
 
+# Names of license families as they stand in titles and file headers.
+TITLES = {
+    "agpl": "(?:gnu )?affero general public licen[cs]e",
+    "apache": "apache (?:software )?licen[cs]e",
+    "epl": "eclipse public licen[cs]e",
+    "gpl": "(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public licen[cs]e",
+    "lgpl": "(?:gnu )?(?:lesser|library) general public licen[cs]e",
+    "mpl": "mozilla public licen[cs]e",
+}
+
+# Versions of the families: family, first number of the version, label.
+VERSIONS = [
+    ("agpl", 3, "agpl-3"), ("apache", 1, "apache-1.1"), ("apache", 2, "apache-2"), ("epl", 1, "epl-1"), ("epl", 2, "epl-2"),
+    ("gpl", 2, "gpl-2"), ("gpl", 3, "gpl-3"), ("lgpl", 2, "lgpl-2.1"), ("lgpl", 3, "lgpl-3"), ("mpl", 1, "mpl-1.1"), ("mpl", 2, "mpl-2"),
+]
+
+# A title with its version behind or before it.
+HEADERS = [
+    "(?:{name})(?: as published by the free software foundation)?(?: either)?(?: version| v)? {version}",
+    "version {version}(?: [0-9])? of the (?:{name})",
+]
+
+# Wording of license texts that need not give their name: keyword, expression, label.
+TEXTS = [
+    ("hereby granted", "permission is hereby granted free of charge to any person obtaining a copy", "mit"),
+    ("hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy", "bsl-1"),
+    ("hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("redistribution and use", "redistribution and use in source and binary forms(?: with or without modification)?(?: are|is)? permitted", "bsd"),
+    ("to endorse or promote", "may (?:not )?be used to endorse or promote products derived from this software", "bsd-3-clause"),
+    ("advertising materials", "all advertising materials mentioning features or use of this software must display", "bsd-4-clause"),
+    ("held liable", "in no event will the authors be held liable for any damages arising from the use of this software", "zlib"),
+    ("unencumbered", "this is free and unencumbered software released into the public domain", "unlicense"),
+    ("what the fuck", "do what the fuck you want to public licen[cs]e", "wtfpl"),
+]
+
+# Names without a version, as used in the phrases of CONTEXTS.
+FAMILIES = {
+    **TITLES,
+    "agpl": TITLES["agpl"] + "|(?:gnu )?agpl",
+    "apache": TITLES["apache"] + "|apache",
+    "artistic": "artistic licen[cs]e",
+    "bsd": "bsd(?: style)?",
+    "cc": "creative commons",
+    "epl": TITLES["epl"] + "|epl",
+    "gpl": TITLES["gpl"] + "|(?:gnu )?gpl",
+    "lgpl": TITLES["lgpl"] + "|(?:gnu )?lgpl",
+    "mpl": TITLES["mpl"] + "|mpl",
+    "php": "php licen[cs]e",
+}
+
 # Characters around a keyword within which its signatures lie whole.
 REACH = 250
 
@@ -107,7 +159,19 @@ def signatures() -> list[Signature]:
         for label, name in LICENSES.items()
     ]
     plain = [(len(CONTEXTS), *notice) for notice in NOTICES]
-    return [Signature(r, k.encode(), re.compile(f"(?<= )(?:{p})(?= )".encode()), label, c) for r, k, p, label, c in phrased + plain]
+    after = len(CONTEXTS) + 1
+    headed = [
+        (after, "licen", header.format(name=TITLES[family], version=version), label, 0.65) for header in HEADERS for family, version, label in VERSIONS
+    ]
+    worded = [(after + 1, *text, 0.65) for text in TEXTS]
+    families = [
+        (after + 2 + rank, keyword, phrase.format(name=name), family, confidence / 2)
+        for rank, (keyword, phrase, confidence) in enumerate(CONTEXTS)
+        for family, name in FAMILIES.items()
+    ]
+    families += [(after + 2 + len(CONTEXTS), "licen", name, family, 0.3) for family, name in TITLES.items()]
+    rules = phrased + plain + headed + worded + families
+    return [Signature(r, k.encode(), re.compile(f"(?<= )(?:{p})(?= )".encode()), label, c) for r, k, p, label, c in rules]
 
 
 def _excerpts(joined: bytes, keywords: set[bytes]) -> Iterator[tuple[int, bytes, set[bytes]]]:
@@ -135,7 +199,7 @@ def detect(joined: bytes, rules: list[Signature]) -> list[tuple[int, int, str, f
     ]
     accepted: list[tuple[int, int, str, float]] = []
     for _, _, start, end, label, confidence in sorted(found):
-        if not any(s <= start and end <= e for s, e, _, _ in accepted):
+        if not any(s <= start and end <= e or s < end and start < e and known.startswith(f"{label}-") for s, e, known, _ in accepted):
             accepted.append((start, end, label, confidence))
     return sorted(accepted)
 

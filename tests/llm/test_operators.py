@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from contactflow.llm import queries
 from contactflow.llm.contamination import banded_distance, find_passages
 from contactflow.llm.languages import fit_trigrams, identify_languages
+from contactflow.llm.license_scan import detect, signatures
 from contactflow.llm.line_rules import judge_lines
 from contactflow.llm.mixing import mix_sources, settle
 from contactflow.llm.quotes import reply_order
 from contactflow.llm.sharding import balanced_bins, best_fit_decreasing, shard_documents
 from contactflow.llm.trigrams import TrigramIndex, trigram_query
 from contactflow.llm.url_rules import judge_urls, rule_table
+from contactflow.llm.words import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -106,6 +108,27 @@ def test_licenses(spark, folder):
     assert row.labels == "bsd-3-clause,gpl-3"
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License", "gpl-3"),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "gpl-2"),
+    ("under version 2 of the GNU General Public License", "gpl-2"),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that", "bsd"),
+    ("Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from this software", "bsd-3-clause"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("This code has a BSD license.", "bsd"),
+    ("Licensed under the GPL.", "gpl"),
+    ("licensed under the GPL, version 3", "gpl-3"),
+    ("released under the GNU GPL version 3 license", "gpl-3"),
+    ("This source is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("He was granted a licence to sell fish in general.", None),
+])
+def test_usual_license_notices(notice, label):
+    joined = b" " + b" ".join(words_of(notice.encode())) + b" "
+    assert {found for _, _, found, _ in detect(joined, signatures())} == ({label} if label else set())
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     rng = random.Random(2)
     say = lambda n: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 8))) for _ in range(n))
