@@ -1,14 +1,14 @@
 """Conversations in reply order, rebuilt from messages that quote each other.
 
 Lines that start with ``>`` are quotes; the number of ``>`` is their level. Each quoted line is
-normalised and hashed, and joined to the first message of the same conversation that wrote it
-itself. The outermost quotes name the message replied to. Messages are returned without quotes,
+normalised and hashed, and traced to the latest earlier message of the same conversation that wrote
+it itself. The outermost quotes name the message replied to. Messages are returned without quotes,
 with the start of their thread and their depth in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactflow.llm.storage import stored
@@ -25,11 +25,29 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"[^\p{L}\p{N}]+", " "))
 
 
+def _with_sources(passages: DataFrame) -> DataFrame:
+    """``passages`` with ``source``, the latest earlier position that wrote the same passage.
+
+    Rows are unique in ``(c, passage, p)``. They are split into chunks of that order, so a line that
+    is written over and over spreads over tasks. Each chunk goes on from the last writer before it.
+    """
+    order = ["c", "passage", "p"]
+    chunks = stored(passages.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()), "quote-passages")
+    last = chunks.groupBy("chunk").agg(F.max(F.when(F.col("wrote"), F.struct(*order))).alias("last"))
+    # One row for each chunk.
+    before = last.select("chunk", F.max("last").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    within = Window.partitionBy("c", "passage", "chunk").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    same = (F.col("before.c") == F.col("c")) & (F.col("before.passage") == F.col("passage"))
+    found = chunks.withColumn("source", F.max(F.when(F.col("wrote"), F.col("p"))).over(within)).join(F.broadcast(before), "chunk")
+    return found.select(*passages.columns, F.coalesce("source", F.when(same, F.col("before.p"))).alias("source"))
+
+
 def reply_order(messages: DataFrame, conversation: str = "conv_id", position: str = "turn", text: str = "text") -> DataFrame:
     """``(conversation, position, reply_to, thread, depth, text)`` for every message.
 
     ``reply_to`` is the position of the earlier message that most of the outermost quoted lines
-    come from (the latest one, if equal), ``thread`` the position where the chain of replies
+    come from (the latest one, if equal), where a line comes from the latest message that wrote it
+    before; ``thread`` the position where the chain of replies
     starts, ``depth`` the number of replies up to it. Ordering by conversation, thread, depth and
     position gives the exchange in reply order. Messages without a known quote start a thread. A
     null text stays null. Messages that repeat a position are answered as one.
@@ -38,10 +56,11 @@ def reply_order(messages: DataFrame, conversation: str = "conv_id", position: st
     lines = rows.select("c", "p", F.explode(F.split("t", "\n")).alias("line")).select(
         "c", "p", quote_level(F.col("line")).alias("level"), _normalised(F.col("line")).alias("plain")
     ).where("plain != ''").select("c", "p", "level", F.xxhash64("plain").alias("passage"))
-    written = lines.where("level = 0").groupBy("c", "passage").agg(F.min("p").alias("source"))
     # The outermost quotes of a message are those of the lowest level that it has.
-    quoted = lines.where("level > 0").groupBy("c", "p", "passage").agg(F.min("level").alias("level"))
-    votes = quoted.join(written, ["c", "passage"]).where("source < p").groupBy("c", "p", "level", "source").agg(F.count("*").alias("lines"))
+    level = F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")
+    passages = lines.where("c is not null and p is not null").groupBy("c", "passage", "p").agg(level, F.max(F.col("level") == 0).alias("wrote"))
+    quoted = _with_sources(passages).where("level is not null and source is not null")
+    votes = quoted.groupBy("c", "p", "level", "source").agg(F.count("*").alias("lines"))
     parents = votes.groupBy("c", "p").agg(F.max(F.struct(-F.col("level"), "lines", "source")).alias("best")).select("c", "p", F.col("best.source").alias("reply_to"))
 
     # Each step doubles the stretch of the reply chain that a message has been followed along.

@@ -268,3 +268,19 @@ def test_long_reply_chains_are_followed_to_their_start(spark):
     chat = [("a", 0, "line 0")] + [("a", i, f"> line {i - 1}\nline {i}") for i in range(1, 21)] + [("b", 0, "alone")]
     found = reply_order(spark.createDataFrame(chat, "conv_id string, turn int, text string")).collect()
     assert sorted((r.conv_id, r.turn, r.thread, r.depth) for r in found) == [("a", i, 0, i) for i in range(21)] + [("b", 0, 0, 0)]
+
+
+def test_a_quoted_line_comes_from_its_latest_writer(spark):
+    # made-up chats: a short answer is given more than once; in the second, every message repeats and quotes it
+    chat = [("a", 1, "Yes."), ("a", 2, "Is it late?"), ("a", 3, "Yes."), ("a", 4, "> Yes.\nThen go."), ("c", 1, "> Yes.\nWho said so?")]
+    chat += [("b", i, "> Yes.\nYes.") for i in range(300)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = reply_order(spark.createDataFrame(chat, "conv_id string, turn int, text string")).collect()
+    finally:
+        spark.conf.unset(merging)
+    got = {(r.conv_id, r.turn): (r.reply_to, r.thread, r.depth) for r in found}
+    assert got[("a", 4)] == (3, 3, 1)
+    assert got[("c", 1)] == (None, 1, 0)
+    assert all(got[("b", i)] == (i - 1 if i else None, 0, i) for i in range(300))
