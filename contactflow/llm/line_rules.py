@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Characters that prose rarely has.
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+# The mark of a Markdown heading or bullet with text behind it.
+LEADING_MARK = rf"^[\x20\t]*(?:#{{1,6}}|\*)[\x20\t]+(?=[^{SYMBOLS}\x20\t])"
 
 # Phrases of page furniture; a short line that holds one is no content.
 BOILERPLATE = [
@@ -72,11 +74,11 @@ def failing_line(line: Column) -> Column:
     Cheap tests come first, so that prose lines meet few regular expressions.
     """
     gaps = F.length(F.regexp_replace(line, r"[^\x20\x09]+", "")) + 1
-    punctuation = line.rlike(f"[{SYMBOLS}]") & (10 * _symbols(line) > 4 * gaps)
+    punctuation = line.rlike(f"[{SYMBOLS}]") & (10 * _symbols(F.regexp_replace(line, LEADING_MARK, "")) > 4 * gaps)
     shouting = (F.upper(line) == line) & (F.lower(line) != line) & (F.length(line) >= 20) | line.contains("!! ") & line.rlike(r"!!.*!!.*!!")
     separators = [line.contains(f" {mark} ") for mark in NAVIGATION_MARKS]
     navigation = reduce(Column.__or__, separators) & line.rlike(NAVIGATION)
-    boilerplate = (F.length(line) <= BOILERPLATE_LENGTH) & line.rlike("(?i)" + "|".join(BOILERPLATE))
+    boilerplate = (F.length(line) <= BOILERPLATE_LENGTH) & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b")
     return punctuation | shouting | navigation | boilerplate
 
 

@@ -76,6 +76,15 @@ def test_lines_are_cleaned_before_the_verdict(spark):
     assert got[3].clean_text == prose and got[3].kept
 
 
+def test_headings_bullets_and_words_that_hold_a_phrase_are_kept(spark):
+    clean = ["## Related work", "* apples", "  * pears", "# Results", "The design upgrade was finished in May."] + [f"* fruit{i}" for i in range(12)]
+    failing = ["* * * *", "####", "## $$$ ### %%%", "Sign up today!", "Please click here."]
+    [row] = judge_lines(spark.createDataFrame([("\n".join(clean + failing),)], "text string")).collect()
+    assert row.quality.clean_text.split("\n") == clean
+    [row] = judge_lines(spark.createDataFrame([("\n".join(clean),)], "text string")).collect()
+    assert row.quality.kept
+
+
 def test_secrets(spark, folder):
     rules = [("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2), ("access", "AKIA[A-Z0-9]+", 20, 0), ("hex", "[0-9a-f]+", 24, 0)]
     for text, row in _by_text(spark, folder, queries.document_secrets(spark, folder)):
