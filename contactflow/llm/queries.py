@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm.contamination import find_passages
+from contactflow.llm.importance import importance_resample
 from contactflow.llm.languages import fit_trigrams, identify_languages, page_evidence
 from contactflow.llm.license_scan import scan_licenses
 from contactflow.llm.line_rules import judge_lines
@@ -13,7 +16,9 @@ from contactflow.llm.mixing import mix_sources
 from contactflow.llm.near_duplicates import near_duplicate_components
 from contactflow.llm.secret_scan import find_secrets
 from contactflow.llm.sharding import shard_documents
+from contactflow.llm.token_alignment import align_tokens
 from contactflow.llm.url_rules import RULES, judge_urls, rule_table
+from contactflow.llm.vector_duplicates import vector_duplicates
 from contactflow.sources.tables import read_table
 
 
@@ -90,3 +95,24 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page with its host, path and the rule that allows or blocks its URL."""
     judged = judge_urls(read_table(spark, source_dir, "pages").select("page_id", "url"), rule_table(spark, RULES))
     return judged.select("page_id", "url_rule.host", "url_rule.path", "url_rule.rule", "url_rule.verdict")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document with how its tokens of two vocabularies line up, and how usual its token pairs are.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; it defaults to the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return align_tokens(read_table(spark, source_dir, "documents"), *paths)[0]
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the smallest embedding it is linked with."""
+    return vector_duplicates(read_table(spark, source_dir, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its weight towards the benchmark's words; the tenth drawn by it is ranked."""
+    return importance_resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
