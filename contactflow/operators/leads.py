@@ -39,6 +39,32 @@ def merge_leads(contacts: DataFrame, customers: DataFrame, case_insensitive: boo
     return merged.select(*MERGED_LEAD_COLUMNS)
 
 
+LEAD_KEY = [CONTACT_PREFIX + "contactid", SALES_PREFIX + "CustomerID"]
+
+
+def lead_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Leads (contact and customer id, either may be NULL) whose rows differ between two merged lists.
+
+    ``change`` is 'added', 'removed' or 'changed'; ``rows_before`` and ``rows_after`` count the lead's
+    rows. Rows are compared as multisets through two sums of 64-bit fingerprints per lead, so each
+    list crosses the shuffle once, as a few numbers per lead and task.
+    """
+
+    def fingerprints(df: DataFrame, sign: int) -> DataFrame:
+        # A NULL leaves Spark's hash as it was, so each value goes with a mark of whether it is there.
+        values = [part for c in MERGED_LEAD_COLUMNS for part in (F.col(c), F.col(c).isNull())]
+        prints = [(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") * sign).cast("decimal(38,0)").alias(f"print{seed}") for seed in (0, 1)]
+        return df.select(*LEAD_KEY, *prints, F.lit(int(sign < 0)).alias("old"), F.lit(int(sign > 0)).alias("new"))
+
+    rows = fingerprints(before, -1).unionByName(fingerprints(after, 1))
+    leads = rows.groupBy(*LEAD_KEY).agg(
+        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"), F.sum("print0").alias("print0"), F.sum("print1").alias("print1")
+    )
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    differs = (F.col("rows_before") != F.col("rows_after")) | (F.col("print0") != 0) | (F.col("print1") != 0)
+    return leads.where(differs).select(*LEAD_KEY, change.alias("change"), "rows_before", "rows_after")
+
+
 def _key_counts(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per staged e-mail: contact rows (total, with id) and customer rows (total, with id).
 

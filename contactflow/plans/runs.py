@@ -9,7 +9,8 @@ Storage layout under a storage root, one folder per run id (an opaque text):
 
 Every step writes with ``overwrite``: a rerun or a restart after a stop replaces the run's
 folders, and the output committer publishes each folder only when its job succeeds, so
-no partial or duplicated files survive. Different run ids never share a folder.
+no partial or duplicated files survive. Different run ids never share a folder. The steps that
+normalise, flatten and merge read only files that the run already has, so each can be started alone.
 """
 
 from __future__ import annotations
@@ -19,13 +20,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contactflow.operators.contacts import normalize_contacts
 from contactflow.operators.customers import flatten_customers
-from contactflow.operators.leads import merge_leads
+from contactflow.operators.leads import lead_changes, merge_leads
 from contactflow.plans.sqltext import staged
-from contactflow.schemas import LANDED_CONTACT_SCHEMA, SALES_TABLES
+from contactflow.schemas import CONTACT_PREFIX, LANDED_CONTACT_SCHEMA, SALES_PREFIX, SALES_TABLES, STAGED_TYPES
 from contactflow.session import work_dir
 from contactflow.sources.files import TIMESTAMP_FORMAT, read_contact_json, read_csv, run_folder, write_csv, write_json_lines
 from contactflow.sources.tables import read_table
@@ -33,16 +33,16 @@ from contactflow.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def restore_types(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Staged text columns back to the types of ``schema`` (same names)."""
+def restore_types(df: DataFrame) -> DataFrame:
+    """Staged text columns back to the types that the lists use; columns may carry a list's prefix."""
     cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.TimestampType):
+    for name in df.columns:
+        c, kind = F.col(f"`{name}`"), STAGED_TYPES.get(name.removeprefix(CONTACT_PREFIX).removeprefix(SALES_PREFIX))
+        if kind == "timestamp":
             c = F.to_timestamp(c, TIMESTAMP_FORMAT)
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
+        elif kind:
+            c = c.cast(kind)
+        cols.append(c.alias(name))
     return df.select(*cols)
 
 
@@ -74,53 +74,103 @@ def run_paths(storage_root: str, run_id: str) -> dict[str, str]:
     return paths
 
 
-def run_consolidation(
-    spark: SparkSession, storage_root: str, run_id: str, contacts: DataFrame, sales: dict[str, DataFrame]
-) -> tuple[DataFrame, RunReport]:
-    """Land, normalise, flatten and merge for one run id; returns the lead list read back.
+def land_run(spark: SparkSession, storage_root: str, run_id: str, contacts: DataFrame, sales: dict[str, DataFrame]) -> dict[str, int]:
+    """Copy the run's sources to its raw folders; returns the rows of each sales table.
 
     ``contacts`` are the run's landed contact records and ``sales`` maps 'Customer',
     'CustomerAddress' and 'Address' to the source tables (JDBC reads in production).
     """
     p = run_paths(storage_root, run_id)
-    sales_rows = {}
-    for name, df in sales.items():
-        sales_rows[name] = int(_write_counted(df, p[name], f"snapshot_{name}_{run_id}")["rows"])
-
-    landed = contacts.select(*[F.col(f.name) for f in LANDED_CONTACT_SCHEMA.fields])
-    write_json_lines(landed, p["contacts"])
-    raw = read_contact_json(spark, p["contacts"], LANDED_CONTACT_SCHEMA, multi_line=False)
-
-    normalized = normalize_contacts(raw)
-    contact_rows = int(_write_counted(normalized, p["donations"], f"donations_{run_id}")["rows"])
-
-    staged_tables = {
-        name: restore_types(read_csv(spark, p[name]), sales[name].schema) for name in SALES_TABLES
-    }
-    flat = flatten_customers(staged_tables["Customer"], staged_tables["CustomerAddress"], staged_tables["Address"])
-    customer_rows = int(_write_counted(flat, p["sales"], f"sales_{run_id}")["rows"])
-
-    contacts_back = restore_types(read_csv(spark, p["donations"]), normalized.schema)
-    customers_back = restore_types(read_csv(spark, p["sales"]), flat.schema)
-    merged = merge_leads(contacts_back, customers_back)
+    counts = {name: int(_write_counted(df, p[name], f"snapshot_{name}_{run_id}")["rows"]) for name, df in sales.items()}
+    write_json_lines(contacts.select(*[F.col(f.name) for f in LANDED_CONTACT_SCHEMA.fields]), p["contacts"])
+    return counts
+
+
+def run_contacts(spark: SparkSession, storage_root: str, run_id: str) -> DataFrame:
+    """The run's normalised contacts, worked out from its raw records."""
+    raw = read_contact_json(spark, run_paths(storage_root, run_id)["contacts"], LANDED_CONTACT_SCHEMA, multi_line=False)
+    return normalize_contacts(raw)
+
+
+def run_customers(spark: SparkSession, storage_root: str, run_id: str) -> DataFrame:
+    """The run's flattened customers, worked out from its raw copies of the sales tables."""
+    p = run_paths(storage_root, run_id)
+    return flatten_customers(*[restore_types(read_csv(spark, p[name])) for name in SALES_TABLES])
+
+
+def normalize_step(spark: SparkSession, storage_root: str, run_id: str) -> int:
+    """Write the run's normalised contacts, replacing only those; returns their number."""
+    rows = run_contacts(spark, storage_root, run_id)
+    return int(_write_counted(rows, run_paths(storage_root, run_id)["donations"], f"donations_{run_id}")["rows"])
+
+
+def flatten_step(spark: SparkSession, storage_root: str, run_id: str) -> int:
+    """Write the run's flattened customers, replacing only those; returns their number."""
+    rows = run_customers(spark, storage_root, run_id)
+    return int(_write_counted(rows, run_paths(storage_root, run_id)["sales"], f"sales_{run_id}")["rows"])
+
+
+def merge_step(spark: SparkSession, storage_root: str, run_id: str) -> tuple[int, int]:
+    """Write the run's lead list from its two staged lists; returns its rows and those that pair both lists."""
+    p = run_paths(storage_root, run_id)
+    merged = merge_leads(restore_types(read_csv(spark, p["donations"])), restore_types(read_csv(spark, p["sales"])))
     matched = F.count_if(F.col("contact_emailaddress").isNotNull() & F.col("sales_EmailAddress").isNotNull())
-    m = _write_counted(merged, p["leads"], f"leads_{run_id}", matched=matched.alias("matched"))
+    counts = _write_counted(merged, p["leads"], f"leads_{run_id}", matched=matched.alias("matched"))
+    return int(counts["rows"]), int(counts["matched"])
+
 
-    report = RunReport(run_id, sales_rows, contact_rows, customer_rows, int(m["rows"]), int(m["matched"]))
+STEPS = {"normalize": normalize_step, "flatten": flatten_step, "merge": merge_step}
+
+
+def run_leads(spark: SparkSession, storage_root: str, run_id: str) -> DataFrame:
+    """The lead list that a run has written, with its types; no other run's files are read."""
+    return restore_types(read_csv(spark, run_paths(storage_root, run_id)["leads"]))
+
+
+def run_lead_changes(spark: SparkSession, storage_root: str, earlier: str, later: str) -> DataFrame:
+    """Leads whose rows differ between the lists that two runs have written."""
+    return lead_changes(run_leads(spark, storage_root, earlier), run_leads(spark, storage_root, later))
+
+
+def run_consolidation(
+    spark: SparkSession, storage_root: str, run_id: str, contacts: DataFrame, sales: dict[str, DataFrame]
+) -> tuple[DataFrame, RunReport]:
+    """Land, normalise, flatten and merge for one run id; returns the lead list read back."""
+    sales_rows = land_run(spark, storage_root, run_id, contacts, sales)
+    contact_rows = normalize_step(spark, storage_root, run_id)
+    customer_rows = flatten_step(spark, storage_root, run_id)
+    report = RunReport(run_id, sales_rows, contact_rows, customer_rows, *merge_step(spark, storage_root, run_id))
     log.info("consolidation run %s: %s", run_id, report)
-    leads = restore_types(read_csv(spark, p["leads"]), merged.schema)
-    return leads, report
+    return run_leads(spark, storage_root, run_id), report
+
+
+def _sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    return read_table(spark, source_dir, "contacts"), {name: read_table(spark, source_dir, table) for name, table in SALES_TABLES.items()}
 
 
 def consolidate_leads_run(spark: SparkSession, source_dir: str, run_id: str = "1111") -> DataFrame:
     """The whole consolidation for one run under a fresh storage root; returns the lead list."""
-    sales = {name: read_table(spark, source_dir, table) for name, table in SALES_TABLES.items()}
-    leads, _ = run_consolidation(
-        spark, work_dir(spark, "consolidation"), run_id, read_table(spark, source_dir, "contacts"), sales
-    )
+    leads, _ = run_consolidation(spark, work_dir(spark, "consolidation"), run_id, *_sources(spark, source_dir))
     return leads
 
 
+def normalize_contacts_run(spark: SparkSession, source_dir: str, run_id: str = "1111") -> DataFrame:
+    """Contacts landed and normalised for one run; the list is written to the run's folder and returned."""
+    root = work_dir(spark, "normalize")
+    land_run(spark, root, run_id, read_table(spark, source_dir, "contacts"), {})
+    log.info("run %s: %d normalised contacts", run_id, normalize_step(spark, root, run_id))
+    return run_contacts(spark, root, run_id)
+
+
+def flatten_customers_run(spark: SparkSession, source_dir: str, run_id: str = "1111") -> DataFrame:
+    """Sales tables copied and flattened for one run; the list is written to the run's folder and returned."""
+    root = work_dir(spark, "flatten")
+    contacts, sales = _sources(spark, source_dir)
+    land_run(spark, root, run_id, contacts.limit(0), sales)
+    log.info("run %s: %d flattened customers", run_id, flatten_step(spark, root, run_id))
+    return run_customers(spark, root, run_id)
+
+
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, run_id: str) -> DataFrame:
     """Copy each table to ``{target_root}/{run_id}-{name}`` as CSV; one row of counts per table."""
     counts = [

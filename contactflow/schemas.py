@@ -124,6 +124,15 @@ SALES_TABLES = {
     "Address": "db_address",
 }
 
+# Types of the columns that aren't text, for lists read back from text files.
+STAGED_TYPES = {
+    "donotphone": "boolean",
+    "CustomerID": "bigint",
+    "AddressID": "bigint",
+    "NameStyle": "boolean",
+    "ModifiedDate": "timestamp",
+}
+
 # Every raw table the extract jobs land.
 RAW_TABLES = ["contacts", "contact_pages", "db_customer", "db_customer_address", "db_address", "match_labels"]
 

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from contactflow.operators.leads import lead_changes
 from contactflow.plans import leads, runs
 from contactflow.sources.tables import read_table
 from tests.oracle import assert_same_rows, data_dir
@@ -57,3 +58,44 @@ def test_export_refuses_existing_folder(spark, scratch_dir):
 def test_snapshot_counts(spark):
     d = data_dir("odd")
     assert_same_rows(runs.snapshot_sales_tables(spark, d), runs.SNAPSHOT_SALES_TABLES_SQL, d)
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names}
+
+
+def test_each_step_replaces_only_its_own_output(spark, scratch_dir):
+    d = data_dir("odd")
+    sales = {name: read_table(spark, d, t) for name, t in runs.SALES_TABLES.items()}
+    for run_id in ("a*", "a?"):
+        _, report = runs.run_consolidation(spark, scratch_dir, run_id, read_table(spark, d, "contacts"), sales)
+    paths = runs.run_paths(scratch_dir, "a*")
+    rows = {"normalize": report.contact_rows, "flatten": report.customer_rows, "merge": (report.merged_rows, report.matched_rows)}
+    for step, output in [("normalize", "donations"), ("flatten", "sales"), ("merge", "leads")]:
+        before = _files(scratch_dir)
+        assert runs.STEPS[step](spark, scratch_dir, "a*") == rows[step]
+        changed = {path for path, _ in before.items() ^ _files(scratch_dir).items()}
+        assert changed and all(path.startswith(paths[output] + "/") for path in changed)
+    assert_same_rows(runs.run_leads(spark, scratch_dir, "a*"), leads.MERGE_LEADS_SQL, d)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_lists_of_a_run_match_sql(spark, dataset):
+    d = data_dir(dataset)
+    assert_same_rows(runs.normalize_contacts_run(spark, d), leads.NORMALIZE_CONTACTS_SQL, d)
+    assert_same_rows(runs.flatten_customers_run(spark, d), leads.FLATTEN_CUSTOMERS_SQL, d)
+
+
+def test_lead_changes_follow_their_laws(spark):
+    d = data_dir("odd")
+    merged, newest = leads.merged_leads(spark, d), leads.leads_from_latest_versions(spark, d)
+    assert lead_changes(merged, merged).count() == 0
+    there = {tuple(r) for r in lead_changes(merged, newest).collect()}
+    back = {tuple(r) for r in lead_changes(newest, merged).collect()}
+    other = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert there == {(contact, customer, other[change], after, before) for contact, customer, change, before, after in back}
+    # Rows that swap a value with a missing one, or occur once more, are changes.
+    columns = ", ".join(f"cast(null as {t}) {c}" for c, t in merged.dtypes if c not in ("contact_city", "contact_state"))
+    one, other, twice = (spark.sql(f"select {columns}, {two}").select(*merged.columns) for two in ("'x' contact_city, null contact_state", "null contact_city, 'x' contact_state", "'x' contact_city, null contact_state"))
+    assert [r.change for r in lead_changes(one, other).collect()] == ["changed"]
+    assert [(r.rows_before, r.rows_after) for r in lead_changes(one, one.union(twice)).collect()] == [(1, 2)]
