@@ -95,8 +95,9 @@ def connected_components(edges: DataFrame, checkpoint_every: int = CHECKPOINT_EV
         before = after
     nbrs = _both_ways(current)
     labels = nbrs.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("vertex"), F.least("u", "m").alias("component"))
-    singletons = edges.select(F.col("u").alias("vertex")).unionByName(edges.select(F.col("v").alias("vertex")))
-    singletons = singletons.join(labels, "vertex", "left_anti").distinct().select("vertex", F.col("vertex").alias("component"))
+    # Only a vertex linked with itself can be alone.
+    alone = edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("vertex")).distinct()
+    singletons = alone.join(labels, "vertex", "left_anti").select("vertex", F.col("vertex").alias("component"))
     return labels.unionByName(singletons)
 
 

@@ -12,10 +12,11 @@ from contactflow.functions.text import stage
 from contactflow.operators import master as master_ops
 from contactflow.operators import versions as version_ops
 from contactflow.operators.contacts import contact_slot_values
-from contactflow.operators.pages import unwrap_records
+from contactflow.operators.pages import quarantined_pages, unwrap_records
 from contactflow.plans.sqltext import GOOD_FETCH_SQL, digits, staged
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from contactflow.session import work_dir
+from contactflow.sources.files import run_folder
 from contactflow.sources.tables import read_table
 from contactflow.sources.versioned import latest_version, read_version, write_version
 
@@ -125,6 +126,51 @@ def contact_master_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return master_ops.upsert(spark, root, feed, 1)
 
 
+def ingest_run(spark: SparkSession, root: str, run_id: str, pages: DataFrame) -> DataFrame:
+    """Take one API run into the contact master at ``root/master``; returns what the run changed.
+
+    The run's records and its bad responses go to folders of its own under ``root/landing`` and
+    ``root/quarantine``, replacing an earlier attempt. One row per contact of the run compares its newest
+    version with the master: 'new', 'updated', 'unchanged' or 'stale'. This report is kept per master
+    version before the master moves on, and the master only gets a new version if there is news. So a
+    repeated or restarted run adds nothing, and the order of runs doesn't matter.
+    """
+    landing, quarantine = (run_folder(f"{root}/{name}", run_id, "contacts") for name in ("landing", "quarantine"))
+    unwrap_records(pages, ["fetch_id"]).write.mode("overwrite").parquet(landing)
+    quarantined_pages(pages).write.mode("overwrite").parquet(quarantine)
+
+    master, reports = f"{root}/master", run_folder(f"{root}/changes", run_id, "contacts")
+    version = latest_version(spark, master)
+    newest = master_ops.newest_per_contact(master_ops.as_master_rows(spark.read.parquet(landing), "feed"))
+    known = newest.limit(0) if version is None else read_version(spark, master, version)
+    compared = newest.select("contactid", "versionnumber").join(
+        known.select("contactid", F.col("versionnumber").alias("previous_version")), "contactid", "left"
+    )
+    change = (
+        F.when(F.col("previous_version").isNull(), "new")
+        .when(F.col("versionnumber") > F.col("previous_version"), "updated")
+        .when(F.col("versionnumber") == F.col("previous_version"), "unchanged")
+        .otherwise("stale")
+    )
+    before = -1 if version is None else version
+    write_version(compared.withColumn("change", change), reports, before + 1)
+    report = read_version(spark, reports, before + 1)
+    if not report.where(F.col("change").isin("new", "updated")).isEmpty():
+        master_ops.upsert(spark, master, newest, before + 1)
+    return report
+
+
+def ingest_contact_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A second API run taken in on top of the snapshot and the first run."""
+    root = work_dir(spark, "ingest")
+    snapshot = master_ops.as_master_rows(read_table(spark, source_dir, "contacts"), "snapshot")
+    master_ops.upsert(spark, f"{root}/master", snapshot, 0)
+    ingest_run(spark, root, "first", read_table(spark, source_dir, "contact_pages"))
+    second = read_table(spark, source_dir, "contact_relisting")
+    named = second.select("run_id").first()
+    return ingest_run(spark, root, named["run_id"] if named else "second", second)
+
+
 _LATEST = "(SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY contactid ORDER BY versionnumber DESC) = 1)"
 
 LATEST_CONTACT_VERSIONS_SQL = f"""
@@ -187,3 +233,16 @@ SELECT contactid, versionnumber, modifiedon, donotphone, emailaddress1, telephon
 WHERE contactid IS NOT NULL AND versionnumber IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY contactid ORDER BY versionnumber DESC, rk DESC) = 1
 """
+
+_RUN_RECORDS = f"""SELECT j.value->>'contactid' AS contactid, CAST(j.value->>'versionnumber' AS BIGINT) AS versionnumber
+FROM (SELECT body FROM contact_relisting WHERE {GOOD_FETCH_SQL}) g, json_each(g.body, '$.value') AS j"""
+
+INGEST_CONTACT_RUN_SQL = f"""
+WITH m AS ({CONTACT_MASTER_UPSERT_SQL}),
+r AS (SELECT contactid, max(versionnumber) AS versionnumber FROM ({_RUN_RECORDS})
+      WHERE contactid IS NOT NULL AND versionnumber IS NOT NULL GROUP BY 1)
+SELECT r.contactid, r.versionnumber, m.versionnumber AS previous_version,
+  CASE WHEN m.versionnumber IS NULL THEN 'new' WHEN r.versionnumber > m.versionnumber THEN 'updated'
+       WHEN r.versionnumber = m.versionnumber THEN 'unchanged' ELSE 'stale' END AS change
+FROM r LEFT JOIN m ON r.contactid = m.contactid
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.keys import email_key, phone_digits
+from contactflow.functions.text import stage
 from contactflow.operators.graph import cluster_records, join_splitting
+from contactflow.operators.versions import latest_versions
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from contactflow.sources.tables import read_table
 
@@ -53,6 +55,38 @@ def lead_identity_clusters(
     )
 
 
+def golden_leads(contacts: DataFrame, customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per cluster, each attribute from the newest record of the cluster that has it.
+
+    ``clusters`` comes from :func:`lead_identity_clusters` over the same tables. Of a contact only the newest
+    version counts. Equally new records are taken in the order of their nodes. Everything is chosen in one
+    aggregation, which Spark starts before the shuffle.
+    """
+    newest = latest_versions(contacts, ["firstname", "lastname", "company", "modifiedon", "donotphone", *EMAIL_SLOTS, *PHONE_SLOTS])
+    first_staged = lambda slots: F.coalesce(*map(stage, slots))
+    records = newest.select(
+        F.lit("contact").alias("node_type"), F.col("contactid").alias("node_id"), *[stage(c).alias(c) for c in ("firstname", "lastname", "company")],
+        first_staged(EMAIL_SLOTS).alias("email"), first_staged(PHONE_SLOTS).alias("phone"), F.col("modifiedon").alias("changed"), "donotphone",
+    ).unionByName(customers.where(F.col("CustomerID").isNotNull()).select(
+        F.lit("customer").alias("node_type"), F.col("CustomerID").cast("string").alias("node_id"), stage("FirstName").alias("firstname"),
+        stage("LastName").alias("lastname"), stage("CompanyName").alias("company"), stage("EmailAddress").alias("email"), stage("Phone").alias("phone"),
+        F.col("ModifiedDate").alias("changed"), F.lit(False).alias("donotphone"),
+    ))
+    # Smaller is newer; a record without a time comes last.
+    age = F.struct(F.coalesce(-F.unix_micros("changed"), F.lit(2**63 - 1)), F.concat_ws(":", "node_type", "node_id"))
+    chosen = [F.min_by(c, F.when(F.col(c).isNotNull(), age)).alias(c) for c in ("firstname", "lastname", "company", "email", "phone")]
+    return records.join(clusters, ["node_type", "node_id"]).groupBy("cluster_id").agg(
+        *chosen, F.count_if(F.col("node_type") == "contact").alias("contacts"), F.count_if(F.col("node_type") == "customer").alias("customers"),
+        F.coalesce(F.bool_or("donotphone"), F.lit(False)).alias("refuses_phone"),
+    )
+
+
+def golden_lead_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person, put together from all contacts and customers that stand for them."""
+    tables = (read_table(spark, source_dir, name) for name in ("contacts", "db_customer"))
+    return golden_leads(*tables, lead_identity_clusters(spark, source_dir))
+
+
 def household_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers grouped into households sharing an address or a phone number."""
     customers = read_table(spark, source_dir, "db_customer").where(F.col("CustomerID").isNotNull())

@@ -12,6 +12,7 @@ from contactflow.operators.pages import explode_records, good_pages, parse_pages
 from contactflow.plans.sqltext import GOOD_FETCH_SQL
 from contactflow.schemas import RAW_TABLES
 from contactflow.session import work_dir
+from contactflow.sources.files import append_raw_json, read_raw_json, run_folder
 from contactflow.sources.tables import read_table
 
 
@@ -45,6 +46,20 @@ def land_contact_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_pages(spark, read_table(spark, source_dir, "contact_pages"), f"{root}/raw", f"{root}/quarantine")
 
 
+def append_raw_contacts(spark: SparkSession, source_dir: str, run_id: str = "1111") -> DataFrame:
+    """Both API runs' contact records appended whole to one run's raw JSON, and everything read back."""
+    raw = run_folder(f"{work_dir(spark, 'raw_json')}/raw/donation", run_id, "contacts-json")
+    for table in ("contact_pages", "contact_relisting"):
+        records = explode_records(parse_pages(read_table(spark, source_dir, table)), ["fetch_id"])
+        append_raw_json(records.select(F.col("__r").alias("record")), raw)
+    return read_raw_json(spark, raw).select(
+        F.try_variant_get("record", "$.contactid", "string").alias("contactid"),
+        F.try_variant_get("record", "$.versionnumber", "bigint").alias("versionnumber"),
+        F.try_variant_get("record", "$['@odata.etag']", "string").alias("etag"),
+        "members",
+    )
+
+
 def api_response_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetches that cannot be landed, with the first failing check."""
     return quarantined_pages(read_table(spark, source_dir, "contact_pages"))
@@ -128,3 +143,11 @@ DEDUP_LANDED_PAGES_SQL = (
 LANDING_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES
 )
+
+APPEND_RAW_CONTACTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT j.value->>'contactid' AS contactid, CAST(j.value->>'versionnumber' AS BIGINT) AS versionnumber,
+  j.value->>'$."@odata.etag"' AS etag, CAST(len(json_keys(j.value)) AS INTEGER) AS members
+FROM (SELECT body FROM {table} WHERE {GOOD_FETCH_SQL}) g, json_each(g.body, '$.value') AS j"""
+    for table in ("contact_pages", "contact_relisting")
+)

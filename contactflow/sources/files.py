@@ -57,6 +57,21 @@ def append_json_lines(df: DataFrame, path: str) -> None:
     write_json_lines(df, path, mode="append")
 
 
+def append_raw_json(records: DataFrame, path: str) -> None:
+    """Append parsed JSON values (VARIANT column ``record``) whole, one line of JSON each.
+
+    Every member keeps its name, value and type, those that are JSON null included. Earlier files
+    are never touched, and a batch without records adds none.
+    """
+    records.select(F.to_json("record").alias("value")).write.mode("append").text(path)
+
+
+def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
+    """Records written by :func:`append_raw_json`: ``record`` as VARIANT, and its number of ``members``."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.parse_json("value").alias("record"), F.size(F.json_object_keys("value")).alias("members"))
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write JSON Lines part files (NULL fields as JSON null, timestamps to the microsecond)."""
     df.write.mode(mode).options(ignoreNullFields=False, **_JSON_OPTIONS).json(path)

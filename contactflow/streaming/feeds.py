@@ -39,7 +39,7 @@ def read_pages_stream(spark: SparkSession, folder: str, file_pattern: str = "*.p
     return reader.parquet(folder)
 
 
-def _start(writer: DataStreamWriter, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+def start_stream(writer: DataStreamWriter, trigger: dict | None, path: str | None = None) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(path) if path else writer.start()
@@ -81,7 +81,7 @@ def landing_stream(pages: DataFrame, landing: str, quarantine: str, checkpoint:
         finally:
             parsed.unpersist()
 
-    return _start(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
+    return start_stream(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
 
 
 def _feed_records(pages: DataFrame, keep: list[str]) -> DataFrame:
@@ -101,7 +101,7 @@ def upsert_stream(pages: DataFrame, log_root: str, checkpoint: str, trigger: dic
         feed = master_ops.as_master_rows(_feed_records(batch, ["fetch_id"]), "feed")
         master_ops.newest_per_contact(feed).write.mode("overwrite").parquet(f"{log_root}/{BATCH}={batch_id}")
 
-    return _start(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
+    return start_stream(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
 
 
 def dedup_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -121,7 +121,7 @@ def dedup_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dict | No
     rows = first.where(F.col("__f.seen_at") == F.current_timestamp()).select(
         "contactid", "versionnumber", F.col("__f.modifiedon").alias("modifiedon"), F.col("__f.fetch_id").alias("fetch_id")
     )
-    return _start(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
+    return start_stream(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
 
 
 def hourly_fetch_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -132,7 +132,7 @@ def hourly_fetch_stream(pages: DataFrame, out: str, checkpoint: str, trigger: di
         F.count(F.lit(1)).alias("fetches"), F.sum(records).cast("bigint").alias("records")
     )
     rows = counts.select(F.col("w.start").alias("window_start"), "status_code", "fetches", "records")
-    return _start(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
+    return start_stream(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
 
 
 def late_record_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -150,7 +150,7 @@ def late_record_stream(pages: DataFrame, out: str, checkpoint: str, trigger: dic
         "late_records",
         F.floor(F.col("__max_lag") / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds"),
     )
-    return _start(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
+    return start_stream(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint), trigger)
 
 
 HISTORY_BUCKETS = 64
@@ -230,7 +230,7 @@ def consent_alert_stream(
         )
         changes.write.mode("overwrite").parquet(f"{alerts}/{BATCH}={batch_id}")
 
-    return _start(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
+    return start_stream(pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -261,5 +261,5 @@ def enrichment_stream(pages: DataFrame, known: DataFrame, out: str, checkpoint:
     pairs = records.where(F.col("email").isNotNull()).join(known, "email").select(
         "fetch_id", "contactid", "versionnumber", "CustomerID", "email"
     )
-    return _start(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint), trigger, out)
+    return start_stream(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint), trigger, out)
 

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from contactflow.operators import master as master_ops
 from contactflow.plans.landing import LAND_CONTACT_PAGES_SQL
 from contactflow.plans.leads import flattened_customers
-from contactflow.plans.sqltext import FLAT_CUSTOMERS_SQL, GOOD_FETCH_SQL, staged
+from contactflow.plans.sqltext import FLAT_CUSTOMERS_SQL, GOOD_FETCH_SQL, MERGED_COLUMNS_SQL, NORMALIZED_CONTACTS_SQL, staged, staged_lists_sql
+from contactflow.schemas import CONTACT_FIELDS
 from contactflow.session import work_dir
 from contactflow.sources.tables import read_table
-from contactflow.streaming import feeds
+from contactflow.streaming import feeds, lead_list
 
 PAGES_FILE = "contact_pages.parquet"
 UNTIL_DONE = {"availableNow": True}
@@ -92,6 +93,15 @@ def stream_leads_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
+def stream_lead_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The merged lead list after every streamed response, starting from the landed contacts."""
+    root = work_dir(spark, "stream_lead_list")
+    customers = lead_list.lead_customers(flattened_customers(spark, source_dir))
+    lead_list.apply_contacts(spark, root, read_table(spark, source_dir, "contacts"), customers, lead_list.SNAPSHOT)
+    _finish(lead_list.lead_list_stream(spark, _pages(spark, source_dir), customers, root, f"{root}/_checkpoint", UNTIL_DONE))
+    return lead_list.current_leads(spark, root)
+
+
 _RECORDS = f"(SELECT r.*, p.fetched_at FROM ({LAND_CONTACT_PAGES_SQL}) r JOIN contact_pages p USING (fetch_id))"
 
 STREAM_CONTACT_LANDING_SQL = f"""
@@ -142,4 +152,13 @@ s AS (SELECT CustomerID, {staged('EmailAddress')} AS email FROM ({FLAT_CUSTOMERS
 SELECT r.fetch_id, r.contactid, r.versionnumber, s.CustomerID, r.email FROM r JOIN s ON r.email = s.email
 """
 
+_ALL_VERSIONS = " UNION ALL ".join(
+    f"SELECT {', '.join(CONTACT_FIELDS)}, versionnumber, {rank} AS rank FROM {rows}" for rank, rows in [(0, "contacts"), (1, f"({LAND_CONTACT_PAGES_SQL})")]
+)
+_NEWEST = f"""(SELECT * FROM ({_ALL_VERSIONS}) WHERE contactid IS NOT NULL AND versionnumber IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY contactid ORDER BY versionnumber DESC, rank DESC) = 1)"""
 
+STREAM_LEAD_LIST_SQL = (
+    staged_lists_sql(NORMALIZED_CONTACTS_SQL.replace("FROM contacts", f"FROM {_NEWEST}"))
+    + f"SELECT {MERGED_COLUMNS_SQL} FROM n FULL OUTER JOIN f ON n.emailaddress = f.EmailAddress"
+)

@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "contacts",
     "contact_pages",
+    "contact_relisting",
     "db_customer",
     "db_customer_address",
     "db_address",

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from contactflow.plans import history
+from contactflow.sources.versioned import latest_version, read_version
 from tests.oracle import assert_same_rows, data_dir
 
 CASES = [
@@ -34,3 +35,26 @@ def test_watermark_advances_and_restart_reuses_it(spark, scratch_dir):
     second, w2 = history.extract_changed_customers(spark, customers, scratch_dir, w0)
     assert second.count() == 0
     assert w2 == w1
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_second_run_reports_its_changes(spark, dataset):
+    d = data_dir(dataset)
+    assert assert_same_rows(history.ingest_contact_run(spark, d), history.INGEST_CONTACT_RUN_SQL, d)
+
+
+def test_repeated_runs_add_nothing_and_their_order_does_not_matter(spark, scratch_dir):
+    d = data_dir("odd")
+    pages = {name: spark.read.parquet(f"{d}/{name}.parquet") for name in ("contact_pages", "contact_relisting")}
+
+    def master(root, *names):
+        for name in names:
+            report = history.ingest_run(spark, f"{scratch_dir}/{root}", name, pages[name])
+        newest = latest_version(spark, f"{scratch_dir}/{root}/master")
+        rows = read_version(spark, f"{scratch_dir}/{root}/master", newest).select("contactid", "versionnumber").collect()
+        return newest, sorted(map(tuple, rows)), {r.change for r in report.select("change").distinct().collect()}
+
+    version, rows, _ = master("one", "contact_pages", "contact_relisting")
+    again, same, changes = master("one", "contact_relisting", "contact_pages")
+    assert (again, same) == (version, rows) and changes <= {"unchanged", "stale"}
+    assert master("other", "contact_relisting", "contact_pages")[1] == rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from contactflow.operators.graph import connected_components
 from contactflow.plans import identity
+from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from tests.oracle import data_dir, duck
 
 TRIM = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
@@ -100,3 +101,33 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert all(got[i] == 0 for i in range(201))
     assert all(got[1000 + i] == 1000 for i in range(301))
     assert len(got) == 201 + 301
+
+
+def _newest_values(rows):
+    """Each attribute from the newest record that has it, record by record."""
+    trim = lambda v: (v or "").strip("".join(map(chr, range(33)))) or None
+    out = []
+    for name in ("firstname", "lastname", "company", "email", "phone"):
+        usable = [(-r["changed"], f"{r['type']}:{r['id']}".encode(), next(filter(None, map(trim, r[name])))) for r in rows if any(map(trim, r[name]))]
+        out.append(min(usable)[2] if usable else None)
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_golden_list_takes_newest_values(spark, dataset):
+    d = data_dir(dataset)
+    got = {r.cluster_id: tuple(r)[1:] for r in identity.golden_lead_list(spark, d).collect()}
+    cluster = {(r.node_type, r.node_id): r.cluster_id for r in identity.lead_identity_clusters(spark, d).collect()}
+    con, people = duck(d), {}
+    newest = con.execute(f"SELECT contactid, firstname, lastname, company, {', '.join(EMAIL_SLOTS + PHONE_SLOTS)}, epoch_us(modifiedon), donotphone "
+                         "FROM contacts QUALIFY row_number() OVER (PARTITION BY contactid ORDER BY versionnumber DESC) = 1").fetchall()
+    for i, first, last, company, *slots, changed, refuses in newest:
+        record = {"type": "contact", "id": i, "firstname": [first], "lastname": [last], "company": [company], "email": slots[:3], "phone": slots[3:], "changed": changed, "refuses": bool(refuses)}
+        people.setdefault(cluster["contact", i], []).append(record)
+    for i, first, last, company, email, phone, changed in con.execute("SELECT CustomerID, FirstName, LastName, CompanyName, EmailAddress, Phone, epoch_us(ModifiedDate) FROM db_customer").fetchall():
+        record = {"type": "customer", "id": i, "firstname": [first], "lastname": [last], "company": [company], "email": [email], "phone": [phone], "changed": changed, "refuses": False}
+        people.setdefault(cluster["customer", str(i)], []).append(record)
+    assert got == {
+        key: (*_newest_values(rows), sum(r["type"] == "contact" for r in rows), sum(r["type"] == "customer" for r in rows), any(r["refuses"] for r in rows))
+        for key, rows in people.items()
+    }

@@ -1,6 +1,11 @@
+import json
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from contactflow.plans import landing
+from contactflow.sources.files import append_raw_json, read_raw_json
 from tests.oracle import assert_same_rows, data_dir
 
 CASES = [
@@ -51,3 +56,23 @@ def test_batches_without_good_or_bad_fetches_stay_readable(spark, scratch_dir, g
     landed = landing.land_pages(spark, some, f"{scratch_dir}/raw", f"{scratch_dir}/quarantine")
     assert (landed.count() > 0) == good
     assert (spark.read.parquet(f"{scratch_dir}/quarantine").count() > 0) == (not good)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_raw_records_of_both_runs_come_back(spark, dataset):
+    d = data_dir(dataset)
+    assert assert_same_rows(landing.append_raw_contacts(spark, d), landing.APPEND_RAW_CONTACTS_SQL, d)
+
+
+def test_raw_json_keeps_every_member_and_earlier_files(spark, scratch_dir):
+    # made-up records: missing, null, nested, non-ASCII and unknown members
+    records = ['{"contactid":"c1","x":null,"n":1.5,"deep":{"a":[1,null]}}', '{"contactid":"é\\n2","big":12345678901234567890}', "[]", '"text"']
+    df = spark.createDataFrame([(r,) for r in records], "value string").select(F.parse_json("value").alias("record"))
+    append_raw_json(df, scratch_dir)
+    before = {name: os.path.getmtime(os.path.join(scratch_dir, name)) for name in os.listdir(scratch_dir) if name.startswith("part")}
+    append_raw_json(df.limit(0), scratch_dir)
+    append_raw_json(df.limit(1), scratch_dir)
+    assert all(os.path.getmtime(os.path.join(scratch_dir, name)) == time for name, time in before.items())
+    back = read_raw_json(spark, scratch_dir).select(F.to_json("record").alias("text"), "members").collect()
+    assert sorted(json.dumps(json.loads(r.text), sort_keys=True) for r in back) == sorted(json.dumps(json.loads(r), sort_keys=True) for r in [*records, records[0]])
+    assert sorted(r.members or 0 for r in back if r.text[0] == "{") == [2, 4, 4]

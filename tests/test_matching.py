@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from contactflow.functions.names import ACCENTED, PLAIN, deletion_keys, fold
 from contactflow.operators.matching import similar_name_pairs
 from contactflow.plans import matching
-from tests.oracle import data_dir
+from tests.oracle import assert_same_rows, data_dir
 
 
 def auc(pairs):
@@ -103,3 +103,11 @@ def test_shared_mailbox_proposes_only_equal_names(spark):
         "CustomerID long, s_first string, s_last string, s_email string, s_phone string",
     )
     assert sorted(map(tuple, exact_key_candidates(contacts, customers).collect())) == [("c3", 1), ("c9", 2)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd", "sf0.1"])
+def test_match_rules_against_reviews(spark, dataset):
+    d = data_dir(dataset)
+    result = matching.match_rule_evaluation(spark, d)
+    assert assert_same_rows(result, matching.MATCH_RULE_EVALUATION_SQL, d) == 4
+    assert result.selectExpr("true_positives + false_negatives").distinct().count() == 1

@@ -161,3 +161,40 @@ def test_versions_count_once_complete_and_may_be_empty(spark, scratch_dir):
     # a job that stopped half-way: rows without the mark of a complete version
     spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/version=2")
     assert latest_version(spark, root) == 1
+
+
+def test_failed_pages_are_requested_again(spark, scratch_dir, capfd):
+    # recorded responses made up for the test: throttled twice, then good; cut off for good; good at once
+    answers = {
+        "1.1.429.json": "slow down", "1.2.503.json": "", "1.3.json": '{"value": []}', "1.4.json": "never requested",
+        "2.1.json": '{"value": [', "2.2.401.json": "no", "3.json": '{"value": [{"contactid": "c"}]}',
+    }
+    for name, body in answers.items():
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write(body)
+    rest.register(spark)
+    reader = spark.read.format("contact_api").options(paths=json.dumps(["/a", "/b", "/c"]), transport="files", folder=scratch_dir)
+    pages = reader.options(client_secret="hidden-secret", client_id="reader").load()
+    got = {r.request_path: (r.attempts, r.status_code, r.is_good) for r in pages.collect()}
+    assert got == {"/a": (3, 200, True), "/b": (2, 401, False), "/c": (1, 200, True)}
+    pages.explain("extended")
+    assert "hidden-secret" not in "".join(capfd.readouterr())
+
+
+def test_client_waits_for_answers_and_renews_its_token():
+    # a made-up server: no answer, a refused token, then a good page
+    sent = []
+
+    def send(request, timeout):
+        sent.append((request.full_url, request.get_header("Authorization")))
+        if request.full_url == "http://login/token":
+            assert request.data == b"grant_type=client_credentials&client_id=a&client_secret=b&resource=r"
+            return 200, json.dumps({"access_token": f"t{len(sent)}"})
+        if len(sent) == 2:
+            raise ConnectionResetError
+        return (401, "") if len(sent) == 3 else (200, '{"value": []}')
+
+    options = {"token_url": "http://login/token", "client_id": "a", "client_secret": "b", "resource": "r", "wait": "0", "base_url": "http://api"}
+    assert rest.first_good(rest.ApiClient(options, send).responses("/x")) == (2, 200, '{"value": []}', True)
+    assert [url for url, _ in sent] == [options["token_url"], "http://api/x", "http://api/x", options["token_url"], "http://api/x"]
+    assert sent[-1][1] == "Bearer t4"

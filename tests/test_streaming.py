@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from contactflow.operators.pages import unwrap_records
 from contactflow.plans.history import CONTACT_MASTER_UPSERT_SQL
 from contactflow.plans.landing import API_RESPONSE_QUARANTINE_SQL, LAND_CONTACT_PAGES_SQL
-from contactflow.streaming import feeds, jobs
+from contactflow.plans.leads import flattened_customers
+from contactflow.streaming import feeds, jobs, lead_list
 from tests.oracle import assert_same_rows, data_dir
 
 CASES = [
@@ -16,6 +18,7 @@ CASES = [
     (jobs.stream_hourly_fetch_counts, jobs.STREAM_HOURLY_FETCH_COUNTS_SQL),
     (jobs.stream_late_record_counts, jobs.STREAM_LATE_RECORD_COUNTS_SQL),
     (jobs.stream_consent_change_alerts, jobs.STREAM_CONSENT_CHANGE_ALERTS_SQL),
+    (jobs.stream_lead_list, jobs.STREAM_LEAD_LIST_SQL),
     (jobs.stream_leads_enrichment, jobs.STREAM_LEADS_ENRICHMENT_SQL),
 ]
 
@@ -119,3 +122,26 @@ def test_repeated_fetch_is_not_emitted_again_but_an_earlier_one_corrects(spark,
     assert written[0] > 0
     assert written[1] == written[0]
     assert written[2] == 2 * written[0]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_lead_list_is_the_same_in_any_order_and_after_restarts(spark, scratch_dir, order):
+    d = data_dir("sf0.01")
+    files = [f for _, f in _split_pages(spark, d, scratch_dir, 4)][::order]
+    incoming, root = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "list")
+    os.makedirs(incoming)
+    customers = lead_list.lead_customers(flattened_customers(spark, d))
+    contacts = spark.read.parquet(f"{d}/contacts.parquet")
+    lead_list.apply_contacts(spark, root, contacts, customers, lead_list.SNAPSHOT)
+    for files_now in (files[:1], files[1:3], files[3:]):
+        for f in files_now:
+            os.link(f, os.path.join(incoming, f"{files.index(f)}.parquet"))
+        q = lead_list.lead_list_stream(spark, feeds.read_pages_stream(spark, incoming, files_per_batch=1), customers, root, f"{scratch_dir}/ckpt", {"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+    assert_same_rows(lead_list.current_leads(spark, root), jobs.STREAM_LEAD_LIST_SQL, d)
+    # A batch that is repeated after it was committed leaves the list as it is.
+    again = unwrap_records(spark.read.parquet(files[3]))
+    lead_list.apply_contacts(spark, root, again, customers, 3)
+    assert_same_rows(lead_list.current_leads(spark, root), jobs.STREAM_LEAD_LIST_SQL, d)
+    assert_same_rows(spark.read.parquet(f"{root}/quarantine").drop("batch_id"), API_RESPONSE_QUARANTINE_SQL, d)
