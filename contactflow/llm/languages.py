@@ -51,7 +51,8 @@ def fit_trigrams(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
             for lang, text in zip(batch.lang, batch.text):
                 counts = np.bincount(_buckets(text), minlength=BUCKETS)
                 totals[lang] = totals.get(lang, 0) + counts
-        yield pd.DataFrame({"lang": list(totals), "counts": [c.astype(np.int64).tobytes() for c in totals.values()]})
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "counts": [c.astype(np.int64).tobytes() for c in totals.values()]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int64) for c in rows.counts)
@@ -73,12 +74,15 @@ def identify_languages(rows: DataFrame, model: tuple[list[str], np.ndarray]) ->
 
     Reads columns ``text``, ``declared`` (a language code or null) and ``host``. Missing evidence
     of one kind leaves the decision to the others. With no text, markup or host at all, the
-    commonest language is returned with its share as the confidence.
+    commonest language is returned with its share as the confidence. If the model knows no language,
+    both are null.
     """
     languages, scores = model
     broadcast = rows.sparkSession.sparkContext.broadcast(scores)
     kept = [f for f in rows.schema.fields if f.name not in ("text", "language", "confidence")]
     names = [f.name for f in kept]
+    if not languages:
+        return rows.select(*names, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.ascontiguousarray(broadcast.value.T)

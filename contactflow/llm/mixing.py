@@ -27,35 +27,30 @@ MOST_COPIES = 3
 def settle(sizes: np.ndarray, shares: np.ndarray, lot: np.random.Generator) -> np.ndarray:
     """Round ``shares`` (0 to 1) to 0 or 1, all but one, keeping the sum of ``sizes * shares``.
 
-    Documents come largest first, so the one left over tends to be small. The first of a pair
-    draws its lot once, to 1 with the probability of its share, and trades with those that
-    follow until it gets there.
+    Documents come largest first, so the one left over tends to be small. Of two open documents, words move
+    to the first one, or away from it, until either is settled. The odds of the two moves are such that each
+    document's share stays what it was on average.
     """
     shares = shares.astype(float).copy()
-    held, rises = -1, False
+    shares[sizes == 0] = 0
+    held = -1
     for i, size in enumerate(sizes):
-        if size == 0:
-            shares[i] = 0
         if not 1e-9 < shares[i] < 1 - 1e-9:
             shares[i] = round(shares[i])
             continue
         if held < 0:
-            held, rises = i, lot.random() < shares[i]
+            held = i
             continue
-        wants = sizes[held] * (1 - shares[held] if rises else shares[held])
-        gives = size * (shares[i] if rises else 1 - shares[i])
-        moved = min(wants, gives) * (1 if rises else -1)
-        if wants <= gives:
-            shares[held] = float(rises)
-            shares[i] -= moved / size
-            held = i if 1e-9 < shares[i] < 1 - 1e-9 else -1
-            if held < 0:
-                shares[i] = round(shares[i])
-            else:
-                rises = lot.random() < shares[i]
-        else:
-            shares[held] += moved / sizes[held]
-            shares[i] = float(not rises)
+        up = min(sizes[held] * (1 - shares[held]), size * shares[i])
+        down = min(sizes[held] * shares[held], size * (1 - shares[i]))
+        moved = up if lot.random() * (up + down) < down else -down
+        shares[held] += moved / sizes[held]
+        shares[i] -= moved / size
+        still_open = [k for k in (held, i) if 1e-9 < shares[k] < 1 - 1e-9]
+        for k in (held, i):
+            if k not in still_open:
+                shares[k] = round(shares[k])
+        held = still_open[0] if still_open else -1
     return shares
 
 

@@ -14,7 +14,9 @@ more. For sets of sizes a and b that allows at most (a + b) / 9 shingles in only
   compared by a small dense sketch, whose Hamming distance never exceeds the number of
   differing shingles, and then exactly.
 * **The rest.** Sets tied to the same centre that still lie in different components are compared
-  with each other in tiles, first by sketch, then exactly, so no link between components is lost.
+  with each other in tiles: first by sketch, to find those with a possible partner, then exactly. A
+  tile joins what is linked at once and puts out only links that connect two components, so it never
+  gives more rows than it has members, and no link between components is lost.
 
 Documents with equal sets share one node throughout, so thousands of copies cost one.
 """
@@ -32,12 +34,13 @@ from pyspark.sql import functions as F
 
 from contactflow.llm.shingles import folded, mix, parity_sketch, shingle_set, sketch_distance
 from contactflow.llm.storage import stored
-from contactflow.operators.graph import connected_components
+from contactflow.operators.graph import connected_components, join_splitting
 
 # Blocks of the sketch per shingle of the largest set of a size band.
 BLOCKS_PER_SHINGLE = 0.35
-# Sets compared with one another in one tile.
+# Sets compared with one another in one tile, and bytes of them.
 TILE_ROWS = 2000
+TILE_BYTES = 64 << 20
 
 
 def _similar(size: int, other: int, shared: int) -> bool:
@@ -117,48 +120,74 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[linked, ["u", "v"]]
 
 
-def _across_components(tile: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a tile from different components whose sketches allow a link."""
-    found = []
-    if len(tile):
-        width = tile.sketch.map(len).min()
-        sketches = np.stack([folded(s, width) for s in tile.sketch])
-        nodes, labels, sizes = tile.node.to_numpy(), tile.label.to_numpy(), tile.size_.to_numpy()
-        left = tile.is_left.to_numpy()
-        right = np.flatnonzero(tile.is_right.to_numpy())
-        for i in np.flatnonzero(left):
-            others = right[(labels[right] != labels[i]) & (5 * np.minimum(sizes[right], sizes[i]) >= 4 * np.maximum(sizes[right], sizes[i]))]
-            apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
-            found += [(nodes[i], nodes[j]) for j in others[9 * apart <= sizes[others] + sizes[i]]]
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pd.DataFrame({"u": pairs.min(axis=1), "v": pairs.max(axis=1)})
+class _Tile:
+    """Members of one group, with those of other components whose sketches allow a link."""
 
+    def __init__(self, rows: pd.DataFrame):
+        self.labels, self.sizes = rows.label.to_numpy(copy=True), rows.size_.to_numpy()
+        self.left, self.right = np.flatnonzero(rows.is_left), np.flatnonzero(rows.is_right)
+        width = rows.sketch.map(len).min()
+        self.sketches = np.stack([folded(s, width) for s in rows.sketch])
 
-def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Those of the candidate ``pairs`` (u, v) whose whole shingle sets are similar enough."""
-    wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
+    def partners(self, i: int) -> np.ndarray:
+        sizes, right = self.sizes, self.right
+        others = right[(self.labels[right] != self.labels[i]) & (5 * np.minimum(sizes[right], sizes[i]) >= 4 * np.maximum(sizes[right], sizes[i]))]
+        apart = np.bitwise_count(self.sketches[others] ^ self.sketches[i]).sum(axis=1)
+        return others[9 * apart <= sizes[others] + sizes[i]]
+
+
+def _with_partners(rows: pd.DataFrame) -> pd.DataFrame:
+    """The members of a tile that may be linked with another component."""
+    tile, found = _Tile(rows), np.zeros(len(rows), bool)
+    for i in tile.left:
+        partners = tile.partners(i)
+        found[partners] = True
+        found[i] |= len(partners) > 0
+    return rows.loc[found, ["centre", "node"]]
+
+
+def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links of a tile that join two components, as pairs of their labels."""
+    tile, given, joined = _Tile(rows), rows.label.to_numpy(), []
+    sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
+    for i in tile.left:
+        for j in tile.partners(i):
+            if tile.labels[i] != tile.labels[j] and _similar(len(sets[i]), len(sets[j]), len(np.intersect1d(sets[i], sets[j], assume_unique=True))):
+                joined.append((given[i], given[j]))
+                tile.labels[tile.labels == tile.labels[j]] = tile.labels[i]
+    return pd.DataFrame(np.array(joined, np.int64).reshape(-1, 2), columns=["u", "v"])
+
+
+def _shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``(node, shingles)`` for the ``wanted`` nodes, taken from the texts again."""
     ids = stored(nodes.join(wanted, "node").select("node", "id"), "near-duplicate-candidates")
     texts = docs.join(ids.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi").select(text_column)
     sets = texts.mapInArrow(_sets, "node bigint, shingles binary").join(ids.select("node"), "node", "left_semi")
-    sets = stored(sets.groupBy("node").agg(F.min("shingles").alias("shingles")), "near-duplicate-sets")
+    return stored(sets.groupBy("node").agg(F.min("shingles").alias("shingles")), "near-duplicate-sets")
+
+
+def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Those of the candidate ``pairs`` (u, v) whose whole shingle sets are similar enough."""
+    wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
+    sets = _shingle_sets(wanted, nodes, docs, id_column, text_column)
     with_sets = pairs.join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("set_u")), "u").join(
         sets.select(F.col("node").alias("v"), F.col("shingles").alias("set_v")), "v"
     )
     return with_sets.select("u", "v", "set_u", "set_v").mapInPandas(_verified, "u bigint, v bigint")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal the members of each centre into a grid of tiles; every left and right part meet once."""
-    sizes = members.groupBy("centre").agg(
-        F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"), F.min("label").alias("low"), F.max("label").alias("high")
-    ).where("low < high")
-    dealt = members.join(sizes, "centre").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+def _tiles(members: DataFrame, payload: str) -> DataFrame:
+    """Deal the members of each centre into a grid of tiles of bounded size; every left and right part meet once.
+
+    ``payload`` is the column that takes most room. Centres whose members are all in one component are left out.
+    """
+    parts = F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum(F.length(payload)) / TILE_BYTES)).cast("int")
+    sizes = members.groupBy("centre").agg(parts.alias("parts"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    dealt = join_splitting(members, sizes.select("centre", "parts"), "centre").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     others = F.sequence(F.lit(0), F.col("parts") - 1)
     cells = F.transform(others, lambda other: F.struct(F.least("part", other).alias("row"), F.greatest("part", other).alias("column")))
-    cell = dealt.select("*", F.explode(cells).alias("cell"))
-    return cell.select(
-        "centre", "cell", "node", "label", "size_", "sketch",
-        (F.col("part") == F.col("cell.row")).alias("is_left"), (F.col("part") == F.col("cell.column")).alias("is_right"),
+    return dealt.withColumn("cell", F.explode(cells)).select(
+        *members.columns, "cell", (F.col("part") == F.col("cell.row")).alias("is_left"), (F.col("part") == F.col("cell.column")).alias("is_right")
     )
 
 
@@ -177,7 +206,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     keys = linkable.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
     stars = stored(
-        keys.join(shared.select("key", "centre"), "key").where("node > centre").select(F.col("centre").alias("u"), F.col("node").alias("v")).distinct(),
+        join_splitting(keys, shared.select("key", "centre"), "key").where("node > centre").select(F.col("centre").alias("u"), F.col("node").alias("v")).distinct(),
         "near-duplicate-stars",
     )
     nodes = linkable.groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size_"), F.first("sketch").alias("sketch"))
@@ -194,20 +223,19 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     labelled = nodes.join(labels.withColumnRenamed("vertex", "node"), "node", "left").withColumn("label", F.coalesce("component", "node"))
     ties = stars.select(F.col("u").alias("centre"), F.col("v").alias("node")).union(stars.select("u", "u").distinct())
     members = ties.join(labelled.select("node", "label", "size_", "sketch"), "node")
-    across = _tiles(members).groupBy("centre", "cell").applyInPandas(_across_components, "u bigint, v bigint")
-    across = stored(across.distinct().join(stars, ["u", "v"], "left_anti"), "near-duplicate-across")
-    more = _verify(across, nodes, rows, "id", "text")
-    label_links = more.join(labels.select(F.col("vertex").alias("u"), F.col("component").alias("cu")), "u", "left").join(
-        labels.select(F.col("vertex").alias("v"), F.col("component").alias("cv")), "v", "left"
-    ).select(F.coalesce("cu", "u").alias("u"), F.coalesce("cv", "v").alias("v"))
-    merged = connected_components(stored(label_links, "near-duplicate-more"))
+    open_members = _tiles(members, "sketch").groupBy("centre", "cell").applyInPandas(_with_partners, "centre bigint, node bigint")
+    open_members = stored(open_members.distinct(), "near-duplicate-open")
+    sets = _shingle_sets(open_members.select("node").distinct(), nodes, rows, "id", "text")
+    with_sets = open_members.join(labelled.select("node", "label", "size_", "sketch"), "node").join(sets, "node")
+    joining = _tiles(with_sets, "shingles").groupBy("centre", "cell").applyInPandas(_joining_links, "u bigint, v bigint")
+    merged = connected_components(stored(joining, "near-duplicate-more"))
     final = labels.join(merged.select(F.col("vertex").alias("component"), F.col("component").alias("top")), "component", "full").select(
         F.coalesce("vertex", "component").alias("node"), F.coalesce("top", "component").alias("label")
     )
     ids = linkable.groupBy("node").agg(F.min("id").alias("first_id")).join(final, "node", "left")
     ids = stored(ids.withColumn("label", F.coalesce("label", "node")), "near-duplicate-ids")
     smallest = ids.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    components = ids.join(smallest, "label").select("node", "component_id")
+    components = join_splitting(ids, smallest, "label").select("node", "component_id")
     return signed.select("id", "n_shingles", "node").join(components, "node", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
     )

@@ -223,6 +223,7 @@ def test_settling_is_fair_and_keeps_the_sum():
     rounds = np.array([settle(sizes, np.full(8, 0.3), np.random.default_rng(i)) for i in range(3000)])
     assert np.allclose(rounds @ sizes, 0.3 * sizes.sum())
     assert ((rounds > 0) & (rounds < 1)).sum(axis=1).max() <= 1
+    assert np.abs(np.array([settle(sizes, np.full(8, 0.3), np.random.default_rng(i)) for i in range(20_000)]).mean(axis=0) - 0.3).max() < 0.02
 
 
 def test_odd_sources(spark, folder):
@@ -293,3 +294,13 @@ def test_a_quoted_line_comes_from_its_latest_writer(spark):
     assert got[("a", 4)] == (3, 3, 1)
     assert got[("c", 1)] == (None, 1, 0)
     assert all(got[("b", i)] == (i - 1 if i else None, 0, i) for i in range(300))
+
+
+def test_languages_without_labelled_texts_or_rows(spark):
+    # One task of many has texts; then no text is labelled; then there is none.
+    labelled = spark.createDataFrame([("en", "the words of a text")], "lang string, text string").repartition(8)
+    rows = spark.createDataFrame([("the words", None, None)], "text string, declared string, host string")
+    assert identify_languages(rows, fit_trigrams(labelled)).first().language == "en"
+    for none in (labelled.limit(0), labelled.withColumn("lang", F.lit(None).cast("string"))):
+        assert tuple(identify_languages(rows, fit_trigrams(none)).first())[-2:] == (None, None)
+    assert identify_languages(rows.limit(0), fit_trigrams(labelled)).count() == 0
