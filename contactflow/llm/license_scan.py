@@ -11,6 +11,7 @@ suppressed, and so is a family where it overlaps one of its versions.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -198,10 +199,23 @@ def detect(joined: bytes, rules: list[Signature]) -> list[tuple[int, int, str, f
         for m in rule.pattern.finditer(excerpt)
     ]
     accepted: list[tuple[int, int, str, float]] = []
+    longest = max((end - start for _, _, start, end, _, _ in found), default=0)
     for _, _, start, end, label, confidence in sorted(found):
-        if not any(s <= start and end <= e or s < end and start < e and known.startswith(f"{label}-") for s, e, known, _ in accepted):
-            accepted.append((start, end, label, confidence))
-    return sorted(accepted)
+        # Only findings that begin within the longest one's length before can reach this far.
+        near = accepted[bisect_left(accepted, (start - longest,)) : bisect_left(accepted, (end,))]
+        if not any(s <= start and end <= e or s < end and start < e and known.startswith(f"{label}-") for s, e, known, _ in near):
+            insort(accepted, (start, end, label, confidence))
+    return accepted
+
+
+def spaces_before(joined: bytes, places: list[int]) -> list[int]:
+    """How many spaces stand before each of the ordered ``places``, counted in one pass."""
+    counts, at, count = [], 0, 0
+    for place in places:
+        count += joined.count(b" ", at, place)
+        counts.append(count)
+        at = place
+    return counts
 
 
 def phrase_places(joined: bytes) -> list[tuple[int, str]]:
@@ -242,10 +256,12 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
                 words = words_of(text)
                 joined = b" " + b" ".join(words) + b" "
                 counts.append(len(words))
-                phrases.append([{"word": joined.count(b" ", 0, at), "label": label} for at, label in phrase_places(joined)])
-                detections.append([
-                    {"word": joined.count(b" ", 0, start) - 1, "label": label, "confidence": c} for start, _, label, c in detect(joined, rules)
-                ])
+                placed = phrase_places(joined)
+                numbers = spaces_before(joined, [at for at, _ in placed])
+                phrases.append([{"word": word, "label": label} for word, (_, label) in zip(numbers, placed)])
+                found = detect(joined, rules)
+                numbers = spaces_before(joined, [start for start, *_ in found])
+                detections.append([{"word": word - 1, "label": label, "confidence": c} for word, (_, _, label, c) in zip(numbers, found)])
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, names), pa.array(counts, pa.int64()), pa.array(phrases, pa.list_(place)), pa.array(detections, pa.list_(detection))],
                 [*names, *added],

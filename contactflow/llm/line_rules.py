@@ -18,7 +18,7 @@ REPEAT_WINDOW = 5
 # The mark of a Markdown heading or bullet with text behind it.
 LEADING_MARK = rf"^[\x20\t]*(?:#{{1,6}}|\*)[\x20\t]+(?=[^{SYMBOLS}\x20\t])"
 
-# Phrases of page furniture; a short line that holds one is no content.
+# Phrases of page furniture; a short line that consists mostly of them is no content.
 BOILERPLATE = [
     "accept cookies", "all rights reserved", "back to top", "click here", "cookie policy", "enable javascript",
     "log in to", "next page", "previous page", "privacy policy", "read more", "share this", "sign up", "skip to content",
@@ -78,7 +78,8 @@ def failing_line(line: Column) -> Column:
     shouting = (F.upper(line) == line) & (F.lower(line) != line) & (F.length(line) >= 20) | line.contains("!! ") & line.rlike(r"!!.*!!.*!!")
     separators = [line.contains(f" {mark} ") for mark in NAVIGATION_MARKS]
     navigation = reduce(Column.__or__, separators) & line.rlike(NAVIGATION)
-    boilerplate = (F.length(line) <= BOILERPLATE_LENGTH) & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b")
+    phrases = rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b"
+    boilerplate = (F.length(line) <= BOILERPLATE_LENGTH) & line.rlike(phrases) & (2 * F.length(F.regexp_replace(line, phrases, "")) <= F.length(line))
     return punctuation | shouting | navigation | boilerplate
 
 

@@ -25,6 +25,17 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"[^\p{L}\p{N}]+", " "))
 
 
+def without_quotes(text: Column) -> Column:
+    """The writer's own words: quoted lines go, and with them the blank lines around them."""
+    gap = "\0"
+    marked = F.array_join(F.transform(F.split(text, "\n"), lambda line: F.when(quote_level(line) > 0, gap).otherwise(line)), "\n")
+    # Behind a gap and, read backwards, before it.
+    for _ in range(2):
+        marked = F.reverse(F.regexp_replace(marked, r"\x00[\x00\x20\t\n]*\n", gap))
+    own = F.translate(F.regexp_replace(marked, r"\A\x00+|\x00+\z", ""), gap, "\n")
+    return F.when(F.exists(F.split(text, "\n"), lambda line: quote_level(line) > 0), own).otherwise(text)
+
+
 def _with_sources(passages: DataFrame) -> DataFrame:
     """``passages`` with ``source``, the latest earlier position that wrote the same passage.
 
@@ -43,16 +54,19 @@ def _with_sources(passages: DataFrame) -> DataFrame:
 
 
 def reply_order(messages: DataFrame, conversation: str = "conv_id", position: str = "turn", text: str = "text") -> DataFrame:
-    """``(conversation, position, reply_to, thread, depth, text)`` for every message.
+    """``messages`` with the text freed of quotes, and ``reply_to``, ``thread`` and ``depth``.
 
     ``reply_to`` is the position of the earlier message that most of the outermost quoted lines
     come from (the latest one, if equal), where a line comes from the latest message that wrote it
     before; ``thread`` the position where the chain of replies
     starts, ``depth`` the number of replies up to it. Ordering by conversation, thread, depth and
     position gives the exchange in reply order. Messages without a known quote start a thread. A
-    null text stays null. Messages that repeat a position are answered as one.
+    null text stays null. Messages that repeat a position are answered as one. All other columns
+    stay, but those already bearing one of the new names give way.
     """
-    rows = stored(messages.select(F.col(conversation).alias("c"), F.col(position).alias("p"), F.col(text).alias("t")), "quote-messages")
+    others = [name for name in messages.columns if name not in (conversation, position, text, "reply_to", "thread", "depth")]
+    rest = F.struct(F.lit(0).alias("-"), *[F.col(f"`{name}`") for name in others]).alias("rest")
+    rows = stored(messages.select(F.col(conversation).alias("c"), F.col(position).alias("p"), F.col(text).alias("t"), rest), "quote-messages")
     lines = rows.select("c", "p", F.explode(F.split("t", "\n")).alias("line")).select(
         "c", "p", quote_level(F.col("line")).alias("level"), _normalised(F.col("line")).alias("plain")
     ).where("plain != ''").select("c", "p", "level", F.xxhash64("plain").alias("passage"))
@@ -77,9 +91,9 @@ def reply_order(messages: DataFrame, conversation: str = "conv_id", position: st
         )
         step = stored(moved, "quote-chains")
         state, following = state.union(step.where("done")), step.where("not done")
-    own = F.array_join(F.filter(F.split("t", "\n"), lambda line: quote_level(line) == 0), "\n")
     same = [rows["c"].eqNullSafe(state["c"]), rows["p"].eqNullSafe(state["p"])]
     return rows.join(state, same, "left").select(
         rows["c"].alias(conversation), rows["p"].alias(position), "reply_to", F.coalesce("thread", rows["p"]).alias("thread"),
-        F.coalesce("depth", F.lit(0)).alias("depth"), F.trim(own).alias(text),
+        F.coalesce("depth", F.lit(0)).alias("depth"), without_quotes(F.col("t")).alias(text),
+        *[F.col("rest").getField(name).alias(name) for name in others],
     )

@@ -39,6 +39,20 @@ SECRET_RULES = [
     SecretRule("code-host", r"gh[pousr]_[A-Za-z0-9]{36}"),
     SecretRule("chat-bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("payment", r"sk_live_[A-Za-z0-9]{24,}"),
+    SecretRule("payment", r"rk_live_[A-Za-z0-9]{24,}"),
+    SecretRule("cloud", r"ASIA[A-Z0-9]{16}"),
+    SecretRule("cloud", r"AIza[A-Za-z0-9_-]{35}"),
+    SecretRule("cloud", r"AccountKey=[A-Za-z0-9+/]{86}=="),
+    SecretRule("cloud", r"dop_v1_[0-9a-f]{64}"),
+    SecretRule("code-host", r"github_pat_[A-Za-z0-9_]{60,}"),
+    SecretRule("code-host", r"glpat-[A-Za-z0-9_-]{20}"),
+    SecretRule("packages", r"npm_[A-Za-z0-9]{36}"),
+    SecretRule("packages", r"pypi-[A-Za-z0-9_-]{50,}"),
+    SecretRule("packages", r"dckr_pat_[A-Za-z0-9_-]{20,}"),
+    SecretRule("models", r"hf_[A-Za-z]{34}"),
+    SecretRule("mail", r"SG\.[A-Za-z0-9_-]{22}\.[A-Za-z0-9_-]{43}"),
+    SecretRule("chat-bot", r"hooks\.slack\.com/services/[A-Za-z0-9/]{20,}"),
+    SecretRule("database", r"(postgres|postgresql|mysql|mongodb|mongodb\+srv|redis|amqp)://[A-Za-z0-9_.%-]*:[A-Za-z0-9_.%!*+-]+@"),
     SecretRule("web-token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 ]
 
@@ -59,7 +73,7 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
 def find_secrets(docs: DataFrame, text_column: str = "text", rules: list[SecretRule] | None = None) -> DataFrame:
     """``docs`` with the text replaced by a column ``secrets``: spans (kind, start, end) by start, then by order of the rules.
 
-    Positions count code points, the end is exclusive. Matches of one rule are the leftmost ones
+    Positions count code points, the end is exclusive; a byte that is not UTF-8 counts as one. Matches of one rule are the leftmost ones
     and don't overlap; too short ones are dropped. A null or empty text has no spans. A column already named ``secrets`` gives way.
     """
     rules = SECRET_RULES if rules is None else rules
@@ -77,7 +91,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", rules: list[SecretR
                 decoded: dict[int, str] = {}
                 for order, (rule, pattern, rows) in enumerate(zip(rules, searched, index.candidates(block))):
                     for i in rows.nonzero()[0].tolist():
-                        text = decoded.get(i) or decoded.setdefault(i, block[i].decode())
+                        text = decoded.get(i) or decoded.setdefault(i, block[i].decode(errors="replace"))
                         found[start + i] += [
                             (m.start(), order, m.end()) for m in pattern.finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.least
                         ]

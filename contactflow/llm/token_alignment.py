@@ -35,8 +35,8 @@ PIECE_ENDS = 1 << 16
 # Before the spaces that lead to the next word.
 _GAP = re.compile(r"(?<=\S)(?= +\S)")
 # Characters of texts aligned together, and bytes of words that a worker remembers.
-BLOCK_CHARS = 1 << 21
-REMEMBERED_BYTES = 1 << 23
+BLOCK_CHARS = 1 << 20
+REMEMBERED_BYTES = 1 << 22
 _NONE = np.empty(0, np.int64)
 
 

@@ -61,6 +61,9 @@ def test_mix_repeats_whole_rows(spark, source_dir):
 def test_run_shards_every_copy(spark, source_dir):
     placed = pipeline.run(spark, source_dir).collect()
     assert placed and all(0 <= row.shard < 16 for row in placed)
+    given = {row.text for row in spark.read.parquet(f"{source_dir}/documents.parquet").collect()}
+    assert sum(row.text in given for row in placed) >= len(placed) - 3
+    assert len({(row.shard, row.slot) for row in placed}) == len(placed)
 
 
 def test_no_documents(spark, source_dir, tmp_path):

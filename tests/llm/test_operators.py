@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -10,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactflow.llm import queries
-from contactflow.llm.contamination import banded_distance, find_passages
+from contactflow.llm.contamination import PassageIndex, banded_distance, find_passages
 from contactflow.llm.languages import fit_trigrams, identify_languages
-from contactflow.llm.license_scan import detect, signatures
+from contactflow.llm.license_scan import detect, scan_licenses, signatures, spaces_before
 from contactflow.llm.line_rules import judge_lines
 from contactflow.llm.mixing import mix_sources, settle
 from contactflow.llm.quotes import reply_order
+from contactflow.llm.secret_scan import find_secrets
 from contactflow.llm.sharding import balanced_bins, best_fit_decreasing, shard_documents
 from contactflow.llm.trigrams import TrigramIndex, trigram_query
 from contactflow.llm.url_rules import judge_urls, rule_table
@@ -304,3 +306,77 @@ def test_languages_without_labelled_texts_or_rows(spark):
     for none in (labelled.limit(0), labelled.withColumn("lang", F.lit(None).cast("string"))):
         assert tuple(identify_languages(rows, fit_trigrams(none)).first())[-2:] == (None, None)
     assert identify_languages(rows.limit(0), fit_trigrams(labelled)).count() == 0
+
+
+def test_a_phrase_of_many_items_is_no_leak(spark):
+    # Made-up questions that begin alike; each goes on in its own words.
+    rng = random.Random(6)
+    say = lambda n: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(3, 8))) for _ in range(n))
+    phrase = "which of the following statements about the passage above is true"
+    items = [(i, f"{phrase} {say(30)}") for i in range(400)]
+    items.append((400, items[0][1].upper()))
+    half = " ".join(items[7][1].split()[20:])
+    docs = [(1, f"{say(9)} {phrase} {say(9)}"), (2, f"{phrase} " * 3000), (3, f"{say(20)} {half}"), (4, items[0][1])]
+    found = find_passages(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(3, 7), (4, 0), (4, 400)]
+
+
+def test_common_grams_lose_no_item():
+    rng = random.Random(8)
+    say = lambda n: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(3, 8))) for _ in range(n)).encode()
+    items = [(i, b"the usual opening words of it " + say(rng.randint(1, 40))) for i in range(600)]
+    index = PassageIndex(items)
+    assert len(index.grams) < sum(len(text) - 7 for _, text in items) - 5000
+    for item, text in items[::20]:
+        assert item in {found for found, *_ in index.search(say(30) + b" " + text + b" " + say(30))}
+    started = time.perf_counter()
+    index.search(b"the usual opening words of it " * 300)
+    assert time.perf_counter() - started < 10
+
+
+def test_wrapped_prose_keeps_its_lines(spark):
+    prose = "Each spring the bell rang twice, and\nevery boy in the valley was expected to sign up\nfor the long walk, whatever the weather was.\nThose who came back were asked to read more books."
+    [row] = judge_lines(spark.createDataFrame([(prose,)], "text string")).collect()
+    assert row.quality.clean_text == prose and row.quality.kept
+
+
+def test_many_license_notices_take_time_in_proportion():
+    def seconds(count):
+        joined = b" " + b" ".join(words_of(b'"license": "MIT", released under the mit license\n' * count)) + b" "
+        started = time.perf_counter()
+        found = detect(joined, signatures())
+        assert len(spaces_before(joined, [start for start, *_ in found])) >= count
+        return time.perf_counter() - started
+
+    assert seconds(16_000) < 6 * max(seconds(4_000), 0.05)
+
+
+def test_kinds_of_secrets_and_invalid_bytes(spark):
+    # Made up for this test; no real credentials.
+    made_up = {
+        "cloud": ["ASIA" + "B2" * 8, "AIza" + "x-Y_9" * 7, "AccountKey=" + "Ab+/" * 21 + "Ab=="], "packages": ["npm_" + "aB3" * 12, "pypi-" + "Ab_-9" * 11],
+        "code-host": ["glpat-" + "aB3-_" * 4], "database": ["postgres://user:pa%20ss@db.example/x", "mongodb+srv://u:p@h"], "mail": ["SG." + "a" * 22 + "." + "b" * 43],
+    }
+    for kind, texts in made_up.items():
+        for text in texts:
+            [row] = find_secrets(spark.createDataFrame([(f"é {text} z",)], "text string")).collect()
+            assert (kind, 2) in {(s.kind, s.start) for s in row.secrets}, text
+    [row] = find_secrets(spark.sql("select concat(cast(X'FF20' as string), 'password=abcdefgh') text")).collect()
+    assert [(s.kind, s.start, s.end) for s in row.secrets] == [("assign", 2, 19)]
+
+
+def test_messages_keep_their_words_and_columns(spark):
+    # Made-up mails: quotes before, between and behind own words, with blank lines around them.
+    mails = {
+        "own": "own", "\n two lines \n\n": "\n two lines \n\n", "> q\n\nown": "own", "Hi,\n\n> q\n>> r\n\n  own\n\nend ": "Hi,\n  own\n\nend ",
+        "own\n\n> q\n": "own", "> only": "", "> a\none\n> b\ntwo": "one\ntwo",
+    }
+    rows = [("c", i, "user", text, i) for i, text in enumerate(mails)]
+    got = reply_order(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string, thread int")).orderBy("turn").collect()
+    assert [r.text for r in got] == list(mails.values())
+    assert {r.role for r in got} == {"user"}
+
+
+@pytest.mark.parametrize("operator", [reply_order, judge_lines, find_secrets, scan_licenses])
+def test_empty_tables(spark, operator):
+    assert operator(spark.createDataFrame([], "conv_id string, turn int, text string")).count() == 0
