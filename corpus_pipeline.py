@@ -58,8 +58,10 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Place every copy in one of 16 shards."""
-    return shard_documents(docs, 16)
+    """The documents with the ``shard`` (of 16) and the ``slot`` in it that each copy takes."""
+    numbered = stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "numbered-documents")
+    placed = shard_documents(numbered, 16, KEY).select(KEY, "shard", "slot")
+    return numbered.join(placed, KEY).select(*docs.columns, "shard", "slot")
 
 
 STAGES = [
