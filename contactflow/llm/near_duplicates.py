@@ -203,7 +203,8 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     signed = stored(rows.mapInArrow(_sign, _SIGNATURES), "near-duplicate-signatures")
     linkable = signed.where("node is not null and id is not null")
 
-    keys = linkable.select("node", F.explode("keys").alias("key"))
+    # Finding the shared keys and joining them to their sets both read this one shuffle.
+    keys = linkable.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
     stars = stored(
         keys.join(shared.select("key", "centre"), "key").where("node > centre").select(F.col("centre").alias("u"), F.col("node").alias("v")).distinct(),
