@@ -20,6 +20,7 @@ from contactflow.functions.keys import email_key, name_key, phone_digits
 from contactflow.functions.names import deletion_keys, fold, full_name, neighbours_swapped
 from contactflow.functions.text import first_usable
 from contactflow.operators.graph import join_splitting
+from contactflow.session import cut_lineage
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS, RANKED_ATTRIBUTES
 
 # An e-mail or phone used by this many contacts counts as shared.
@@ -193,3 +194,25 @@ def similar_name_pairs(latest: DataFrame, customers: DataFrame, max_distance: in
     pairs = c.join(close, "cn").join(s, "sn")
     raw_equal = F.lower(F.col("contact_name")) == F.lower(F.col("customer_name"))
     return pairs.where(~raw_equal).select("contactid", "CustomerID", "contact_name", "customer_name", "name_distance").distinct()
+
+
+def one_to_one_links(candidates: DataFrame) -> DataFrame:
+    """Of ``candidates`` (contactid, CustomerID, evidence), links that use no contact and no customer twice.
+
+    The result is that of going through the pairs by falling evidence, then contactid, then CustomerID, and
+    taking each pair whose contact and customer are both free. A pair that comes first for its contact and
+    for its customer is taken whatever happens elsewhere, so each round takes all such pairs at once and
+    drops the pairs of their contacts and customers. The first pair left is always one of them, so every round
+    links; records that share a key with n on the smaller side need at most n rounds.
+    """
+    order = F.struct((-F.col("evidence")).alias("rank"), "contactid", "CustomerID")
+    left, links = cut_lineage(candidates.select("contactid", "CustomerID", "evidence")), None
+    while not left.isEmpty():
+        by_contact, by_customer = (left.groupBy(side).agg(F.min(order).alias("pair")).select("pair.*") for side in ("contactid", "CustomerID"))
+        taken = cut_lineage(by_contact.join(by_customer, ["contactid", "CustomerID", "rank"]))
+        found = taken.select("contactid", "CustomerID", (-F.col("rank")).alias("evidence"))
+        links = found if links is None else links.unionByName(found)
+        for side in ("contactid", "CustomerID"):
+            left = join_splitting(left, taken.select(side), side, "left_anti")
+        left = cut_lineage(left.select("contactid", "CustomerID", "evidence"))
+    return left if links is None else links

@@ -10,7 +10,7 @@ contact in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactflow.operators.sequence import with_neighbours
@@ -84,3 +84,35 @@ def daily_changes(df: DataFrame) -> DataFrame:
     return versions.groupBy(utc_day("modifiedon").alias("day")).agg(
         F.count(F.lit(1)).alias("versions"), F.countDistinct("contactid").alias("contacts")
     )
+
+
+def consent_by_month(df: DataFrame) -> DataFrame:
+    """Contacts known at the end of each UTC month with changes, by their phone consent then.
+
+    A contact counts with the greatest version modified until then, also in months in which it doesn't
+    change. So each contact adds to the months in which it gets a greater version than before, and takes its
+    former consent away there; running totals over the months give the state. A contact has at most
+    one row a month when its rows meet, and the totals run over one row a month.
+    """
+    month = F.trunc(utc_day("modifiedon"), "month").alias("month")
+    newest = df.where(F.col("contactid").isNotNull() & F.col("modifiedon").isNotNull()).groupBy("contactid", month).agg(
+        F.max(F.struct("versionnumber", "donotphone")).alias("newest")
+    )
+    earlier = Window.partitionBy("contactid").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    steps = newest.withColumn("replaced", F.max("newest").over(earlier))
+    taking_effect = steps.where(F.col("replaced").isNull() | (F.col("newest.versionnumber") > F.col("replaced.versionnumber")))
+
+    def change(consent) -> F.Column:
+        was = F.col("replaced").isNotNull() & consent(F.col("replaced.donotphone"))
+        return F.sum(consent(F.col("newest.donotphone")).cast("long") - was.cast("long"))
+
+    kinds = {
+        "contacts": lambda refuses: F.lit(True),
+        "callable": lambda refuses: refuses.eqNullSafe(F.lit(False)),
+        "refusing": lambda refuses: refuses.eqNullSafe(F.lit(True)),
+        "unknown": lambda refuses: refuses.isNull(),
+    }
+    changes = taking_effect.groupBy("month").agg(*[change(consent).alias(kind) for kind, consent in kinds.items()])
+    months = newest.select("month").distinct().join(changes, "month", "left")
+    until = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select("month", *[F.coalesce(F.sum(kind).over(until), F.lit(0)).alias(kind) for kind in kinds])

@@ -44,6 +44,11 @@ def contact_changes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return version_ops.daily_changes(read_table(spark, source_dir, "contacts"))
 
 
+def callable_contacts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size of the contact list at the end of each month, and how much of it may be phoned."""
+    return version_ops.consent_by_month(read_table(spark, source_dir, "contacts"))
+
+
 def _refusing(spark: SparkSession, source_dir: str) -> DataFrame:
     cols = ["donotphone", *EMAIL_SLOTS, *PHONE_SLOTS]
     newest = version_ops.latest_versions(read_table(spark, source_dir, "contacts"), cols)
@@ -199,6 +204,15 @@ SELECT CAST(timezone('UTC', modifiedon) AS DATE) AS day, count(*) AS versions, c
 FROM {_VERSIONS} WHERE modifiedon IS NOT NULL GROUP BY 1
 """
 
+CALLABLE_CONTACTS_BY_MONTH_SQL = """
+WITH m AS (SELECT DISTINCT date_trunc('month', timezone('UTC', modifiedon)) AS month FROM contacts),
+s AS (SELECT m.month, donotphone FROM m JOIN contacts c ON timezone('UTC', c.modifiedon) < m.month + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY m.month, contactid ORDER BY versionnumber DESC) = 1)
+SELECT CAST(month AS DATE) AS month, count(*) AS contacts, count(*) FILTER (WHERE NOT donotphone) AS callable,
+  count(*) FILTER (WHERE donotphone) AS refusing, count(*) FILTER (WHERE donotphone IS NULL) AS unknown
+FROM s GROUP BY 1
+"""
+
 DO_NOT_CALL_LIST_SQL = f"""
 WITH r AS (SELECT * FROM {_LATEST} WHERE donotphone),
 p AS (SELECT contactid, {digits('telephone1')} AS d FROM r UNION ALL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contactflow.functions.keys import email_key, phone_digits
 from contactflow.functions.text import stage
 from contactflow.operators.graph import cluster_records, join_splitting
+from contactflow.operators.pages import unwrap_records
 from contactflow.operators.versions import latest_versions
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from contactflow.sources.tables import read_table
@@ -16,9 +17,9 @@ from contactflow.sources.tables import read_table
 SHARED_ATTRIBUTE_CONTACTS = 5
 
 
-def _identity_links(spark: SparkSession, source_dir: str, threshold: int) -> tuple[DataFrame, DataFrame]:
-    contacts = read_table(spark, source_dir, "contacts").where(F.col("contactid").isNotNull())
-    customers = read_table(spark, source_dir, "db_customer").where(F.col("CustomerID").isNotNull())
+def _identity_links(contacts: DataFrame, customers: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    contacts = contacts.where(F.col("contactid").isNotNull())
+    customers = customers.where(F.col("CustomerID").isNotNull())
     contact_node = F.concat(F.lit("contact:"), F.col("contactid"))
     customer_node = F.concat(F.lit("customer:"), F.col("CustomerID").cast("string"))
     nodes = contacts.select(contact_node.alias("node")).unionByName(customers.select(customer_node.alias("node")))
@@ -43,11 +44,9 @@ def _identity_links(spark: SparkSession, source_dir: str, threshold: int) -> tup
     return nodes, join_splitting(links, shared.select("attr"), "attr", "left_anti").select("node", "attr")
 
 
-def lead_identity_clusters(
-    spark: SparkSession, source_dir: str, threshold: int = SHARED_ATTRIBUTE_CONTACTS
-) -> DataFrame:
-    """Contacts and customers grouped into people through shared personal e-mails and phones."""
-    nodes, links = _identity_links(spark, source_dir, threshold)
+def people(contacts: DataFrame, customers: DataFrame, threshold: int = SHARED_ATTRIBUTE_CONTACTS) -> DataFrame:
+    """``(node_type, node_id, cluster_id)`` of every contact and customer; a cluster is one person."""
+    nodes, links = _identity_links(contacts, customers, threshold)
     clusters = cluster_records(nodes, links)
     parts = F.split(F.col("node"), ":", 2)
     return clusters.select(
@@ -55,6 +54,32 @@ def lead_identity_clusters(
     )
 
 
+def lead_identity_clusters(
+    spark: SparkSession, source_dir: str, threshold: int = SHARED_ATTRIBUTE_CONTACTS
+) -> DataFrame:
+    """Contacts and customers grouped into people through shared personal e-mails and phones."""
+    return people(read_table(spark, source_dir, "contacts"), read_table(spark, source_dir, "db_customer"), threshold)
+
+
+def changed_person_ids(contacts: DataFrame, arrived: DataFrame, customers: DataFrame) -> DataFrame:
+    """Which person ids change when the ``arrived`` contact records join ``contacts``, and for how many records.
+
+    Persons may merge through a new shared e-mail or phone, and split when one becomes too widely used to link
+    anybody. Contacts that only ``arrived`` knows had no id before and are left out.
+    """
+    fields = ["contactid", *EMAIL_SLOTS, *PHONE_SLOTS]
+    before = people(contacts, customers).withColumnRenamed("cluster_id", "person_before")
+    after = people(contacts.select(fields).unionByName(arrived.select(fields)), customers).withColumnRenamed("cluster_id", "person_after")
+    moved = before.join(after, ["node_type", "node_id"]).where(F.col("person_before") != F.col("person_after"))
+    return moved.groupBy("person_before", "person_after").agg(F.count(F.lit(1)).alias("records"))
+
+
+def person_id_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person ids that changed with the contact records of the API's pages."""
+    contacts, pages, customers = (read_table(spark, source_dir, name) for name in ("contacts", "contact_pages", "db_customer"))
+    return changed_person_ids(contacts, unwrap_records(pages), customers)
+
+
 def golden_leads(contacts: DataFrame, customers: DataFrame, clusters: DataFrame) -> DataFrame:
     """One record per cluster, each attribute from the newest record of the cluster that has it.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from contactflow.functions.keys import name_key, phone_digits
 from contactflow.functions.text import first_usable, stage
 from contactflow.operators import matching as m
 from contactflow.operators.contacts import normalize_contacts
+from contactflow.operators.graph import join_splitting
 from contactflow.operators.versions import latest_versions
-from contactflow.plans.insights import NAME_POSTAL_CANDIDATES_SQL, PHONE_DIGIT_MATCHES_SQL
-from contactflow.plans.leads import MERGE_LEADS_SQL, NORMALIZED_EMAIL_MERGE_SQL, flattened_customers
+from contactflow.plans.insights import (
+    NAME_POSTAL_CANDIDATES_SQL, PHONE_DIGIT_MATCHES_SQL, SHARED_MAILBOXES_SQL, name_postal_candidates, phone_digit_matches, shared_mailboxes,
+)
+from contactflow.plans.leads import MERGE_LEADS_SQL, NORMALIZED_EMAIL_MERGE_SQL, flattened_customers, normalized_contacts
 from contactflow.session import work_dir
 from contactflow.schemas import EMAIL_SLOTS, MISSING_VALUE, PHONE_SLOTS, RANKED_ATTRIBUTES
 from contactflow.sources.tables import read_table
@@ -117,6 +122,25 @@ def match_rule_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluate_match_rules(*tables, flattened_customers(spark, source_dir))
 
 
+def _personal_email_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contacts and customers with the same e-mail in lower case, unless it is missing or a shared mailbox."""
+    email = lambda column: F.lower(stage(column)).alias("email")
+    contacts = normalized_contacts(spark, source_dir).select("contactid", email("emailaddress")).where(F.col("email") != MISSING_VALUE.lower())
+    personal = join_splitting(contacts.distinct(), shared_mailboxes(spark, source_dir).select("email"), "email", "left_anti")
+    return personal.join(flattened_customers(spark, source_dir).select("CustomerID", email("EmailAddress")), "email").select("contactid", "CustomerID")
+
+
+def contact_customer_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One customer at most for each contact and the other way round, the pairs with most evidence first.
+
+    Evidence counts the ways in which a pair agrees: a personal e-mail, a phone number, or name and postal code.
+    """
+    ways = [_personal_email_pairs, phone_digit_matches, name_postal_candidates]
+    pairs = [way(spark, source_dir).select("contactid", "CustomerID").where("contactid is not null and CustomerID is not null").distinct() for way in ways]
+    evidence = F.count(F.lit(1)).cast("int").alias("evidence")
+    return m.one_to_one_links(reduce(DataFrame.unionByName, pairs).groupBy("contactid", "CustomerID").agg(evidence))
+
+
 _IDS = "contact_contactid AS contactid, sales_CustomerID AS CustomerID"
 _RULE_PAIRS = {
     "exact_email": f"SELECT {_IDS} FROM ({MERGE_LEADS_SQL})",
@@ -124,6 +148,14 @@ _RULE_PAIRS = {
     "phone": f"SELECT contactid, CustomerID FROM ({PHONE_DIGIT_MATCHES_SQL})",
     "name_postal": NAME_POSTAL_CANDIDATES_SQL,
 }
+# The pairs that links are chosen from, in the order in which they are chosen.
+LINK_CANDIDATES_SQL = f"""
+WITH e AS (SELECT {_IDS} FROM ({NORMALIZED_EMAIL_MERGE_SQL}) WHERE lower(contact_emailaddress) <> 'null'
+           AND lower(contact_emailaddress) NOT IN (SELECT email FROM ({SHARED_MAILBOXES_SQL})))
+SELECT contactid, CustomerID, count(*) AS evidence
+FROM (SELECT DISTINCT * FROM e UNION ALL SELECT DISTINCT * FROM ({_RULE_PAIRS["phone"]}) UNION ALL SELECT DISTINCT * FROM ({NAME_POSTAL_CANDIDATES_SQL}))
+WHERE contactid IS NOT NULL AND CustomerID IS NOT NULL GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2
+"""
 MATCH_RULE_EVALUATION_SQL = " UNION ALL ".join(
     f"""SELECT '{rule}' AS rule, tp AS true_positives, fp AS false_positives, n - tp AS false_negatives,
   tp / nullif(tp + fp, 0) AS precision, tp / nullif(n, 0) AS recall

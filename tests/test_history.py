@@ -11,6 +11,7 @@ CASES = [
     (history.contact_history_intervals, history.CONTACT_HISTORY_INTERVALS_SQL),
     (history.consent_changes, history.CONSENT_CHANGES_SQL),
     (history.contact_changes_daily, history.CONTACT_CHANGES_DAILY_SQL),
+    (history.callable_contacts_by_month, history.CALLABLE_CONTACTS_BY_MONTH_SQL),
     (history.do_not_call_list, history.DO_NOT_CALL_LIST_SQL),
     (history.suppressed_customers, history.SUPPRESSED_CUSTOMERS_SQL),
     (history.incremental_customer_extract, history.INCREMENTAL_CUSTOMER_EXTRACT_SQL),

@@ -131,3 +131,28 @@ def test_golden_list_takes_newest_values(spark, dataset):
         key: (*_newest_values(rows), sum(r["type"] == "contact" for r in rows), sum(r["type"] == "customer" for r in rows), any(r["refuses"] for r in rows))
         for key, rows in people.items()
     }
+
+
+def test_person_ids_change_when_records_arrive(spark):
+    # Made-up contacts: b and c are tied by the new version of c; f makes a phone too widely used to tie anybody.
+    fields = ["contactid", *EMAIL_SLOTS, *PHONE_SLOTS]
+    rows = lambda *records: spark.createDataFrame([[r.get(f) for f in fields] for r in records], ", ".join(f"{f} string" for f in fields))
+    mail, phone = EMAIL_SLOTS[0], PHONE_SLOTS[0]
+    shared = [{"contactid": f"d{i}", phone: "555 010 0000"} for i in range(4)]
+    contacts = rows({"contactid": "b", mail: "b@example.com"}, {"contactid": "c", mail: "c@example.com"}, *shared)
+    customers = spark.createDataFrame([(1, "C@example.com", None)], "CustomerID bigint, EmailAddress string, Phone string")
+    tying, spreading, unnamed = {"contactid": "c", mail: "b@example.com"}, {"contactid": "f", phone: "5550100000"}, {mail: "b@example.com"}
+    changed = lambda *arrived: sorted(map(tuple, identity.changed_person_ids(contacts, rows(*arrived), customers).collect()))
+
+    assert changed(unnamed) == []
+    assert changed(tying) == changed(tying, tying, unnamed) == [("contact:c", "contact:b", 2)]
+    assert changed(spreading) == [("contact:d0", f"contact:d{i}", 1) for i in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_person_id_changes_follow_the_clusters(spark, dataset):
+    d = data_dir(dataset)
+    known = {(r.node_type, r.node_id): r.cluster_id for r in identity.lead_identity_clusters(spark, d).collect()}
+    changes = identity.person_id_changes(spark, d).collect()
+    assert {r.person_before for r in changes} <= set(known.values())
+    assert all(r.person_before != r.person_after and r.records > 0 for r in changes)

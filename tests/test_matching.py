@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactflow.functions.names import ACCENTED, PLAIN, deletion_keys, fold
-from contactflow.operators.matching import similar_name_pairs
+from contactflow.operators.matching import one_to_one_links, similar_name_pairs
 from contactflow.plans import matching
-from tests.oracle import assert_same_rows, data_dir
+from tests.oracle import assert_same_rows, data_dir, duck
 
 
 def auc(pairs):
@@ -111,3 +111,30 @@ def test_match_rules_against_reviews(spark, dataset):
     result = matching.match_rule_evaluation(spark, d)
     assert assert_same_rows(result, matching.MATCH_RULE_EVALUATION_SQL, d) == 4
     assert result.selectExpr("true_positives + false_negatives").distinct().count() == 1
+
+
+def first_free(pairs):
+    """Go through the pairs in order and link those whose contact and customer are both free."""
+    contacts, customers, links = set(), set(), set()
+    for contact, customer, evidence in pairs:
+        if contact not in contacts and customer not in customers:
+            contacts.add(contact)
+            customers.add(customer)
+            links.add((contact, customer, evidence))
+    return links
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_links_are_those_of_going_through_the_pairs_in_order(spark, dataset):
+    d = data_dir(dataset)
+    pairs = duck(d).execute(matching.LINK_CANDIDATES_SQL).fetchall()
+    got = [tuple(r) for r in matching.contact_customer_links(spark, d).collect()]
+    assert len(got) == len(set(got)) and set(got) == first_free(pairs)
+    assert 0 < len(got) < len(pairs)
+
+
+def test_links_in_a_group_that_shares_a_key(spark):
+    pairs = [(f"c{i}", j, 1) for i in range(5) for j in range(4)] + [("c9", 0, 2), ("c4", 7, 3)]
+    got = one_to_one_links(spark.createDataFrame(pairs, "contactid string, CustomerID bigint, evidence int"))
+    assert {tuple(r) for r in got.collect()} == first_free(sorted(pairs, key=lambda p: (-p[2], p[0], p[1])))
+    assert one_to_one_links(spark.createDataFrame([], "contactid string, CustomerID bigint, evidence int")).count() == 0
