@@ -70,10 +70,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     hashed = expressions.withColumn("full", F.sha2("expression", 256)).withColumn("short", F.substring("full", 1, HASH_PREFIX))
     fitting = hashed.join(known, "short").where(F.col("full") == F.col("digest"))
     longest = fitting.groupBy("matched_url").agg(
-        F.min(F.struct((-F.length("rule")).alias("order"), "rule", "verdict")).alias("fit")
+        F.min(F.struct((-F.length("rule")).alias("order"), "rule", "verdict")).alias("__fit")
     )
     judged = F.struct(
-        host.alias("host"), path.alias("path"), F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", F.lit(default)).alias("verdict")
+        host.alias("host"), path.alias("path"), F.col("__fit.rule").alias("rule"), F.coalesce("__fit.verdict", F.lit(default)).alias("verdict")
     )
     # The hash as a second join column makes both sides shuffle anew, so that a frequent URL can be split.
     longest = longest.withColumn("url_hash", F.xxhash64("matched_url"))

@@ -30,9 +30,11 @@ def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     """Drop documents of low quality, and the failing lines of the others."""
     # A plain filter on the verdict would be pushed below it, and every text judged again.
     kept = F.filter(F.array("quality"), lambda quality: quality["kept"])
-    judged = judge_lines(docs).select(*[c for c in docs.columns if c not in ("text", "n_chars")], F.explode(kept).alias("quality"))
-    text = F.col("quality.clean_text")
-    return judged.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    # The other columns travel as one, so that none of them can clash with the verdict.
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("others")
+    judged = judge_lines(docs.select(others, "text")).select("others", F.explode(kept).alias("quality"))
+    text = F.col("quality.clean_text").alias("text")
+    return judged.select("others.*", text, F.length(text).cast("long").alias("n_chars")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

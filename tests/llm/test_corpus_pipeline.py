@@ -48,6 +48,15 @@ def test_stages_keep_all_but_what_they_are_for(spark, source_dir):
     assert sorted(row.text[:60] for row in free.collect()) == sorted(_prose(i)[:60] for i in (1, 2, 3, 4, 5, 9, 11))
 
 
+def test_cleaning_keeps_columns_named_like_its_own(spark, source_dir):
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    named = docs.selectExpr("*", "source AS quality", "doc_id AS others")
+    clean = pipeline.clean_lines(spark, named, source_dir)
+    assert clean.columns == named.columns
+    assert clean.where("quality <=> source AND others <=> doc_id").drop("quality", "others").exceptAll(pipeline.clean_lines(spark, docs, source_dir)).isEmpty()
+    assert clean.count() == docs.count() - 3
+
+
 def test_mix_repeats_whole_rows(spark, source_dir):
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").where("length(text) > 100")
     mixed = pipeline.mix(spark, docs, source_dir)

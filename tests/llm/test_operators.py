@@ -237,7 +237,7 @@ def test_odd_sources(spark, folder):
 
 def test_url_rules(spark):
     urls = [None, "", "no scheme/com/", "http://example.com", "http://EXAMPLE.com/en/x?y=/z/", "https://www.example.com/en/", "ftp://a.b.net/es/1#/", "x://net/fr", "x://q.net/fr/a", "http://notexample.com/en/", "http://www.example.org/en/://x.com/", "a://b.com/c://d.net/es/", "http://com?x/"]
-    pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls + urls[:5])], "page_id int, url string, rule string")
+    pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls + urls[:5])], "page_id int, url string, rule string").withColumn("fit", F.lit(1))
     table = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
     for row in judge_urls(pages, rule_table(spark, table)).collect():
         rest = row.url.split("://", 1)[1] if row.url and "://" in row.url else ""
