@@ -31,9 +31,9 @@ BATCH = "batch_id"
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
 
-def read_pages_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+def read_pages_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Fetched responses arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(CONTACT_PAGES_SCHEMA).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(CONTACT_PAGES_SCHEMA).option("pathGlobFilter", "*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -20,7 +20,8 @@ from contactflow.session import work_dir
 from contactflow.sources.tables import read_table
 from contactflow.streaming import feeds, lead_list
 
-PAGES_FILE = "contact_pages.parquet"
+# The table may be one file or a folder of part files. A stream reads a single file only by a pattern.
+PAGES_TABLE = "contact_pages.parque[t]"
 UNTIL_DONE = {"availableNow": True}
 
 
@@ -31,7 +32,7 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feeds.read_pages_stream(spark, source_dir, PAGES_FILE)
+    return feeds.read_pages_stream(spark, f"{source_dir.rstrip('/')}/{PAGES_TABLE}")
 
 
 def stream_contact_landing(spark: SparkSession, source_dir: str) -> DataFrame:

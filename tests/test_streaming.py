@@ -30,6 +30,16 @@ def test_stream_final_result_matches_sql(spark, dataset, job, sql):
     assert_same_rows(job(spark, d), sql, d)
 
 
+def test_pages_in_a_folder_of_part_files(spark, scratch_dir):
+    d = data_dir("odd")
+    for table in ("contact_pages", "db_customer", "db_customer_address", "db_address"):
+        spark.read.parquet(f"{d}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    for job in (jobs.stream_contact_landing, jobs.stream_hourly_fetch_counts):
+        rows, expected = job(spark, scratch_dir), job(spark, d)
+        assert expected.count() == rows.count() > 0
+        assert rows.exceptAll(expected).count() == 0
+
+
 def _split_pages(spark, d, folder, parts):
     """Write the responses as ``parts`` files ordered by fetch time; returns their paths."""
     pages = spark.read.parquet(f"{d}/contact_pages.parquet").withColumn(
