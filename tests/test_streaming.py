@@ -34,7 +34,7 @@ def test_pages_in_a_folder_of_part_files(spark, scratch_dir):
     d = data_dir("odd")
     for table in ("contact_pages", "db_customer", "db_customer_address", "db_address"):
         spark.read.parquet(f"{d}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
-    for job in (jobs.stream_contact_landing, jobs.stream_hourly_fetch_counts):
+    for job in (jobs.stream_contact_landing, jobs.stream_hourly_fetch_counts, jobs.stream_leads_enrichment):
         rows, expected = job(spark, scratch_dir), job(spark, d)
         assert expected.count() == rows.count() > 0
         assert rows.exceptAll(expected).count() == 0
