@@ -3,11 +3,14 @@
 Adaptive execution splits the hot partitions of inner and anti joins, but not those of full outer
 joins. The join is therefore built from three that it can split: the matching pairs, the left rows
 without a partner and the right rows without one. Each joins on the key and its hash; that
-combination is shuffled afresh, and only a fresh shuffle can be split.
+combination is shuffled afresh, and only a fresh shuffle can be split. Rows without a key pair with
+nothing and take no part in the joins, so the three read the same shuffle of each side.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +38,8 @@ def full_outer_join_spread(left: DataFrame, right: DataFrame, left_key: Column,
         raise ValueError(f"column names occur on both sides: {sorted(overlap)}")
     columns = [*left.columns, *right.columns]
     left, right = _keyed(left, left_key), _keyed(right, right_key)
+    keyless = [side.where(F.col(_KEY[0]).isNull()) for side in (left, right)]
+    left, right = (side.where(F.col(_KEY[0]).isNotNull()) for side in (left, right))
     pairs = left.join(right, _KEY).select(*columns)
-    lone_left = left.join(_distinct_keys(right), _KEY, "left_anti").drop(*_KEY)
-    lone_right = right.join(_distinct_keys(left), _KEY, "left_anti").drop(*_KEY)
-    lone = lone_left.unionByName(lone_right, allowMissingColumns=True)
-    return pairs.unionByName(lone).select(*columns)
+    lone = [left.join(_distinct_keys(right), _KEY, "left_anti"), right.join(_distinct_keys(left), _KEY, "left_anti"), *keyless]
+    return reduce(lambda rows, more: rows.unionByName(more.drop(*_KEY), allowMissingColumns=True), lone, pairs).select(*columns)

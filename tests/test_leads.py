@@ -1,5 +1,9 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from contactflow.operators.joins import full_outer_join_spread
 from contactflow.plans import leads
 from tests.oracle import assert_same_rows, data_dir
 
@@ -23,3 +27,20 @@ CASES = [
 def test_job_matches_sql(spark, dataset, job, sql):
     d = data_dir(dataset)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_merge_shuffles_each_list_once(spark):
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    keys = spark.range(2000).selectExpr("if(id % 7 = 0, null, cast(id % 900 as string)) k", "id v")
+    left, right = keys.selectExpr("k lk", "v lv"), keys.where("v % 3 = 0").selectExpr("k rk", "v rv")
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    try:
+        spread = full_outer_join_spread(left, right, F.col("lk"), F.col("rk"))
+        rows = spread.collect()
+        plan = spread._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+    assert Counter(rows) == Counter(left.join(right, F.col("lk") == F.col("rk"), "full_outer").collect())
+    assert plan.count("ReusedExchange [") == 2
