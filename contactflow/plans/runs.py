@@ -7,6 +7,7 @@ Storage layout under a storage root, one folder per run id (an opaque text):
     transformation/{run}-donations/, transformation/{run}-sales/   CSV with header
     merged/{run}-leads/                                    CSV with header
 
+A consolidation run's files are packed with gzip, so that the copies of each step take little room.
 Every step writes with ``overwrite``: a rerun or a restart after a stop replaces the run's
 folders, and the output committer publishes each folder only when its job succeeds, so
 no partial or duplicated files survive. Different run ids never share a folder. The steps that
@@ -46,9 +47,9 @@ def restore_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _write_counted(df: DataFrame, path: str, name: str, **extra) -> dict:
+def _write_counted(df: DataFrame, path: str, name: str, packed: bool = True, **extra) -> dict:
     obs = Observation(name)
-    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra.values()), path)
+    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra.values()), path, packed=packed)
     return obs.get
 
 
@@ -82,7 +83,7 @@ def land_run(spark: SparkSession, storage_root: str, run_id: str, contacts: Data
     """
     p = run_paths(storage_root, run_id)
     counts = {name: int(_write_counted(df, p[name], f"snapshot_{name}_{run_id}")["rows"]) for name, df in sales.items()}
-    write_json_lines(contacts.select(*[F.col(f.name) for f in LANDED_CONTACT_SCHEMA.fields]), p["contacts"])
+    write_json_lines(contacts.select(*[F.col(f.name) for f in LANDED_CONTACT_SCHEMA.fields]), p["contacts"], packed=True)
     return counts
 
 
@@ -174,7 +175,7 @@ def flatten_customers_run(spark: SparkSession, source_dir: str, run_id: str = "1
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, run_id: str) -> DataFrame:
     """Copy each table to ``{target_root}/{run_id}-{name}`` as CSV; one row of counts per table."""
     counts = [
-        (name, int(_write_counted(df, run_folder(target_root, run_id, name), f"copy_{name}_{run_id}")["rows"]))
+        (name, int(_write_counted(df, run_folder(target_root, run_id, name), f"copy_{name}_{run_id}", packed=False)["rows"]))
         for name, df in tables.items()
     ]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -29,6 +29,10 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Options that pack a run's files to a fraction of their text. A packed file is read by one task, so its
+# records are limited and large tables give many files.
+PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
+
 
 def run_folder(root: str, run_id: str, name: str) -> str:
     """Folder of one output of a run. Run ids are opaque, so characters with a meaning in paths are encoded."""
@@ -72,26 +76,26 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.parse_json("value").alias("record"), F.size(F.json_object_keys("value")).alias("members"))
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write JSON Lines part files (NULL fields as JSON null, timestamps to the microsecond)."""
-    df.write.mode(mode).options(ignoreNullFields=False, **_JSON_OPTIONS).json(path)
+def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", packed: bool = False) -> None:
+    """Write JSON Lines part files (NULL fields as JSON null, timestamps to the microsecond), ``packed`` with gzip."""
+    df.write.mode(mode).options(ignoreNullFields=False, **_JSON_OPTIONS, **(PACKED if packed else {})).json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
-    """Write CSV part files. ``overwrite`` replaces the folder; ``errorifexists`` refuses to."""
-    df.write.mode(mode).options(header=header, **_CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True, packed: bool = False) -> None:
+    """Write CSV part files, ``packed`` with gzip. ``overwrite`` replaces the folder; ``errorifexists`` refuses to."""
+    df.write.mode(mode).options(header=header, **_CSV_OPTIONS, **(PACKED if packed else {})).csv(path)
 
 
 def read_csv(
     spark: SparkSession, path: str, columns: list[str] | None = None, header: bool = True, staged: bool = True
 ) -> DataFrame:
-    """Read a folder's ``*.csv`` part files with every column as text.
+    """Read a folder's ``*.csv`` and ``*.csv.gz`` part files with every column as text.
 
     ``columns`` names the columns of headerless files. With ``staged`` each value is
     trimmed of code points 0-32 and '' becomes NULL, which is the text a staging round
     trip promises whatever the writer did.
     """
-    reader = spark.read.options(header=header, multiLine=True, lineSep="\n", pathGlobFilter="*.csv", **_CSV_OPTIONS)
+    reader = spark.read.options(header=header, multiLine=True, lineSep="\n", pathGlobFilter="*.{csv,csv.gz}", **_CSV_OPTIONS)
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
     df = reader.csv(path)

@@ -70,6 +70,7 @@ def test_each_step_replaces_only_its_own_output(spark, scratch_dir):
     for run_id in ("a*", "a?"):
         _, report = runs.run_consolidation(spark, scratch_dir, run_id, read_table(spark, d, "contacts"), sales)
     paths = runs.run_paths(scratch_dir, "a*")
+    assert all(path.endswith((".gz", ".crc", "_SUCCESS")) for path in _files(scratch_dir))
     rows = {"normalize": report.contact_rows, "flatten": report.customer_rows, "merge": (report.merged_rows, report.matched_rows)}
     for step, output in [("normalize", "donations"), ("flatten", "sales"), ("merge", "leads")]:
         before = _files(scratch_dir)
