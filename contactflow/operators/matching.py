@@ -168,19 +168,20 @@ def similar_name_pairs(latest: DataFrame, customers: DataFrame, max_distance: in
 
     Names are folded (case, diacritics, white space). Distinct names of each side are joined
     on their deletion keys, verified with Levenshtein distance, and only then expanded back
-    to records, so a popular name is compared once, not once per record. Two neighbouring
-    letters in the wrong order count as one edit.
+    to records, so a popular name is compared once, not once per record. Records are made distinct
+    before that: pairs of popular names are many more than records and should not be shuffled.
+    Two neighbouring letters in the wrong order count as one edit.
     """
     c = latest.select(
         "contactid",
         F.concat_ws(" ", "firstname", "lastname").alias("contact_name"),
         full_name("firstname", "lastname").alias("cn"),
-    ).where(F.col("cn").isNotNull())
+    ).where(F.col("cn").isNotNull()).distinct()
     s = customers.select(
         "CustomerID",
         F.concat_ws(" ", "FirstName", "LastName").alias("customer_name"),
         full_name("FirstName", "LastName").alias("sn"),
-    ).where(F.col("sn").isNotNull())
+    ).where(F.col("sn").isNotNull()).distinct()
     cn = c.select("cn").distinct().select("cn", F.explode(deletion_keys("cn", max_distance)).alias("k"))
     sn = s.select("sn").distinct().select("sn", F.explode(deletion_keys("sn", max_distance)).alias("k"))
     edits = F.levenshtein("cn", "sn")
@@ -193,7 +194,7 @@ def similar_name_pairs(latest: DataFrame, customers: DataFrame, max_distance: in
     )
     pairs = c.join(close, "cn").join(s, "sn")
     raw_equal = F.lower(F.col("contact_name")) == F.lower(F.col("customer_name"))
-    return pairs.where(~raw_equal).select("contactid", "CustomerID", "contact_name", "customer_name", "name_distance").distinct()
+    return pairs.where(~raw_equal).select("contactid", "CustomerID", "contact_name", "customer_name", "name_distance")
 
 
 def one_to_one_links(candidates: DataFrame) -> DataFrame:

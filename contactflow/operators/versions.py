@@ -29,8 +29,9 @@ def latest_versions(
         df = df.select(*dict.fromkeys([key, version, *columns]))
     cols = df.columns
     best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(version)).alias("__best")
+    # The key comes from the grouping, so that what follows per key needs no further shuffle.
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(
-        *[F.col("__best").getField(c).alias(c) for c in cols]
+        *[F.col(f"`{c}`") if c == key else F.col("__best").getField(c).alias(c) for c in cols]
     )
 
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,11 @@ def test_swapped_letters_are_similar(spark):
     assert [tuple(row) for row in pairs] == [("c1", 1, 1)]
 
 
+def test_pairs_of_similar_names_are_not_shuffled(spark):
+    plan = matching.similar_name_pairs(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Exchange|Aggregate", plan[: plan.index("Join")])
+
+
 def test_scoring_after_an_observed_write_in_the_same_session(spark, scratch_dir):
     from pyspark.sql import Observation
 
