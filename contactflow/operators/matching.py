@@ -113,9 +113,10 @@ def train_match_model(labelled: DataFrame, model_path: str, label: str = "is_mat
 
     ``labelled`` carries the feature columns and ``label``. Scoring uses the saved model: it
     is what later runs apply, and unlike the freshly fitted one it holds no training
-    summary tied to the session.
+    summary tied to the session. The fit goes over the features several times, so they are worked out
+    once and stored.
     """
-    data = labelled.withColumn("__label", F.col(label).cast("double"))
+    data = cut_lineage(labelled.select(*FEATURES, F.col(label).cast("double").alias("__label")))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="__features"),

@@ -30,11 +30,13 @@ PROFILE_FIELDS = ["firstname", "lastname", "company", *EMAIL_SLOTS, *PHONE_SLOTS
 
 
 def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_versions(read_table(spark, source_dir, "contacts"), PROFILE_FIELDS)
+    """The newest version of each contact, stored because training, candidates and scoring each read it."""
+    path = work_dir(spark, "latest_contacts")
+    latest_versions(read_table(spark, source_dir, "contacts"), PROFILE_FIELDS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _profiles(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    latest = _latest(spark, source_dir)
+def _profiles(spark: SparkSession, source_dir: str, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     customers = read_table(spark, source_dir, "db_customer")
     flat = flattened_customers(spark, source_dir)
     return m.contact_profile(latest), m.customer_profile(customers, flat)
@@ -42,7 +44,7 @@ def _profiles(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFram
 
 def lead_match_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on reviewed pairs (label_id mod 5 != 0) and score the held-out ones."""
-    contacts, customers = _profiles(spark, source_dir)
+    contacts, customers = _profiles(spark, source_dir, _latest(spark, source_dir))
     labels = read_table(spark, source_dir, "match_labels").select("label_id", "contactid", "CustomerID", "is_match")
     featured = m.pair_features(labels, contacts, customers)
     held_out = F.pmod(F.col("label_id"), F.lit(HOLDOUT_MODULUS)) == 0
@@ -53,10 +55,10 @@ def lead_match_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lead_match_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidate contact-customer pairs scored by the model trained on all reviews; likely matches kept."""
-    contacts, customers = _profiles(spark, source_dir)
+    latest = _latest(spark, source_dir)
+    contacts, customers = _profiles(spark, source_dir, latest)
     labels = read_table(spark, source_dir, "match_labels").select("contactid", "CustomerID", "is_match")
     model = m.train_match_model(m.pair_features(labels, contacts, customers), work_dir(spark, "match_model"))
-    latest = _latest(spark, source_dir)
     candidates = (
         m.exact_key_candidates(contacts, customers)
         .unionByName(m.name_postal_pairs(latest, flattened_customers(spark, source_dir)))

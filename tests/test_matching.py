@@ -90,6 +90,11 @@ def test_pairs_of_similar_names_are_not_shuffled(spark):
     assert not re.search("Exchange|Aggregate", plan[: plan.index("Join")])
 
 
+def test_scoring_reads_stored_contacts(spark):
+    files = matching.lead_match_scoring(spark, data_dir("sf0.01")).inputFiles()
+    assert any("latest_contacts" in file for file in files) and not any("contacts.parquet" in file for file in files)
+
+
 def test_scoring_after_an_observed_write_in_the_same_session(spark, scratch_dir):
     from pyspark.sql import Observation
 
