@@ -23,12 +23,22 @@ def email_domain(c: str | Column) -> Column:
     return F.when(F.instr(c, "@") > 0, F.nullif(domain, F.lit("")))
 
 
+def only_digits(c: str | Column) -> Column:
+    """The ASCII digits of a text in order."""
+    return F.regexp_replace(as_column(c), "[^0-9]+", "")
+
+
 def phone_digits(c: str | Column, min_digits: int = MIN_PHONE_DIGITS) -> Column:
     """Digits of a phone number in order; a leading '1' of an 11-digit string is dropped.
 
     NULL when fewer than ``min_digits`` digits remain, so such numbers never match.
     """
-    digits = F.regexp_replace(as_column(c), "[^0-9]", "")
+    return national_digits(only_digits(c), min_digits)
+
+
+def national_digits(digits: str | Column, min_digits: int = MIN_PHONE_DIGITS) -> Column:
+    """:func:`phone_digits` of a text that :func:`only_digits` has already cut down."""
+    digits = as_column(digits)
     national = F.when(
         (F.length(digits) == 11) & digits.startswith("1"), F.substring(digits, 2, 10)
     ).otherwise(digits)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.session import cut_lineage
@@ -80,6 +80,15 @@ def connected_components(edges: DataFrame, checkpoint_every: int = CHECKPOINT_EV
     edges are persisted, and every ``checkpoint_every`` rounds written to the checkpoint
     folder, so a lost executor costs at most that many rounds of recomputation.
     """
+    labels = linked_components(edges, checkpoint_every)
+    # Only a vertex linked with itself can be alone.
+    alone = edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("vertex")).distinct()
+    singletons = alone.join(labels, "vertex", "left_anti").select("vertex", F.col("vertex").alias("component"))
+    return labels.unionByName(singletons)
+
+
+def linked_components(edges: DataFrame, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """:func:`connected_components` without the vertices that are linked with nothing but themselves."""
     current = cut_lineage(
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct()
     )
@@ -94,27 +103,25 @@ def connected_components(edges: DataFrame, checkpoint_every: int = CHECKPOINT_EV
             break
         before = after
     nbrs = _both_ways(current)
-    labels = nbrs.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("vertex"), F.least("u", "m").alias("component"))
-    # Only a vertex linked with itself can be alone.
-    alone = edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("vertex")).distinct()
-    singletons = alone.join(labels, "vertex", "left_anti").select("vertex", F.col("vertex").alias("component"))
-    return labels.unionByName(singletons)
+    return nbrs.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("vertex"), F.least("u", "m").alias("component"))
 
 
-def cluster_records(records: DataFrame, links: DataFrame) -> DataFrame:
+def cluster_records(records: DataFrame, links: DataFrame, usable: Column | None = None) -> DataFrame:
     """Cluster ``records`` (column ``node``) linked through shared ``links`` (``node``, ``attr``).
 
     Each attribute's records are first tied to the smallest of them (a star of n-1 edges
     for n records, found with one aggregation and one join), so the graph has no
-    attribute vertices and no pairs. Returns ``(node, cluster)`` for every record,
+    attribute vertices and no pairs. ``usable`` is an aggregate over an attribute's links
+    that tells whether it links anybody. Returns ``(node, cluster)`` for every record,
     ``cluster`` being the smallest node of its component; singletons are their own cluster.
     """
-    links = cut_lineage(links)
-    roots = links.groupBy("attr").agg(F.min("node").alias("root"))
-    edges = join_splitting(links, roots, "attr").where(F.col("node") != F.col("root")).select(
-        F.col("node").alias("u"), F.col("root").alias("v")
+    roots = links.groupBy("attr").agg(
+        F.min("node").alias("root"), F.count(F.lit(1)).alias("links"), (F.lit(True) if usable is None else usable).alias("usable")
     )
-    comps = connected_components(edges)
+    # Most attributes belong to one record only and are dropped before the join.
+    roots = roots.where((F.col("links") > 1) & F.col("usable")).select("attr", "root")
+    edges = join_splitting(links, roots, "attr").select(F.col("node").alias("u"), F.col("root").alias("v"))
+    comps = linked_components(edges)
     return (
         records.select("node")
         .distinct()

@@ -2,52 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.functions.keys import email_key, phone_digits
+from contactflow.functions.keys import email_key, national_digits, only_digits, phone_digits
 from contactflow.functions.text import stage
-from contactflow.operators.graph import cluster_records, join_splitting
+from contactflow.operators.graph import cluster_records, join_splitting, linked_components
 from contactflow.operators.pages import unwrap_records
 from contactflow.operators.versions import latest_versions
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
+from contactflow.session import cut_lineage
 from contactflow.sources.tables import read_table
 
 # An e-mail or phone used by this many different contacts is shared and links nobody.
 SHARED_ATTRIBUTE_CONTACTS = 5
 
 
-def _identity_links(contacts: DataFrame, customers: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
-    contacts = contacts.where(F.col("contactid").isNotNull())
-    customers = customers.where(F.col("CustomerID").isNotNull())
-    contact_node = F.concat(F.lit("contact:"), F.col("contactid"))
-    customer_node = F.concat(F.lit("customer:"), F.col("CustomerID").cast("string"))
-    nodes = contacts.select(contact_node.alias("node")).unionByName(customers.select(customer_node.alias("node")))
+CONTACT, CUSTOMER = "contact:", "customer:"
 
-    keys = [F.concat(F.lit("e:"), email_key(s)) for s in EMAIL_SLOTS] + [
-        F.concat(F.lit("p:"), phone_digits(s)) for s in PHONE_SLOTS
-    ]
-    contact_attrs = (
-        contacts.select("contactid", F.explode(F.array_compact(F.array(*keys))).alias("attr")).distinct()
+
+def _is_contact() -> Column:
+    return F.col("node").startswith(CONTACT)
+
+
+def _nodes(contacts: DataFrame, customers: DataFrame) -> DataFrame:
+    """``node`` of every row that has an id."""
+    return contacts.where(F.col("contactid").isNotNull()).select(F.concat(F.lit(CONTACT), "contactid").alias("node")).unionByName(
+        customers.where(F.col("CustomerID").isNotNull()).select(F.concat(F.lit(CUSTOMER), F.col("CustomerID").cast("string")).alias("node"))
     )
-    # (contactid, attr) is distinct, so a plain count is the number of contacts using it.
-    shared = contact_attrs.groupBy("attr").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= threshold)
-    customer_links = customers.select(
-        customer_node.alias("node"),
-        F.explode(
-            F.array_compact(
-                F.array(F.concat(F.lit("e:"), email_key("EmailAddress")), F.concat(F.lit("p:"), phone_digits("Phone")))
-            )
-        ).alias("attr"),
+
+
+def _links(rows: DataFrame, prefix: str, key: str, emails: list[str], phones: list[str]) -> DataFrame:
+    """``(node, attr)`` for every e-mail and phone of each row; rows of one node may repeat them."""
+    # The costly text work has a projection of its own, so that Spark does it once for each value.
+    cleaned = rows.where(F.col(key).isNotNull()).select(
+        F.concat(F.lit(prefix), F.col(key).cast("string")).alias("node"), *[email_key(c).alias(c) for c in emails], *[only_digits(c).alias(c) for c in phones]
     )
-    links = contact_attrs.select(contact_node.alias("node"), "attr").unionByName(customer_links)
-    return nodes, join_splitting(links, shared.select("attr"), "attr", "left_anti").select("node", "attr")
+    keys = [F.concat(F.lit("e:"), c) for c in emails] + [F.concat(F.lit("p:"), national_digits(c)) for c in phones]
+    return cleaned.select("node", F.explode(F.array_compact(F.array(*keys))).alias("attr"))
+
+
+def _contact_links(contacts: DataFrame) -> DataFrame:
+    return _links(contacts, CONTACT, "contactid", EMAIL_SLOTS, PHONE_SLOTS)
+
+
+def _customer_links(customers: DataFrame) -> DataFrame:
+    return _links(customers, CUSTOMER, "CustomerID", ["EmailAddress"], ["Phone"])
 
 
 def people(contacts: DataFrame, customers: DataFrame, threshold: int = SHARED_ATTRIBUTE_CONTACTS) -> DataFrame:
     """``(node_type, node_id, cluster_id)`` of every contact and customer; a cluster is one person."""
-    nodes, links = _identity_links(contacts, customers, threshold)
-    clusters = cluster_records(nodes, links)
+    links = _contact_links(contacts).unionByName(_customer_links(customers)).distinct()
+    # Each contact has an attribute once, so a plain count is the number of contacts using it.
+    clusters = cluster_records(_nodes(contacts, customers), links, F.count_if(_is_contact()) < threshold)
     parts = F.split(F.col("node"), ":", 2)
     return clusters.select(
         parts.getItem(0).alias("node_type"), parts.getItem(1).alias("node_id"), F.col("cluster").alias("cluster_id")
@@ -61,17 +68,44 @@ def lead_identity_clusters(
     return people(read_table(spark, source_dir, "contacts"), read_table(spark, source_dir, "db_customer"), threshold)
 
 
-def changed_person_ids(contacts: DataFrame, arrived: DataFrame, customers: DataFrame) -> DataFrame:
+def changed_person_ids(
+    contacts: DataFrame, arrived: DataFrame, customers: DataFrame, threshold: int = SHARED_ATTRIBUTE_CONTACTS
+) -> DataFrame:
     """Which person ids change when the ``arrived`` contact records join ``contacts``, and for how many records.
 
     Persons may merge through a new shared e-mail or phone, and split when one becomes too widely used to link
     anybody. Contacts that only ``arrived`` knows had no id before and are left out.
+
+    The persons before and after are those of :func:`people`. Most links are the same both times, so the groups
+    that these make are found once, and only they are joined further by the links of one time alone.
     """
-    fields = ["contactid", *EMAIL_SLOTS, *PHONE_SLOTS]
-    before = people(contacts, customers).withColumnRenamed("cluster_id", "person_before")
-    after = people(contacts.select(fields).unionByName(arrived.select(fields)), customers).withColumnRenamed("cluster_id", "person_after")
-    moved = before.join(after, ["node_type", "node_id"]).where(F.col("person_before") != F.col("person_after"))
-    return moved.groupBy("person_before", "person_after").agg(F.count(F.lit(1)).alias("records"))
+    known = _contact_links(contacts).unionByName(_customer_links(customers)).withColumn("new", F.lit(False))
+    links = known.unionByName(_contact_links(arrived).withColumn("new", F.lit(True))).groupBy("node", "attr").agg(F.min("new").alias("new"))
+    known_node = F.when(~F.col("new"), F.col("node"))
+    roots = links.groupBy("attr").agg(
+        F.coalesce(F.min(known_node), F.min("node")).alias("root"), F.count(F.lit(1)).alias("links"),
+        (F.count_if(_is_contact() & ~F.col("new")) < threshold).alias("before"), (F.count_if(_is_contact()) < threshold).alias("after"),
+    ).where((F.col("links") > 1) & F.col("before")).drop("links")
+    edges = cut_lineage(join_splitting(links, roots, "attr").select(
+        F.col("node").alias("u"), F.col("root").alias("v"), (F.col("before") & ~F.col("new")).alias("before"), "after"
+    ))
+    always = F.col("before") & F.col("after")
+    groups = cut_lineage(linked_components(edges.where(always)).select(F.col("vertex").alias("node"), F.col("component").alias("group")))
+
+    once = edges.where(F.col("before") != F.col("after"))
+    for end in ("u", "v"):
+        ends = groups.select(F.col("node").alias(end), "group")
+        once = once.join(ends, end, "left").withColumn(end, F.struct("after", F.coalesce("group", end).alias("group"))).drop("group")
+    joined = linked_components(once)
+    before, after = (
+        joined.where(F.col("vertex.after") == late).select(F.col("vertex.group").alias("group"), F.col("component.group").alias(person))
+        for late, person in ((False, "person_before"), (True, "person_after"))
+    )
+    persons = before.join(after, "group", "full_outer").select("group", *[F.coalesce(c, "group").alias(c) for c in ("person_before", "person_after")])
+    moved = persons.where(F.col("person_before") != F.col("person_after")).join(groups, "group", "left")
+    # A record outside all groups stands for itself; it may be a contact that has only arrived.
+    records = moved.withColumn("node", F.coalesce("node", "group")).join(_nodes(contacts, customers), "node", "left_semi")
+    return records.groupBy("person_before", "person_after").agg(F.count(F.lit(1)).alias("records"))
 
 
 def person_id_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Clusters checked against a union-find over links computed independently in DuckDB."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from contactflow.operators.graph import connected_components
+from contactflow.operators.pages import unwrap_records
 from contactflow.plans import identity
 from contactflow.schemas import EMAIL_SLOTS, PHONE_SLOTS
+from contactflow.sources.tables import read_table
 from tests.oracle import data_dir, duck
 
 TRIM = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
@@ -156,3 +160,28 @@ def test_person_id_changes_follow_the_clusters(spark, dataset):
     changes = identity.person_id_changes(spark, d).collect()
     assert {r.person_before for r in changes} <= set(known.values())
     assert all(r.person_before != r.person_after and r.records > 0 for r in changes)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_person_id_changes_compare_the_persons_of_both_times(spark, dataset):
+    d = data_dir(dataset)
+    contacts, pages, customers = (read_table(spark, d, name) for name in ("contacts", "contact_pages", "db_customer"))
+    fields = ["contactid", *EMAIL_SLOTS, *PHONE_SLOTS]
+    both = contacts.select(fields).unionByName(unwrap_records(pages).select(fields))
+    before, after = ({(r.node_type, r.node_id): r.cluster_id for r in identity.people(rows, customers).collect()} for rows in (contacts, both))
+    expected = Counter((person, after[record]) for record, person in before.items() if person != after[record])
+    assert {(r.person_before, r.person_after): r.records for r in identity.person_id_changes(spark, d).collect()} == expected
+
+
+def test_links_that_stay_are_grouped_once(spark, monkeypatch):
+    # Made-up contacts: ten pairs share an e-mail; the record that arrives ties two of the pairs.
+    mail, more = EMAIL_SLOTS[:2]
+    fields = ["contactid", *EMAIL_SLOTS, *PHONE_SLOTS]
+    rows = lambda records: spark.createDataFrame([[r.get(f) for f in fields] for r in records], ", ".join(f"{f} string" for f in fields))
+    contacts = rows([{"contactid": f"{side}{i}", mail: f"pair{i}@example.com"} for i in range(10) for side in "ab"])
+    arrived = rows([{"contactid": "a0", mail: "pair0@example.com", more: "pair1@example.com"}])
+    customers = spark.createDataFrame([], "CustomerID bigint, EmailAddress string, Phone string")
+    sizes, find = [], identity.linked_components
+    monkeypatch.setattr(identity, "linked_components", lambda edges: sizes.append(edges.where("u != v").count()) or find(edges))
+    assert [tuple(r) for r in identity.changed_person_ids(contacts, arrived, customers).collect()] == [("contact:a1", "contact:a0", 2)]
+    assert sizes == [10, 1]
