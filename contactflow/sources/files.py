@@ -31,7 +31,7 @@ _CSV_OPTIONS = {
 
 # Options that pack a run's files to a fraction of their text. A packed file is read by one task, so its
 # records are limited and large tables give many files.
-PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
+PACKED = {"compression": "gzip", "zlib.compress.level": "DEFAULT_COMPRESSION", "maxRecordsPerFile": 250_000}
 
 
 def run_folder(root: str, run_id: str, name: str) -> str:

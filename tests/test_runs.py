@@ -1,9 +1,12 @@
+import glob
+import gzip
 import os
 
 import pytest
 
 from contactflow.operators.leads import lead_changes
 from contactflow.plans import leads, runs
+from contactflow.sources.files import write_json_lines
 from contactflow.sources.tables import read_table
 from tests.oracle import assert_same_rows, data_dir
 
@@ -100,3 +103,12 @@ def test_lead_changes_follow_their_laws(spark):
     one, other, twice = (spark.sql(f"select {columns}, {two}").select(*merged.columns) for two in ("'x' contact_city, null contact_state", "null contact_city, 'x' contact_state", "'x' contact_city, null contact_state"))
     assert [r.change for r in lead_changes(one, other).collect()] == ["changed"]
     assert [(r.rows_before, r.rows_after) for r in lead_changes(one, one.union(twice)).collect()] == [(1, 2)]
+
+
+def test_packed_files_are_smaller_than_the_fastest_gzip(spark, scratch_dir):
+    contacts = read_table(spark, data_dir("sf0.01"), "contacts").coalesce(1)
+    write_json_lines(contacts, f"{scratch_dir}/contacts", packed=True)
+    (path,) = glob.glob(f"{scratch_dir}/contacts/*.json.gz")
+    with open(path, "rb") as packed:
+        data = packed.read()
+    assert len(data) < 0.9 * len(gzip.compress(gzip.decompress(data), 1))
