@@ -4,7 +4,8 @@ Adaptive execution splits the hot partitions of inner and anti joins, but not th
 joins. The join is therefore built from three that it can split: the matching pairs, the left rows
 without a partner and the right rows without one. Each joins on the key and its hash; that
 combination is shuffled afresh, and only a fresh shuffle can be split. Rows without a key pair with
-nothing and take no part in the joins, so the three read the same shuffle of each side.
+nothing and take no part in the joins, so the three read the same shuffle of each side. The text columns
+of each side cross that shuffle as one value.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactflow.operators.packing import pack, text_columns, unpack
+
 _KEY = ["__join_key", "__join_hash"]
 
 
@@ -21,6 +24,11 @@ def _keyed(df: DataFrame, key: Column) -> DataFrame:
     return df.withColumn(_KEY[0], key.cast("string")).withColumn(_KEY[1], F.xxhash64(_KEY[0]))
 
 
+def _packed(df: DataFrame, name: str, texts: list[str]) -> DataFrame:
+    """``df`` with its text columns ``texts`` in the one column ``name``."""
+    return df.withColumn(name, pack(texts)).drop(*texts)
+
+
 def _distinct_keys(keyed: DataFrame) -> DataFrame:
     """The keys once each. The hash is added last, so the join has to shuffle them anew."""
     return _keyed(keyed.select(_KEY[0]).distinct(), F.col(_KEY[0])).select(*_KEY)
@@ -37,9 +45,12 @@ def full_outer_join_spread(left: DataFrame, right: DataFrame, left_key: Column,
     if overlap:
         raise ValueError(f"column names occur on both sides: {sorted(overlap)}")
     columns = [*left.columns, *right.columns]
-    left, right = _keyed(left, left_key), _keyed(right, right_key)
+    texts = {"__left_texts": text_columns(left), "__right_texts": text_columns(right)}
+    keyed = _keyed(left, left_key), _keyed(right, right_key)
+    left, right = (_packed(side, name, texts[name]) for side, name in zip(keyed, texts))
     keyless = [side.where(F.col(_KEY[0]).isNull()) for side in (left, right)]
     left, right = (side.where(F.col(_KEY[0]).isNotNull()) for side in (left, right))
-    pairs = left.join(right, _KEY).select(*columns)
+    pairs = left.join(right, _KEY).drop(*_KEY)
     lone = [left.join(_distinct_keys(right), _KEY, "left_anti"), right.join(_distinct_keys(left), _KEY, "left_anti"), *keyless]
-    return reduce(lambda rows, more: rows.unionByName(more.drop(*_KEY), allowMissingColumns=True), lone, pairs).select(*columns)
+    rows = reduce(lambda rows, more: rows.unionByName(more.drop(*_KEY), allowMissingColumns=True), lone, pairs)
+    return unpack(rows, texts).select(*columns)

@@ -1,9 +1,11 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from contactflow.operators.joins import full_outer_join_spread
+from contactflow.operators.packing import pack, unpack
 from contactflow.plans import leads
 from tests.oracle import assert_same_rows, data_dir
 
@@ -44,3 +46,23 @@ def test_merge_shuffles_each_list_once(spark):
             spark.conf.unset(setting)
     assert Counter(rows) == Counter(left.join(right, F.col("lk") == F.col("rk"), "full_outer").collect())
     assert plan.count("ReusedExchange [") == 2
+
+
+def test_wide_rows_cross_the_shuffle_with_one_text(spark, capsys):
+    d = data_dir("sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        leads.merged_leads(spark, d).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "contact_firstname" in columns or "sales_FirstName" in columns]
+    assert any("__left_texts" in columns for columns in shuffled)
+
+
+def test_packed_texts_come_back_as_they_were(spark):
+    texts = [None, "", " ", "null", '"', "\\", "a,b", "[1]", "\r\n", "\x00\x1f\x7f", "\u2028", "É\U0001f600", "1e400"]
+    rows = spark.createDataFrame([(i, text, texts[-1 - i]) for i, text in enumerate(texts)], "id int, a string, `b.c` string")
+    back = unpack(rows.select("id", pack(["a", "b.c"]).alias("p")), {"p": ["a", "b.c"]})
+    assert back.columns == rows.columns and back.collect() == rows.collect()
+    assert unpack(rows.selectExpr("cast(null as string) p").limit(1), {"p": ["a", "b.c"]}).collect() == [(None, None)]
