@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactflow.operators.packing import pack, text_columns, unpack
 from contactflow.operators.sequence import with_neighbours
 
 
@@ -23,16 +24,19 @@ def latest_versions(
 
     Rows with a NULL key are dropped. ``modifiedon`` plays no part, so a late-landed older
     version never replaces a newer one. Pass the ``columns`` the caller needs: fields
-    packed into the ``max_by`` struct cannot be pruned from the scan afterwards.
+    packed into the ``max_by`` struct cannot be pruned from the scan afterwards. Its text columns cross the
+    shuffle as one value.
     """
     if columns is not None:
         df = df.select(*dict.fromkeys([key, version, *columns]))
-    cols = df.columns
-    best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(version)).alias("__best")
+    texts = [c for c in text_columns(df) if c != key]
+    others = [c for c in df.columns if c != key and c not in texts]
+    best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others], pack(texts).alias("__texts")), F.col(version)).alias("__best")
     # The key comes from the grouping, so that what follows per key needs no further shuffle.
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(
-        *[F.col(f"`{c}`") if c == key else F.col("__best").getField(c).alias(c) for c in cols]
+    newest = df.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(
+        F.col(f"`{key}`"), *[F.col("__best").getField(c).alias(c) for c in [*others, "__texts"]]
     )
+    return unpack(newest, {"__texts": texts}).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def distinct_versions(df: DataFrame, columns: list[str]) -> DataFrame:

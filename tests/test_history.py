@@ -1,8 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from contactflow.operators.versions import latest_versions
 from contactflow.plans import history
+from contactflow.sources.tables import read_table
 from contactflow.sources.versioned import latest_version, read_version
 from tests.oracle import assert_same_rows, data_dir
 
@@ -59,3 +62,21 @@ def test_repeated_runs_add_nothing_and_their_order_does_not_matter(spark, scratc
     again, same, changes = master("one", "contact_relisting", "contact_pages")
     assert (again, same) == (version, rows) and changes <= {"unchanged", "stale"}
     assert master("other", "contact_relisting", "contact_pages")[1] == rows
+
+
+def test_newest_versions_shuffle_less_than_whole_records(spark):
+    contacts = read_table(spark, data_dir("sf0.01"), "contacts")
+
+    def shuffled_bytes(df):
+        df.collect()
+        node = df._jdf.queryExecution().executedPlan()
+        while node.nodeName() != "Exchange":
+            node = node.children().head()
+        return node.metrics().apply("dataSize").value()
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        whole = contacts.groupBy("contactid").agg(F.max_by(F.struct(*contacts.columns), "versionnumber"))
+        assert 0 < shuffled_bytes(latest_versions(contacts)) < 0.75 * shuffled_bytes(whole)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
